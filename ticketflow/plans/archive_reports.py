@@ -29,7 +29,7 @@ def _text_field_sql(f: str) -> str:
 _TEXT_FIELDS_SQL = ",\n".join(_text_field_sql(f) for f in ARCHIVE_TEXT_FIELDS)
 
 # Shared SQL prelude: distinct versions, strict parse, fields as text.
-PARSED_ARCHIVE_SQL = r"""
+PARSED_ARCHIVE_CTE = r"""
 WITH v AS (
   SELECT object_key, modified_at, any_value(body) AS body
   FROM archive_objects GROUP BY object_key, modified_at
@@ -56,7 +56,7 @@ def _cast_sql(name: str) -> str:
     return name
 
 
-CAST_ARCHIVE_SQL = PARSED_ARCHIVE_SQL + """
+CAST_ARCHIVE_CTE = PARSED_ARCHIVE_CTE + """
 , casted AS (
   SELECT object_key, modified_at, body, customer_name,
 """ + ",\n".join("    " + _cast_sql(n) for n in WAREHOUSE_NAMES) + """
@@ -79,7 +79,7 @@ def cast_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- parse_archive_objects
-PARSE_ARCHIVE_OBJECTS_SQL = PARSED_ARCHIVE_SQL + """
+PARSE_ARCHIVE_OBJECTS_SQL = PARSED_ARCHIVE_CTE + """
 SELECT object_key, modified_at, parsed, """ + ", ".join(ARCHIVE_TEXT_FIELDS) + """ FROM parsed
 """
 
@@ -90,7 +90,7 @@ def parse_archive_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- cast_to_warehouse_schema
-CAST_TO_WAREHOUSE_SCHEMA_SQL = CAST_ARCHIVE_SQL + f"""
+CAST_TO_WAREHOUSE_SCHEMA_SQL = CAST_ARCHIVE_CTE + f"""
 SELECT object_key, modified_at, customer_name, {_W} FROM casted
 """
 
@@ -112,7 +112,7 @@ def _violations_sql() -> str:
     return "list_filter([" + ", ".join(parts) + "], lambda x: x IS NOT NULL)"
 
 
-TABLE_CONTRACT_VIOLATIONS_SQL = CAST_ARCHIVE_SQL + f"""
+TABLE_CONTRACT_VIOLATIONS_SQL = CAST_ARCHIVE_CTE + f"""
 , viol AS (SELECT object_key, modified_at, ticket_id, {_violations_sql()} AS violations FROM casted)
 SELECT * FROM viol WHERE len(violations) > 0
 """
@@ -126,7 +126,7 @@ def table_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------- null_counts
-NULL_COUNTS_SQL = CAST_ARCHIVE_SQL + """
+NULL_COUNTS_SQL = CAST_ARCHIVE_CTE + """
 SELECT column_name, nulls FROM (
 """ + "\n  UNION ALL\n".join(
     f"  SELECT '{n}' AS column_name, count(*) FILTER (WHERE {n} IS NULL) AS nulls FROM casted"
@@ -139,7 +139,7 @@ def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- archive_schema_drift
-ARCHIVE_SCHEMA_DRIFT_SQL = PARSED_ARCHIVE_SQL + """
+ARCHIVE_SCHEMA_DRIFT_SQL = PARSED_ARCHIVE_CTE + """
 SELECT CASE WHEN parsed THEN list_sort(json_keys(body)) END AS field_names,
        count(*) AS versions,
        count(*) FILTER (WHERE contains(body, chr(10)) OR contains(body, chr(13))) AS multiline_versions
