@@ -35,11 +35,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay a table's files as a stream (file source, declared schema)."""
+    """Replay a table's files as a stream (file source, declared schema).
+
+    A table stored as a folder is streamed file by file; a table stored as
+    one file is picked out of its folder with a glob filter.
+    """
     ensure_utc(spark)
+    path = table_path(tables_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
