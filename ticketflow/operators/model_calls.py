@@ -110,14 +110,16 @@ def latest_answers(calls: DataFrame, step: str) -> DataFrame:
             .select("ticket_id", "_w.*"))
 
 
-def retried_calls(calls: DataFrame) -> DataFrame:
+def retried_calls(calls: DataFrame, with_log: bool = False) -> DataFrame:
     """Group attempts into calls: one row per call with its outcome.
 
     In ``call_id`` order a call is an attempt-1 row plus the rows right after
     it with attempts 2, 3, 4 in sequence, the same step and the same ticket
     (nulls equal).  Any other row is a call of its own.  Returns
     ``first_call_id, step, ticket_id, model, attempts, final_status,
-    succeeded, exhausted, total_latency_ms, last_called_at, final_output``.
+    succeeded, exhausted, total_latency_ms, last_called_at, final_output``
+    and, with ``with_log``, ``attempt_log``: the ``(status, raw_output)`` of
+    each attempt in order (at most four per call).
     """
     slim = calls.select("call_id", "step", "ticket_id", "attempt", "model", "status",
                         "latency_ms", "called_at", "raw_output")
@@ -151,7 +153,11 @@ def retried_calls(calls: DataFrame) -> DataFrame:
                     F.count_if(F.col("status") == "ok").alias("_oks"),
                     F.sum(F.col("latency_ms").cast("long")).alias("total_latency_ms"),
                     F.max_by("called_at", "_pos").alias("last_called_at"),
-                    F.max_by("raw_output", "_pos").alias("final_output")))
+                    F.max_by("raw_output", "_pos").alias("final_output"),
+                    *([F.transform(F.sort_array(F.collect_list(F.struct("_pos", "status", "raw_output"))),
+                                   lambda x: F.struct(x["status"].alias("status"),
+                                                      x["raw_output"].alias("raw_output")))
+                       .alias("attempt_log")] if with_log else [])))
     return (grouped
             .withColumn("succeeded", F.coalesce(F.col("final_status") == "ok", F.lit(False)))
             .withColumn("exhausted", (F.col("attempts") == MAX_ATTEMPTS) & (F.col("_oks") == 0))

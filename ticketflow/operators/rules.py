@@ -79,6 +79,32 @@ def cue_sentiment(text: Column, negative: dict[str, int] = NEGATIVE_CUES,
                     (raw["POSITIVE"] / total).alias("score_positive"))
 
 
+def with_cue_sentiment(df: DataFrame, text: str = "description", prefix: str = "",
+                       negative: dict[str, int] = NEGATIVE_CUES,
+                       positive: dict[str, int] = POSITIVE_CUES) -> DataFrame:
+    """Add ``sentiment`` and the four ``score_*`` columns (names prefixed) from cue weights.
+
+    Same rule as ``cue_sentiment``; the two cue weights are computed once as
+    columns, which keeps generated code small for long cue lists.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    out = df.withColumn("_neg", cue_weight(body, negative)).withColumn("_pos", cue_weight(body, positive))
+    neg, pos = F.col("_neg"), F.col("_pos")
+    m = F.least(neg, pos)
+    total = (neg + pos + 1).cast("double")
+    raw = {"MIXED": 2 * m, "NEGATIVE": neg - m, "NEUTRAL": F.lit(1), "POSITIVE": pos - m}
+    best = F.greatest(*raw.values())
+    label = F.when(F.lit(False), F.lit(None))
+    for name in SENTIMENT_TIE_ORDER:
+        label = label.when(raw[name] == best, F.lit(name))
+    return (out.withColumn(prefix + "sentiment", label)
+            .withColumn(prefix + "score_mixed", raw["MIXED"] / total)
+            .withColumn(prefix + "score_negative", raw["NEGATIVE"] / total)
+            .withColumn(prefix + "score_neutral", raw["NEUTRAL"] / total)
+            .withColumn(prefix + "score_positive", raw["POSITIVE"] / total)
+            .drop("_neg", "_pos"))
+
+
 # ----------------------------------------------------------------------- priority
 def ticket_text(subject: Column, description: Column) -> Column:
     """Subject and description joined by a line break (a cue never spans both)."""

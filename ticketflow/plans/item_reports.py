@@ -15,7 +15,7 @@ from ticketflow.functions.numbers import pct
 from ticketflow.functions.text import cue_pattern
 from ticketflow.operators.rules import (BUSINESS_RISK_CUES, ESCALATION_WINDOWS, LOW_IMPACT_CUES,
                                         NEGATIVE_CUES, OUTAGE_CUES, POSITIVE_CUES, PRODUCTION_CUES,
-                                        STRONG_NEGATIVE_CUES, cue_sentiment,
+                                        STRONG_NEGATIVE_CUES, with_cue_sentiment,
                                         priority_rule, rule_priority)
 from ticketflow.operators.rules import escalation_window as window_for_priority
 from ticketflow.operators.alerts import high_priority_alerts as alerts_for
@@ -65,11 +65,8 @@ FROM cue
 
 def sentiment_cue_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-backend sentiment label and four scores for each stored description."""
-    s = cue_sentiment(F.col("description"))
-    return _items(spark, tables_dir).select(
-        "ticket_id", s["sentiment"].alias("sentiment"), s["score_mixed"].alias("score_mixed"),
-        s["score_negative"].alias("score_negative"), s["score_neutral"].alias("score_neutral"),
-        s["score_positive"].alias("score_positive"))
+    return with_cue_sentiment(_items(spark, tables_dir).select("ticket_id", "description")).select(
+        "ticket_id", "sentiment", "score_mixed", "score_negative", "score_neutral", "score_positive")
 
 
 # ---------------------------------------------------------------- sentiment_rule_agreement
@@ -80,8 +77,8 @@ SELECT sentiment, rule_sentiment, count(*) AS tickets FROM cue GROUP BY ALL
 
 def sentiment_rule_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts: stored model sentiment against the rule-backend sentiment."""
-    return (_items(spark, tables_dir)
-            .select("sentiment", cue_sentiment(F.col("description"))["sentiment"].alias("rule_sentiment"))
+    return (with_cue_sentiment(_items(spark, tables_dir).select("sentiment", "description"), prefix="rule_")
+            .select("sentiment", "rule_sentiment")
             .groupBy("sentiment", "rule_sentiment").agg(F.count(F.lit(1)).alias("tickets")))
 
 

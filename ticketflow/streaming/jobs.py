@@ -19,7 +19,8 @@ from ticketflow.functions.timefmt import instant_to_ntz
 from ticketflow.operators.alerts import ALERT_SUBJECT, alert_message, failure_alarm_message
 from ticketflow.operators.decode import (EVENT_COLUMNS, decode_records, failure_rows,
                                          submitted_only)
-from ticketflow.operators.rules import cue_sentiment, priority_rule, rule_priority, rule_reason, rule_reply
+from ticketflow.operators.rules import (priority_rule, rule_priority, rule_reason, rule_reply,
+                                        with_cue_sentiment)
 from ticketflow.schemas import REQUIRED_EVENT_FIELDS, WAREHOUSE_NAMES
 from ticketflow.sinks.archive import archive_rows, write_archive_batch
 from ticketflow.sinks.keyed import write_batch
@@ -172,9 +173,9 @@ def triage_batch(records: DataFrame) -> DataFrame:
     decoded = decode_records(records)
     fails = failure_rows(decoded).select("seq_no", F.lit(True).alias("failed"), "stage", "error", "failed_at")
     valid = valid_events(decoded)
-    sent = cue_sentiment(F.col("description"))
-    rule = priority_rule(F.col("subject"), F.col("description"), sent["sentiment"])
-    enriched = (valid.withColumn("_s", sent).withColumn("_rule", rule)
+    scored = with_cue_sentiment(valid, "description", prefix="_s_")
+    rule = priority_rule(F.col("subject"), F.col("description"), F.col("_s_sentiment"))
+    enriched = (scored.withColumn("_rule", rule)
                 .withColumn("priority", rule_priority(F.col("_rule")))
                 .select(
                     "seq_no", "partition_key", "ticket_id", "submitted_at",
@@ -184,13 +185,13 @@ def triage_batch(records: DataFrame) -> DataFrame:
                     F.col("email").alias("customer_email"), "product", "issue_type", "subject",
                     "description",
                     rule_reply(F.col("ticket_id"), F.col("first_name"), F.col("product"),
-                               F.col("issue_type"), F.col("_s.sentiment"), F.col("priority"))
+                               F.col("issue_type"), F.col("_s_sentiment"), F.col("priority"))
                     .alias("response_text"),
-                    F.col("_s.sentiment").alias("sentiment"),
-                    F.col("_s.score_mixed").alias("sentiment_score_mixed"),
-                    F.col("_s.score_negative").alias("sentiment_score_negative"),
-                    F.col("_s.score_neutral").alias("sentiment_score_neutral"),
-                    F.col("_s.score_positive").alias("sentiment_score_positive"),
+                    F.col("_s_sentiment").alias("sentiment"),
+                    F.col("_s_score_mixed").alias("sentiment_score_mixed"),
+                    F.col("_s_score_negative").alias("sentiment_score_negative"),
+                    F.col("_s_score_neutral").alias("sentiment_score_neutral"),
+                    F.col("_s_score_positive").alias("sentiment_score_positive"),
                     "priority", rule_reason(F.col("_rule")).alias("priority_reasoning"),
                     instant_to_ntz(F.col("arrived_at")).alias("processed_at"),
                     F.lit(True).alias("valid")))
