@@ -18,7 +18,7 @@ Two flavours are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,6 +103,50 @@ def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     return ok, value
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, evaluated once per row even when later filters use them.
+
+    Catalyst pushes a filter below the projection that defines the columns
+    it tests, substituting their definitions; for a JSON parse that means one
+    parse per filtered field.  Computing the columns inside a one-element
+    ``inline`` (a generator) keeps them as attributes, so filters stop above
+    it and the parse runs once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def parse_object_into(df: DataFrame, text: Column, schema: T.StructType, ok_name: str,
+                      value_name: str) -> DataFrame:
+    """``parse_object`` as DataFrame steps: each parse runs once per row.
+
+    The fast parse is its own column, and the lenient re-read is evaluated
+    only for rows the fast parse flagged as corrupt.  Adds ``ok_name`` and
+    ``value_name``; helper columns are dropped.
+    """
+    step = computed_once(df.withColumn("_jt", text), {
+        "_jp": F.from_json(F.col("_jt"), _with_corrupt(schema), STRICT_JSON_OPTIONS)})
+    step = (step.withColumn("_jok", F.coalesce(_parsed_ok(F.col("_jp")), F.lit(False)))
+            .withColumn("_jshape", object_shaped(F.col("_jt"))))
+    step = computed_once(step, {"_jf": F.when(~F.col("_jok") & F.col("_jshape"),
+                                              F.from_json(F.col("_jt"), _as_text(schema),
+                                                          STRICT_JSON_OPTIONS))})
+    ok = F.col("_jshape") & (F.col("_jok") | F.coalesce(_parsed_ok(F.col("_jf")), F.lit(False)))
+    value = (F.when(~F.col("_jshape"), F.lit(None))
+             .when(F.col("_jok"), _strip(F.col("_jp"), schema))
+             .otherwise(_from_text(F.col("_jf"), schema)))
+    return (computed_once(step, {ok_name: ok, value_name: value})
+            .drop("_jt", "_jp", "_jok", "_jshape", "_jf"))
+
+
+def parse_variant_into(df: DataFrame, text: Column, ok_name: str, value_name: str) -> DataFrame:
+    """``parse_variant`` as a DataFrame step (one parse per row, see ``computed_once``)."""
+    step = computed_once(df, {"_vt": text, "_vv": F.try_parse_json(text)})
+    ok = (object_shaped(F.col("_vt")) & F.col("_vv").isNotNull()
+          & F.coalesce(F.schema_of_variant(F.col("_vv")).startswith("OBJECT<"), F.lit(False)))
+    return (computed_once(step, {ok_name: ok, value_name: F.when(ok, F.col("_vv"))})
+            .drop("_vt", "_vv"))
+
+
 def parse_variant(text: Column) -> tuple[Column, Column]:
     """Strictly parse ``text`` as one JSON object into a VARIANT.
 

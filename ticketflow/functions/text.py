@@ -36,24 +36,33 @@ def cue_pattern(phrase: str) -> str:
     return f"(?i)(^|[^{_ALNUM}])" + re.escape(phrase).replace("\\ ", " ") + f"([^{_ALNUM}]|$)"
 
 
-def has_cue(text: Column, phrase: str) -> Column:
-    """True when ``phrase`` occurs in ``text`` as a whole phrase (null text: false)."""
-    return F.coalesce(text.rlike(cue_pattern(phrase)), F.lit(False))
+def has_cue(text: Column, phrase: str, lowered: Column | None = None) -> Column:
+    """True when ``phrase`` occurs in ``text`` as a whole phrase (null text: false).
 
+    A plain substring test on the lower-cased text runs first; the boundary
+    regular expression only runs on texts that contain the phrase at all.
+    ``lowered`` may pass an already lower-cased copy of ``text``.
+    """
+    low = lowered if lowered is not None else F.lower(text)
+    return F.coalesce(F.contains(low, F.lit(phrase.lower())) & text.rlike(cue_pattern(phrase)),
+                      F.lit(False))
 
-def cues_found(text: Column, phrases: list[str]) -> Column:
+
+def cues_found(text: Column, phrases: list[str], lowered: Column | None = None) -> Column:
     """Number of distinct phrases found (each counts once however often it occurs)."""
+    low = lowered if lowered is not None else F.lower(text)
     total = F.lit(0)
     for p in phrases:
-        total = total + has_cue(text, p).cast("int")
+        total = total + has_cue(text, p, low).cast("int")
     return total
 
 
-def cue_weight(text: Column, weighted: dict[str, int]) -> Column:
+def cue_weight(text: Column, weighted: dict[str, int], lowered: Column | None = None) -> Column:
     """Sum of the weights of the phrases found, each counted once."""
+    low = lowered if lowered is not None else F.lower(text)
     total = F.lit(0)
     for p, w in weighted.items():
-        total = total + F.when(has_cue(text, p), F.lit(w)).otherwise(F.lit(0))
+        total = total + F.when(has_cue(text, p, low), F.lit(w)).otherwise(F.lit(0))
     return total
 
 

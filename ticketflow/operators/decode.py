@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.json_text import parse_object, utf8_text
+from ticketflow.functions.json_text import parse_object_into, utf8_text
 from ticketflow.schemas import EVENT_SCHEMA, REQUIRED_EVENT_FIELDS
 
 EVENT_COLUMNS = ["event_name", "ticket_id", "submitted_at", "subject", "description",
@@ -29,7 +29,10 @@ def distinct_records(stream: DataFrame) -> DataFrame:
     """
     if stream.isStreaming:
         return stream.dropDuplicates(["seq_no", "arrived_at"])
-    return stream.dropDuplicates(["seq_no"])
+    # Copies are equal in every column: a keys-only hash aggregate over the
+    # whole row (partial before the shuffle) is cheaper than keeping the
+    # first payload per seq_no, which needs a sort-based aggregate.
+    return stream.distinct()
 
 
 def event_fields(event: Column) -> list[Column]:
@@ -59,11 +62,10 @@ def decode_records(records: DataFrame, value_col: str = "value",
     Non-UTF-8, empty, truncated, single-quoted or non-object payloads give
     ``decoded = false`` and null fields.  Text is kept exactly.
     """
-    ok, event = parse_object(utf8_text(F.col(value_col)), EVENT_SCHEMA)
     keep_cols = [c for c in keep if c in records.columns]
-    return (records
-            .select(*keep_cols, ok.alias("decoded"), event.alias("_event"))
-            .select(*keep_cols, "decoded", *event_fields(F.col("_event"))))
+    parsed = parse_object_into(records.select(*keep_cols, value_col), utf8_text(F.col(value_col)),
+                               EVENT_SCHEMA, "decoded", "_event")
+    return parsed.select(*keep_cols, "decoded", *event_fields(F.col("_event")))
 
 
 def submitted_only(decoded: DataFrame) -> DataFrame:

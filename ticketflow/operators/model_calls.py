@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.json_text import (parse_variant, strip_code_fence, variant_boolean,
-                                            variant_kind, variant_number, variant_string)
+from ticketflow.functions.json_text import (computed_once, parse_variant_into, strip_code_fence,
+                                            variant_boolean, variant_kind, variant_number,
+                                            variant_string)
 from ticketflow.functions.text import word_count
 from ticketflow.operators.sequence import with_position, with_predecessors
 from ticketflow.schemas import CRITERIA
@@ -24,17 +25,11 @@ STEP_STAGES = {"reply": "generate_response", "sentiment": "detect_sentiment",
                "judge": "evaluate_response", "synthesis": "generate_ticket"}
 
 
-def _answer(raw: Column):
-    return parse_variant(strip_code_fence(raw))
-
-
 def _is_object(v: Column, path: str) -> Column:
     return F.coalesce(variant_kind(v, path).startswith("OBJECT<"), F.lit(False))
 
 
-def reply_answer(raw: Column) -> Column:
-    """Struct ``(parsed, response, priority, priority_reasoning)`` of a reply answer."""
-    ok, v = _answer(raw)
+def _reply_fields(ok: Column, v: Column) -> Column:
     response = variant_string(v, "$.output.customer_response")
     parsed = ok & _is_object(v, "$.output") & response.isNotNull()
     return F.struct(parsed.alias("parsed"),
@@ -43,9 +38,7 @@ def reply_answer(raw: Column) -> Column:
                     F.when(parsed, variant_string(v, "$.output.priority_reasoning")).alias("priority_reasoning"))
 
 
-def judge_answer(raw: Column) -> Column:
-    """Struct ``(parsed, <four criteria>)``; a non-boolean verdict is null."""
-    ok, v = _answer(raw)
+def _judge_fields(ok: Column, v: Column) -> Column:
     parsed = ok & _is_object(v, "$.output")
     return F.struct(parsed.alias("parsed"),
                     *[F.when(parsed, variant_boolean(v, f"$.output.{c}")).alias(c) for c in CRITERIA])
@@ -55,9 +48,7 @@ SCORE_KEYS = [("score_mixed", "Mixed"), ("score_negative", "Negative"),
               ("score_neutral", "Neutral"), ("score_positive", "Positive")]
 
 
-def sentiment_answer(raw: Column) -> Column:
-    """Struct ``(parsed, sentiment, score_*)``; absent scores are 0.0, non-numbers null."""
-    ok, v = _answer(raw)
+def _sentiment_fields(ok: Column, v: Column) -> Column:
     fields = [ok.alias("parsed"), F.when(ok, variant_string(v, "$.Sentiment")).alias("sentiment")]
     for name, key in SCORE_KEYS:
         fields.append(F.when(ok, variant_number(v, f"$.SentimentScore.{key}", 0.0)).alias(name))
@@ -74,9 +65,7 @@ SYNTHESIS_FIELDS = [("subject", "$.output.subject"), ("description", "$.output.d
                     ("issue_type", "$.output.product_issue_information.issue_type")]
 
 
-def synthesis_answer(raw: Column) -> Column:
-    """Struct ``(parsed, subject, description, contact..., product, issue_type, description_words)``."""
-    ok, v = _answer(raw)
+def _synthesis_fields(ok: Column, v: Column) -> Column:
     parsed = ok & _is_object(v, "$.output")
     fields = [parsed.alias("parsed")]
     for name, path in SYNTHESIS_FIELDS:
@@ -85,16 +74,28 @@ def synthesis_answer(raw: Column) -> Column:
     return F.struct(*fields)
 
 
-ANSWER_PARSERS = {"reply": reply_answer, "judge": judge_answer, "sentiment": sentiment_answer,
-                  "synthesis": synthesis_answer}
+ANSWER_FIELDS = {"reply": _reply_fields, "judge": _judge_fields, "sentiment": _sentiment_fields,
+                 "synthesis": _synthesis_fields}
+
+
+def with_answer(df: DataFrame, raw_col: str, step: str, out: str = "_a") -> DataFrame:
+    """Add struct ``out`` with the parsed answer of ``step`` from text column ``raw_col``.
+
+    The answer is trimmed, one enclosing code fence removed, and the rest
+    parsed once as a JSON object (``parsed`` tells whether it is usable):
+    reply ``(response, priority, priority_reasoning)``, judge (four
+    booleans, non-booleans null), sentiment (label and scores, absent scores
+    0.0) or synthesis (ticket content and ``description_words``).
+    """
+    parsed = parse_variant_into(df, strip_code_fence(F.col(raw_col)), "_aok", "_av")
+    return computed_once(parsed, {out: ANSWER_FIELDS[step](F.col("_aok"), F.col("_av"))}).drop("_aok", "_av")
 
 
 def parsed_answers(calls: DataFrame, step: str) -> DataFrame:
     """``ok`` calls of one step with their parsed answer fields flattened."""
-    parser = ANSWER_PARSERS[step]
-    return (calls.filter((F.col("step") == step) & (F.col("status") == "ok"))
-            .select("call_id", "ticket_id", "called_at", parser(F.col("raw_output")).alias("_a"))
-            .select("call_id", "ticket_id", "called_at", "_a.*"))
+    ok_calls = (calls.filter((F.col("step") == step) & (F.col("status") == "ok"))
+                .select("call_id", "ticket_id", "called_at", "raw_output"))
+    return with_answer(ok_calls, "raw_output", step).select("call_id", "ticket_id", "called_at", "_a.*")
 
 
 def latest_answers(calls: DataFrame, step: str) -> DataFrame:

@@ -88,7 +88,9 @@ def with_cue_sentiment(df: DataFrame, text: str = "description", prefix: str = "
     columns, which keeps generated code small for long cue lists.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    out = df.withColumn("_neg", cue_weight(body, negative)).withColumn("_pos", cue_weight(body, positive))
+    out = (df.withColumn("_low", F.lower(body))
+           .withColumn("_neg", cue_weight(body, negative, F.col("_low")))
+           .withColumn("_pos", cue_weight(body, positive, F.col("_low"))))
     neg, pos = F.col("_neg"), F.col("_pos")
     m = F.least(neg, pos)
     total = (neg + pos + 1).cast("double")
@@ -102,7 +104,7 @@ def with_cue_sentiment(df: DataFrame, text: str = "description", prefix: str = "
             .withColumn(prefix + "score_negative", raw["NEGATIVE"] / total)
             .withColumn(prefix + "score_neutral", raw["NEUTRAL"] / total)
             .withColumn(prefix + "score_positive", raw["POSITIVE"] / total)
-            .drop("_neg", "_pos"))
+            .drop("_low", "_neg", "_pos"))
 
 
 # ----------------------------------------------------------------------- priority

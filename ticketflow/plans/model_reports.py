@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.functions.numbers import pct
-from ticketflow.operators.model_calls import (STEP_STAGES, parsed_answers, reply_answer,
-                                              retried_calls)
+from ticketflow.operators.model_calls import (STEP_STAGES, parsed_answers, retried_calls,
+                                              with_answer)
 from ticketflow.sources.tables import MODEL_CALLS, read_table
 
 
@@ -87,8 +87,8 @@ def model_failure_rows_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = retried_calls(_calls(spark, tables_dir))
     stage = F.element_at(F.create_map(*[x for k, v in STEP_STAGES.items()
                                         for x in (F.lit(k), F.lit(v))]), F.col("step"))
-    unusable = ((F.col("step") == "reply") & F.col("succeeded")
-                & ~reply_answer(F.col("final_output"))["parsed"])
+    calls = with_answer(calls, "final_output", "reply", "_reply")
+    unusable = (F.col("step") == "reply") & F.col("succeeded") & ~F.col("_reply.parsed")
     return (calls.filter(~F.col("succeeded") | unusable)
             .select("first_call_id", F.col("ticket_id").alias("key"), stage.alias("stage"),
                     F.when(~F.col("succeeded"), F.col("final_status"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.functions.json_text import json_number_text, parse_object
+from ticketflow.functions.json_text import json_number_text, parse_object_into
 from ticketflow.schemas import ARCHIVE_TEXT_FIELDS, SCORE_COLUMNS
 
 ARCHIVE_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ARCHIVE_TEXT_FIELDS])
@@ -20,7 +20,9 @@ ARCHIVE_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in AR
 
 def archive_versions(objects: DataFrame) -> DataFrame:
     """One row per ``(object_key, modified_at)``; listings of the same pair are copies."""
-    return objects.dropDuplicates(["object_key", "modified_at"])
+    # Listings of one version are equal in every column, so a keys-only
+    # hash aggregate over the whole row is exact (and partial before the shuffle).
+    return objects.distinct()
 
 
 def parse_archive(objects: DataFrame, body_col: str = "body",
@@ -31,10 +33,10 @@ def parse_archive(objects: DataFrame, body_col: str = "body",
     its JSON text, and an absent key or JSON null gives null.  A body that is
     not one JSON object gives ``parsed = false`` and null fields.
     """
-    ok, body = parse_object(F.col(body_col), ARCHIVE_TEXT_SCHEMA)
     keep_cols = [c for c in keep if c in objects.columns]
-    return (objects.select(*keep_cols, ok.alias("parsed"), body.alias("_b"))
-            .select(*keep_cols, "parsed", *[_field(f) for f in ARCHIVE_TEXT_FIELDS]))
+    cols = list(dict.fromkeys(keep_cols + [body_col]))
+    parsed = parse_object_into(objects.select(*cols), F.col(body_col), ARCHIVE_TEXT_SCHEMA, "parsed", "_b")
+    return parsed.select(*keep_cols, "parsed", *[_field(f) for f in ARCHIVE_TEXT_FIELDS])
 
 
 def _field(name: str):
