@@ -18,6 +18,8 @@ EVENT_COLUMNS = ["event_name", "ticket_id", "submitted_at", "subject", "descript
                  "product", "issue_type"]
 
 SUBMITTED = "TicketSubmitted"
+DECODE_ERROR = "payload is not valid UTF-8 JSON object"
+MISSING_ERROR_PREFIX = "missing required fields: "
 
 
 def distinct_records(stream: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def failure_rows(decoded: DataFrame, failed_at: Column | None = None) -> DataFra
                 "seq_no",
                 F.col("partition_key").alias("key"),
                 F.when(undecodable, F.lit("decode")).otherwise(F.lit("require_fields")).alias("stage"),
-                F.when(undecodable, F.lit("payload is not valid UTF-8 JSON object"))
-                 .otherwise(F.concat(F.lit("missing required fields: "),
+                F.when(undecodable, F.lit(DECODE_ERROR))
+                 .otherwise(F.concat(F.lit(MISSING_ERROR_PREFIX),
                                      F.array_join("missing", ", "))).alias("error"),
                 when_failed.alias("failed_at")))

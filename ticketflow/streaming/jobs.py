@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ticketflow.functions.timefmt import instant_to_ntz
 from ticketflow.operators.alerts import ALERT_SUBJECT, alert_message, failure_alarm_message
-from ticketflow.operators.decode import (EVENT_COLUMNS, decode_records, failure_rows,
-                                         submitted_only)
+from ticketflow.operators.decode import (DECODE_ERROR, MISSING_ERROR_PREFIX, decode_records,
+                                         missing_fields, submitted_only)
 from ticketflow.operators.rules import (priority_rule, rule_priority, rule_reason, rule_reply,
                                         with_cue_sentiment)
 from ticketflow.schemas import REQUIRED_EVENT_FIELDS, WAREHOUSE_NAMES
@@ -31,7 +31,7 @@ STREAM_DEDUP_DELAY = "1 hour"
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append", available_now: bool = True,
-                  processing_time: str | None = None):
+                  processing_time: str | None = None, no_data_batches: bool = True):
     """Start ``stream`` with a ``foreachBatch`` sink and wait when draining available data."""
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
               .option("checkpointLocation", checkpoint))
@@ -39,7 +39,15 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    spark = stream.sparkSession
+    previous = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    if not no_data_batches:
+        # The setting is captured when the query starts.
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", previous)
     if available_now:
         query.awaitTermination()
     return query
@@ -151,7 +159,7 @@ def run_current_items(stream: DataFrame, log_dir: str, checkpoint: str, **trigge
                    .agg(F.max_by(F.struct(*ITEM_FIELDS), F.struct("arrived_at", "seq_no")).alias("_w"))
                    .select("ticket_id", "_w.*"))
         write_batch(winners, log_dir, batch_id)
-    run_available(stream, process, checkpoint, **trigger)
+    run_available(stream, process, checkpoint, no_data_batches=False, **trigger)
 
 
 def current_items(log: DataFrame) -> DataFrame:
@@ -164,39 +172,48 @@ def current_items(log: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- triage
 def triage_batch(records: DataFrame) -> DataFrame:
-    """Decode, validate and enrich one batch with the rule backends.
+    """Decode, validate and enrich one batch with the rule backends, in one pass.
 
     Returns every record once with ``valid``/``failed`` flags, the
-    processed-ticket columns for valid ones and failure columns for failed
-    ones (other event names are neither).
+    processed-ticket columns for valid ones and ``stage``/``error``/
+    ``failed_at`` for failed ones (other event names are neither).  The
+    rules only run on valid records.
     """
-    decoded = decode_records(records)
-    fails = failure_rows(decoded).select("seq_no", F.lit(True).alias("failed"), "stage", "error", "failed_at")
-    valid = valid_events(decoded)
-    scored = with_cue_sentiment(valid, "description", prefix="_s_")
-    rule = priority_rule(F.col("subject"), F.col("description"), F.col("_s_sentiment"))
+    decoded = missing_fields(decode_records(records))
+    valid_cond = F.lit(True)
+    for _, c in REQUIRED_EVENT_FIELDS:
+        valid_cond = valid_cond & F.col(c).isNotNull()
+    submitted = F.col("decoded") & F.coalesce(F.col("event_name") == F.lit("TicketSubmitted"), F.lit(False))
+    flagged = (decoded.withColumn("valid", submitted & valid_cond)
+               .withColumn("failed", ~F.col("decoded") | (submitted & ~valid_cond))
+               .withColumn("_text", F.when(F.col("valid"), F.col("description"))))
+    scored = with_cue_sentiment(flagged, "_text", prefix="_s_")
+    rule = F.when(F.col("valid"), priority_rule(F.col("subject"), F.col("description"), F.col("_s_sentiment")))
     enriched = (scored.withColumn("_rule", rule)
-                .withColumn("priority", rule_priority(F.col("_rule")))
-                .select(
-                    "seq_no", "partition_key", "ticket_id", "submitted_at",
-                    F.col("first_name").alias("customer_first_name"),
-                    F.col("last_name").alias("customer_last_name"),
-                    F.col("full_name").alias("customer_full_name"),
-                    F.col("email").alias("customer_email"), "product", "issue_type", "subject",
-                    "description",
-                    rule_reply(F.col("ticket_id"), F.col("first_name"), F.col("product"),
-                               F.col("issue_type"), F.col("_s_sentiment"), F.col("priority"))
-                    .alias("response_text"),
-                    F.col("_s_sentiment").alias("sentiment"),
-                    F.col("_s_score_mixed").alias("sentiment_score_mixed"),
-                    F.col("_s_score_negative").alias("sentiment_score_negative"),
-                    F.col("_s_score_neutral").alias("sentiment_score_neutral"),
-                    F.col("_s_score_positive").alias("sentiment_score_positive"),
-                    "priority", rule_reason(F.col("_rule")).alias("priority_reasoning"),
-                    instant_to_ntz(F.col("arrived_at")).alias("processed_at"),
-                    F.lit(True).alias("valid")))
-    return enriched.unionByName(
-        records.select("seq_no", "partition_key").join(fails, "seq_no"), allowMissingColumns=True)
+                .withColumn("priority", rule_priority(F.col("_rule"))))
+    v = F.col("valid")
+    return enriched.select(
+        "seq_no", "partition_key", "valid", "failed", "ticket_id", "submitted_at",
+        F.col("first_name").alias("customer_first_name"),
+        F.col("last_name").alias("customer_last_name"),
+        F.col("full_name").alias("customer_full_name"),
+        F.col("email").alias("customer_email"), "product", "issue_type", "subject", "description",
+        F.when(v, rule_reply(F.col("ticket_id"), F.col("first_name"), F.col("product"),
+                             F.col("issue_type"), F.col("_s_sentiment"), F.col("priority")))
+        .alias("response_text"),
+        F.col("_s_sentiment").alias("sentiment"),
+        F.col("_s_score_mixed").alias("sentiment_score_mixed"),
+        F.col("_s_score_negative").alias("sentiment_score_negative"),
+        F.col("_s_score_neutral").alias("sentiment_score_neutral"),
+        F.col("_s_score_positive").alias("sentiment_score_positive"),
+        "priority", F.when(v, rule_reason(F.col("_rule"))).alias("priority_reasoning"),
+        instant_to_ntz(F.col("arrived_at")).alias("processed_at"),
+        F.when(F.col("failed"), F.when(~F.col("decoded"), F.lit("decode")).otherwise(F.lit("require_fields")))
+        .alias("stage"),
+        F.when(F.col("failed"), F.when(~F.col("decoded"), F.lit(DECODE_ERROR))
+               .otherwise(F.concat(F.lit(MISSING_ERROR_PREFIX), F.array_join("missing", ", "))))
+        .alias("error"),
+        F.when(F.col("failed"), instant_to_ntz(F.col("arrived_at"))).alias("failed_at"))
 
 
 TRIAGE_COLUMNS = ["seq_no", "ticket_id", "submitted_at", "customer_first_name", "customer_last_name",
@@ -240,7 +257,9 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> N
                                         F.col("priority_reasoning")).alias("message")))
         append_once(alerts, f"{base}/outbox")
 
-    run_available(distinct_stream_records(stream), process, checkpoint, **trigger)
+    # Batches without new records only expire de-duplication state; they
+    # have nothing to triage, so the job does not run them.
+    run_available(distinct_stream_records(stream), process, checkpoint, no_data_batches=False, **trigger)
 
 
 def triage_output(staging: DataFrame) -> DataFrame:
