@@ -16,7 +16,6 @@ model that is not ready, and ``ModelError`` for anything permanent.
 from __future__ import annotations
 
 import random
-import sys
 import time
 from collections.abc import Callable, Iterator
 
@@ -24,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ticketflow.session import ship_package
+
 
 class ModelError(Exception):
     """A permanent failure: the request is not retried."""
@@ -88,7 +89,7 @@ def complete(df: DataFrame, client_factory: Callable[[], object], prompt_col: st
     of ``text`` and ``error`` is non-null.  Filter and project before this
     operator: Catalyst cannot push predicates through it.
     """
-    _ship_by_value()
+    ship_package(df.sparkSession)
     keep = tuple(keep if keep is not None else [c for c in df.columns if c not in context_cols])
     fields = [f for f in df.schema.fields if f.name in keep]
     out_schema = T.StructType(fields + [T.StructField("text", T.StringType()),
@@ -116,12 +117,6 @@ def complete(df: DataFrame, client_factory: Callable[[], object], prompt_col: st
     return df.select(*cols).mapInPandas(run, out_schema)
 
 
-def _ship_by_value() -> None:
-    """Serialise this module with the task, so executors need not have the package installed."""
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 class ReplayClient:
     """Answers from recorded attempts, for back-testing the pipeline offline.
 
