@@ -68,18 +68,13 @@ def _strip(parsed: Column, schema: T.StructType) -> Column:
     return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
 
 
-def _lenient(text: Column, schema: T.StructType) -> Column:
-    """Read a nested value given as JSON text; a non-object gives null."""
-    primary = F.from_json(text, _with_corrupt(schema), STRICT_JSON_OPTIONS)
-    return F.when(_parsed_ok(primary), _strip(primary, schema)).otherwise(
-        _from_text(F.from_json(text, _as_text(schema), STRICT_JSON_OPTIONS), schema))
-
-
 def _from_text(flat: Column, schema: T.StructType) -> Column:
+    """Fields of an object read with every field as text; nested objects are re-read the same way."""
     fields = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StructType):
-            fields.append(_lenient(flat[f.name], f.dataType).alias(f.name))
+            nested = F.from_json(flat[f.name], _as_text(f.dataType), STRICT_JSON_OPTIONS)
+            fields.append(_from_text(nested, f.dataType).alias(f.name))
         else:
             fields.append(flat[f.name].cast(f.dataType).alias(f.name))
     return F.when(_parsed_ok(flat), F.struct(*fields))
