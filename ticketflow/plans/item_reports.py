@@ -151,14 +151,13 @@ FROM ticket_items WHERE priority = 'HIGH'
 def high_priority_alerts(spark: SparkSession, tables_dir: str, outbox_dir: str | None = None) -> DataFrame:
     """Alert rows for current tickets whose priority is exactly ``HIGH``.
 
-    With ``outbox_dir`` the alerts are also appended to that outbox, once
-    per ticket even when the job is replayed.
+    The alerts are appended to the outbox (``outbox_dir``, or a new run
+    folder), once per ticket even when the job is replayed.
     """
-    alerts = alerts_for(_items(spark, tables_dir))
-    if outbox_dir is None:
-        return alerts
+    from ticketflow.session import job_dir
     from ticketflow.sinks.outbox import append_once
-    append_once(alerts, outbox_dir)
+    alerts = alerts_for(_items(spark, tables_dir))
+    append_once(alerts, outbox_dir or job_dir(spark, "outbox"))
     return alerts
 
 
@@ -166,9 +165,11 @@ def high_priority_alerts(spark: SparkSession, tables_dir: str, outbox_dir: str |
 def publish_ticket_events(spark: SparkSession, tables_dir: str, sink_dir: str | None = None) -> DataFrame:
     """Current tickets as ``TicketSubmitted`` records: key ticket_id, value UTF-8 JSON.
 
-    With ``sink_dir`` the records are also written there as Parquet.
+    The records are written as Parquet to ``sink_dir`` (or a new run
+    folder) and returned from there; ``operators.events.publish_records``
+    sends them to Kafka instead.
     """
-    records = to_event_records(_items(spark, tables_dir))
-    if sink_dir is not None:
-        records.write.mode("overwrite").parquet(sink_dir)
-    return records
+    from ticketflow.session import job_dir
+    path = sink_dir or job_dir(spark, "events")
+    to_event_records(_items(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
