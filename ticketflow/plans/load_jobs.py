@@ -118,9 +118,9 @@ def _new_keys(objects: DataFrame, bookmark: str) -> DataFrame:
     fresh = unseen(objects, bookmark)
     parsed = parse_archive(fresh.select("object_key", "modified_at", "body"),
                            keep=("object_key", "modified_at"))
-    # Earliest version of each new key (the one a listing would have shown first).
+    # The newest readable version of each new key (what the run finds now).
     return (parsed.groupBy("object_key")
-            .agg(F.min_by("ticket_id", F.struct("modified_at")).alias("ticket_id")))
+            .agg(F.max_by("ticket_id", F.struct("parsed", "modified_at")).alias("ticket_id")))
 
 
 def idempotent_warehouse_append(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -228,8 +228,10 @@ FROM casted GROUP BY 1
 """
 
 INCREMENTAL_ARCHIVE_LOAD_SQL = _PARSED_CTE + """
-SELECT object_key, arg_min(ticket_id, modified_at) AS ticket_id FROM parsed
-GROUP BY object_key HAVING min(modified_at) > TIMESTAMPTZ '2026-01-01 00:00:00+00'
+SELECT object_key, ticket_id FROM parsed
+WHERE object_key IN (SELECT object_key FROM parsed GROUP BY object_key
+                     HAVING min(modified_at) > TIMESTAMPTZ '2026-01-01 00:00:00+00')
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY parsed DESC, modified_at DESC) = 1
 """
 
 IDEMPOTENT_WAREHOUSE_APPEND_SQL = _CAST_CTE + f"""
