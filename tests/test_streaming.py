@@ -88,3 +88,17 @@ def test_event_counts_match_batch_counts(spark, scratch):
     jobs.run_event_counts(stream, out, ck)
     got = {r.event_name: r.records for r in jobs.current_counts(spark.read.parquet(out)).collect()}
     assert got == {"TicketSubmitted": 4, "(undecodable)": 1, "(none)": 1}
+
+
+def test_compacted_items_equal_full_fold(spark, scratch):
+    src = os.path.join(scratch, "src")
+    write_files(spark, src, [stream_rows(0, 3), stream_rows(3, 3, hot=True), stream_rows(6, 2, hot=True)],
+                STREAM_SCHEMA)
+    stream = spark.readStream.schema(STREAM_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    log, ck, snap = (os.path.join(scratch, n) for n in ("log", "ck", "snap"))
+    jobs.run_current_items(stream, log, ck)
+    full = sorted(tuple(r) for r in jobs.current_items(spark.read.parquet(log).drop("batch_id")).collect())
+    assert jobs.compact_items(spark, log, snap) >= 0
+    again = sorted(tuple(r) for r in jobs.items_since(spark, log, snap).collect())
+    assert len(full) == 3, full
+    assert full == again, (full, again)

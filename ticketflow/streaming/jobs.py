@@ -162,14 +162,43 @@ def run_current_items(stream: DataFrame, log_dir: str, checkpoint: str, **trigge
     run_available(stream, process, checkpoint, no_data_batches=False, **trigger)
 
 
-def current_items(log: DataFrame) -> DataFrame:
-    """The stored table: latest arriving valid event per ticket id."""
-    fields = [c for c in ITEM_FIELDS if c != "arrived_at"]
+def current_items(log: DataFrame, keep_order: bool = False) -> DataFrame:
+    """The stored table: latest arriving valid event per ticket id.
+
+    ``log`` holds per-batch winners (and possibly a compacted snapshot).
+    With ``keep_order`` the ``arrived_at`` of each winner is kept, which a
+    snapshot needs so that later batches can still be folded into it.
+    """
+    fields = [c for c in ITEM_FIELDS if keep_order or c != "arrived_at"]
     return (log.groupBy("ticket_id")
             .agg(F.max_by(F.struct(*fields), F.struct("arrived_at", "seq_no")).alias("_w"))
             .select("ticket_id", "_w.*"))
 
 
+def compact_items(spark, log_dir: str, snapshot_dir: str) -> int:
+    """Fold the item log into a new snapshot folder; returns the last batch id folded.
+
+    Readers then fold the snapshot with only the batches written after it
+    (``items_since``), so a read no longer scans every batch ever written.
+    The folder being read is never overwritten: each snapshot is new.
+    """
+    log = spark.read.parquet(log_dir)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    folded = current_items(log.filter(F.col("batch_id") <= last).drop("batch_id"), keep_order=True)
+    folded.withColumn("batch_id", F.lit(last)).write.mode("overwrite").parquet(snapshot_dir)
+    return int(last)
+
+
+def items_since(spark, log_dir: str, snapshot_dir: str) -> DataFrame:
+    """Current items from a snapshot plus the batches written after it."""
+    snap = spark.read.parquet(snapshot_dir)
+    last = snap.agg(F.max("batch_id")).first()[0]
+    newer = spark.read.parquet(log_dir).filter(F.col("batch_id") > F.lit(last))
+    return current_items(snap.unionByName(newer).drop("batch_id"))
+
+
 # --------------------------------------------------------------------- triage
 def triage_batch(records: DataFrame) -> DataFrame:
     """Decode, validate and enrich one batch with the rule backends, in one pass.
