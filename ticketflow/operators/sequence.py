@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ticketflow.session import work_dir
 
 
-def with_position(df: DataFrame, order_col: str, pos_col: str = "_pos",
+def with_position(df: DataFrame, order_col: str | list[str], pos_col: str = "_pos",
                   partitions: int | None = None) -> DataFrame:
     """Add a dense 0-based position in ``order_col`` order (ties broken arbitrarily).
 
@@ -31,7 +31,8 @@ def with_position(df: DataFrame, order_col: str, pos_col: str = "_pos",
     spark = df.sparkSession
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)

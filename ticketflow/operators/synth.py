@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from ticketflow.functions.timefmt import iso_text
+from ticketflow.operators.sequence import with_position
 
 # Target sentiments for synthesis and their weights (they sum to 1).
 TARGET_WEIGHTS = [("NEGATIVE", 0.22), ("SLIGHTLY NEGATIVE", 0.28), ("NEUTRAL", 0.30),
@@ -55,13 +55,12 @@ def weighted_targets(spark: SparkSession, n: int, seed: int) -> DataFrame:
 def indexed_catalogue(scenarios: DataFrame) -> tuple[DataFrame, int]:
     """Distinct (product, issue_type) pairs numbered 0..p-1 in sorted order, and p.
 
-    The catalogue is a small dimension; numbering it with a global window
-    is bounded by its size, which is checked by the caller before broadcast.
+    Numbering uses distributed positions (range partitioning), not a
+    single-partition window, and the numbered copy is checkpointed so every
+    use sees the same numbers.
     """
     pairs = scenarios.select("product", "issue_type").distinct()
-    w = Window.orderBy("product", "issue_type")
-    numbered = pairs.withColumn("_idx", (F.row_number().over(w) - 1).cast("long"))
-    numbered = numbered.cache()
+    numbered = with_position(pairs, ["product", "issue_type"], "_idx")
     return numbered, numbered.count()
 
 
