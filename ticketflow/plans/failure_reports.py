@@ -20,7 +20,9 @@ FROM failure_log GROUP BY 1
 
 
 def distinct_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FAILURE_LOG).dropDuplicates(["failure_id"])
+    # A re-logged failure repeats its whole row: a keys-only hash aggregate
+    # over the row is exact and combines copies before the shuffle.
+    return read_table(spark, tables_dir, FAILURE_LOG).distinct()
 
 
 def failures_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     key relative to ``path``, like a listing of the object store.
     """
     root = path.rstrip("/")
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(root)
+    files = (spark.read.option("recursiveFileLookup", True)
+             .text(root, wholetext=True)
              .select(F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_modification_time").alias("modified_at"),
                      F.col("_metadata.file_size").alias("size_bytes"),
@@ -62,3 +62,23 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     key = F.regexp_extract("_path", r"((?:tickets/).*)$", 1)
     return files.select(F.when(key != "", key).otherwise(F.col("_path")).alias("object_key"),
                         "modified_at", "size_bytes", "body")
+
+
+def stream_archive_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New archive files under ``path`` as a stream of whole-file bodies.
+
+    The file source's checkpoint is the load bookmark: each file is read
+    once, and a file rewritten at the same path is not read again (write
+    corrections as new files).  Returns ``(object_key, modified_at, body)``.
+    """
+    reader = (spark.readStream.format("text").option("wholetext", True)
+              .option("recursiveFileLookup", True))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(path.rstrip("/")).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"))
+    key = F.regexp_extract("_path", r"((?:tickets/).*)$", 1)
+    return files.select(F.when(key != "", key).otherwise(F.col("_path")).alias("object_key"),
+                        "modified_at", "body")

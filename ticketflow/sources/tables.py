@@ -9,6 +9,7 @@ with a checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketflow.session import ensure_utc
 
@@ -57,3 +58,31 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def read_ticket_stream(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
+                       options: dict | None = None, schema: str = STREAM_SCHEMA) -> DataFrame:
+    """The ticket event stream from files or Kafka, as ``(seq_no, partition_key, value, arrived_at)``.
+
+    Files are replayed with the file source (``maxFilesPerTrigger`` in
+    ``options`` bounds a micro-batch).  For Kafka (``fmt="kafka"``, with
+    ``kafka.bootstrap.servers``, ``subscribe`` and e.g. ``startingOffsets``
+    and ``maxOffsetsPerTrigger`` in ``options``), the record key is the
+    partition key, the broker timestamp the arrival time, and the sequence
+    number combines partition and offset so a redelivered record keeps it.
+    """
+    ensure_utc(spark)
+    reader = spark.readStream.options(**(options or {}))
+    if fmt != "kafka":
+        return reader.schema(schema).format(fmt).load(path)
+    raw = reader.format("kafka").load()
+    return raw.select(
+        (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("seq_no"),
+        F.col("key").cast("string").alias("partition_key"),
+        F.col("value"),
+        F.col("timestamp").alias("arrived_at"))
+
+
+def read_processed_jsonl(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Processed tickets exported as UTF-8 JSON Lines; blank lines are skipped, a bad line fails the read."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
