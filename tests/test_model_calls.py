@@ -107,3 +107,35 @@ def test_complete_is_one_row_per_input_and_independent_of_partitioning(spark):
     rb = sorted((r.id, r.text, r.error, r.attempts) for r in b.collect())
     assert ra == rb and len(ra) == 40
     assert all(r[1] == f"answer to q{r[0]}" and r[3] == 2 for r in ra), ra[:3]
+
+
+class Judge:
+    """Answers every judge prompt the same way (made up for the test)."""
+
+    def invoke(self, prompt, context):
+        if "broken" in prompt:
+            return '{"output": {"contextual_relevance": tru'
+        return '```json\n{"output": {"contextual_relevance": true, "technical_accuracy": "true", ' \
+               '"professional_tone": true, "actionable_guidance": true}}\n```'
+
+
+def test_judging_with_a_client(spark):
+    from ticketflow.operators.model_steps import verdicts_with_client
+    rows = spark.createDataFrame(
+        [("a", T0, "s", "d", "fine reply"), ("b", T0, "s", "d", None), ("c", T0, "s", "d", "broken reply")],
+        "ticket_id string, processed_at timestamp_ntz, subject string, description string, response_text string")
+    verdicts, failures = verdicts_with_client(rows, Judge, base_delay=0.0)
+    got = {r.ticket_id: (r.contextual_relevance, r.technical_accuracy, r.response_appropriateness)
+           for r in verdicts.collect()}
+    assert got == {"a": (True, False, False), "b": (False, False, False)}
+    assert [(r.key, r.stage, r.error) for r in failures.collect()] == [("c", "evaluate_response", "unparsable answer")]
+
+
+def test_base64_payloads_decode(spark):
+    import base64
+    import json
+    from ticketflow.operators.decode import decode_records
+    good = base64.b64encode(json.dumps({"eventName": "TicketSubmitted"}).encode()).decode()
+    df = spark.createDataFrame([(1, good), (2, "%%%not base64")], "seq_no bigint, value string")
+    got = {r.seq_no: (r.decoded, r.event_name) for r in decode_records(df, base64=True).collect()}
+    assert got == {1: (True, "TicketSubmitted"), 2: (False, None)}

@@ -58,14 +58,20 @@ def event_fields(event: Column) -> list[Column]:
 
 
 def decode_records(records: DataFrame, value_col: str = "value",
-                   keep: tuple[str, ...] = ("seq_no", "partition_key", "arrived_at")) -> DataFrame:
+                   keep: tuple[str, ...] = ("seq_no", "partition_key", "arrived_at"),
+                   base64: bool = False) -> DataFrame:
     """Add ``decoded`` and the flattened event fields to each record.
 
     Non-UTF-8, empty, truncated, single-quoted or non-object payloads give
-    ``decoded = false`` and null fields.  Text is kept exactly.
+    ``decoded = false`` and null fields.  Text is kept exactly.  With
+    ``base64`` the payload is base64 text (as some stream consumers receive
+    it) and is decoded to bytes first; bad base64 does not decode.
     """
     keep_cols = [c for c in keep if c in records.columns]
-    parsed = parse_object_into(records.select(*keep_cols, value_col), utf8_text(F.col(value_col)),
+    payload = F.col(value_col)
+    if base64:
+        payload = F.try_to_binary(payload.cast("string"), F.lit("base64"))
+    parsed = parse_object_into(records.select(*keep_cols, value_col), utf8_text(payload),
                                EVENT_SCHEMA, "decoded", "_event")
     return parsed.select(*keep_cols, "decoded", *event_fields(F.col("_event")))
 

@@ -69,3 +69,12 @@ def pass_rates(verdicts: DataFrame, group: list[str] | None = None,
     if not with_judged:
         out = out.drop("judged")
     return out
+
+
+def write_evaluations(verdicts: DataFrame, path: str) -> None:
+    """Save verdicts as Parquet; a rerun replaces the previous run's output."""
+    verdicts.write.mode("overwrite").parquet(path)
+
+
+def read_evaluations(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path)
