@@ -224,3 +224,23 @@ PARSE_SYNTHESIS_ANSWERS_SQL = ANSWERS_CTE + """
   FROM r)
 SELECT *, CAST(len(regexp_extract_all(description, '[^\\t\\n\\x{0B}\\f\\r \\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+')) AS INTEGER) AS description_words FROM f
 """
+
+
+_FENCE_SQL = r"'^```[^\n]*\n(.*)\n[ \t\r]*```$'"
+MODEL_FAILURE_ROWS_SQL = CALLS_CTE + r"""
+, f AS (SELECT *, regexp_replace(final_output, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS tr FROM calls)
+, g AS (SELECT *, CASE WHEN regexp_matches(tr, """ + _FENCE_SQL + """, 's')
+                  THEN regexp_extract(tr, """ + _FENCE_SQL + r""", 1, 's') ELSE tr END AS a0 FROM f)
+, h AS (SELECT *, coalesce(json_valid(a0) AND regexp_matches(a0, '^[ \t\r\n]*\{.*\}[ \t\r\n]*$', 's')
+                           AND try(json_type(a0)) = 'OBJECT', false) AS ok FROM g)
+, k AS (SELECT *, CASE WHEN ok THEN a0 END AS a FROM h)
+, p AS (SELECT *, ok AND coalesce(json_type(a, '$.output') = 'OBJECT', false)
+                  AND coalesce(json_type(a, '$.output.customer_response') = 'VARCHAR', false) AS parsed FROM k)
+SELECT first_call_id, ticket_id AS key,
+  CASE step WHEN 'reply' THEN 'generate_response' WHEN 'sentiment' THEN 'detect_sentiment'
+            WHEN 'judge' THEN 'evaluate_response' WHEN 'synthesis' THEN 'generate_ticket' END AS stage,
+  CASE WHEN NOT coalesce(final_status = 'ok', false) THEN final_status ELSE 'unparsable answer' END AS error,
+  last_called_at AT TIME ZONE 'UTC' AS failed_at
+FROM p
+WHERE NOT coalesce(final_status = 'ok', false) OR (step = 'reply' AND final_status = 'ok' AND NOT parsed)
+"""
