@@ -88,12 +88,17 @@ def missing_fields(decoded: DataFrame) -> DataFrame:
 
 
 def valid_tickets(stream: DataFrame) -> DataFrame:
-    """Distinct submitted events carrying every required field."""
-    decoded = submitted_only(decode_records(distinct_records(stream)))
+    """Distinct submitted events carrying every required field.
+
+    Copies of a record decode to equal rows, so they are removed after the
+    filter, by ``seq_no``: the shuffle carries only valid events and only
+    the columns later steps use (unused ones are pruned from the aggregate).
+    """
+    decoded = submitted_only(decode_records(stream))
     cond = F.lit(True)
     for _, col in REQUIRED_EVENT_FIELDS:
         cond = cond & F.col(col).isNotNull()
-    return decoded.filter(cond)
+    return decoded.filter(cond).dropDuplicates(["seq_no"])
 
 
 def failure_rows(decoded: DataFrame, failed_at: Column | None = None) -> DataFrame:
