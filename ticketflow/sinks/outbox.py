@@ -29,42 +29,43 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def key_day(key) -> "F.Column":
-    """The day an alert key belongs to: the first eight digits in it (``YYYYMMDD``).
+def key_month(key) -> "F.Column":
+    """The month an alert key belongs to: the first six digits in it (``YYYYMM``).
 
     Ticket ids (``TKT-YYYYMMDD-NNNN``) and minute keys (``YYYY-MM-DDTHH:MM:SS``)
-    both start their digits with the date.
+    both start their digits with the date.  Months keep partitions few and
+    large while a micro-batch still touches only one or two of them.
     """
     digits = F.regexp_replace(key, "[^0-9]", "")
-    return F.when(F.length(digits) >= 8, F.substring(digits, 1, 8))
+    return F.when(F.length(digits) >= 6, F.substring(digits, 1, 6))
 
 
 def append_once(alerts: DataFrame, outbox_dir: str, keys: tuple[str, ...] = ("kind", "key")) -> DataFrame:
     """Append the alerts whose ``keys`` are not yet in the outbox; returns what was new.
 
-    The outbox is partitioned by ``kind`` and key day, so the check reads
-    only the partitions the new alerts can collide with (a handful of days
-    per micro-batch), not the whole outbox.  New rows are de-duplicated on
+    The outbox is partitioned by ``kind`` and key month, so the check reads
+    only the partitions the new alerts can collide with (one or two
+    months per micro-batch), not the whole outbox.  New rows are de-duplicated on
     the keys too, so one batch cannot carry the same alert twice.
     """
     spark = alerts.sparkSession
     fresh = (alerts.dropDuplicates(list(keys))
              .select("kind", "key", "subject", "message")
-             .withColumn("key_day", key_day(F.col("key"))))
+             .withColumn("key_month", key_month(F.col("key"))))
     staged_path = f"{outbox_dir.rstrip('/')}_staging/{uuid.uuid4().hex}"
     fresh.write.mode("overwrite").parquet(staged_path)
     fresh = spark.read.parquet(staged_path)
-    touched = [(r["kind"], r["key_day"]) for r in fresh.select("kind", "key_day").distinct().collect()]
+    touched = [(r["kind"], r["key_month"]) for r in fresh.select("kind", "key_month").distinct().collect()]
     if not touched:
-        return fresh.drop("key_day")
+        return fresh.drop("key_month")
     if folder_exists(spark, outbox_dir):
-        existing = spark.read.schema(OUTBOX_SCHEMA + ", key_day string").parquet(outbox_dir)
+        existing = spark.read.schema(OUTBOX_SCHEMA + ", key_month string").parquet(outbox_dir)
         kinds = sorted({k for k, _ in touched})
-        days = sorted({d for _, d in touched if d is not None})
-        cond = F.col("kind").isin(kinds) & (F.col("key_day").isin(days) | F.col("key_day").isNull())
+        months = sorted({d for _, d in touched if d is not None})
+        cond = F.col("kind").isin(kinds) & (F.col("key_month").isin(months) | F.col("key_month").isNull())
         fresh = fresh.join(existing.filter(cond).select(*keys), on=list(keys), how="left_anti")
-    fresh.write.mode("append").partitionBy("kind", "key_day").parquet(outbox_dir)
-    return fresh.drop("key_day")
+    fresh.write.mode("append").partitionBy("kind", "key_month").parquet(outbox_dir)
+    return fresh.drop("key_month")
 
 
 def append_failures(failures: DataFrame, failures_dir: str) -> None:
