@@ -36,3 +36,20 @@ def test_streamed_files_are_read_once(spark, scratch):
     run()
     keys = sorted(r.object_key for r in spark.read.parquet(out).collect())
     assert keys == ["tickets/2025/05/01/ticket_a.json", "tickets/2025/05/02/ticket_b.json"]
+
+
+def test_file_load_leaves_rejected_batch_pending(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+    from ticketflow.streaming.jobs import run_file_load
+    src, wh, ck = (os.path.join(scratch, n) for n in ("src", "wh", "ck"))
+    write(src, "01", "ticket_a.json", body(ticket_id="a"))
+    run_file_load(spark, src, wh, ck)
+    assert [r.ticket_id for r in spark.read.parquet(wh).collect()] == ["a"]
+    write(src, "02", "ticket_b.json", body(ticket_id="b", customer_email=None))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            run_file_load(spark, src, wh, ck)
+    assert spark.read.parquet(wh).count() == 1
+    run_file_load(spark, src, wh, ck + "_quarantining", mode="quarantine")
+    assert sorted(r.ticket_id for r in spark.read.parquet(wh).collect()) == ["a", "a"]

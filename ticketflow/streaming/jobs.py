@@ -295,3 +295,32 @@ def triage_output(staging: DataFrame) -> DataFrame:
     """Processed rows of all staged batches, one per distinct valid record."""
     valid = staging.filter(F.coalesce(F.col("valid"), F.lit(False)))
     return valid.dropDuplicates(["seq_no"]).select(*TRIAGE_COLUMNS)
+
+
+# --------------------------------------------------------------------- archive file loads
+def run_file_load(spark, archive_path: str, target_dir: str, checkpoint: str, mode: str = "strict",
+                  quarantine_dir: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Load new archive files into the warehouse; the stream checkpoint is the bookmark.
+
+    ``strict``: a micro-batch with any null is rejected with its null
+    counts, nothing is written and the query stops before committing, so the
+    batch is read again by the next run.  ``quarantine``: clean versions are
+    appended and the rest set aside.  ``legacy``: the older 17-column layout.
+    """
+    from ticketflow.operators import loads
+    from ticketflow.sources.archive import stream_archive_files
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        staging = f"{checkpoint.rstrip('/')}_staging/batch_id={batch_id}"
+        objects = batch.withColumn("size_bytes", F.octet_length("body"))
+        if mode == "strict":
+            loads.strict_load(objects, target_dir, staging)
+        elif mode == "quarantine":
+            loads.quarantine_load(objects, target_dir, quarantine_dir or f"{target_dir}_quarantine", staging)
+        elif mode == "legacy":
+            loads.legacy_load(objects, target_dir, staging)
+        else:
+            raise ValueError(f"unknown load mode {mode!r}")
+
+    stream = stream_archive_files(spark, archive_path, max_files_per_trigger)
+    run_available(stream, process, checkpoint, no_data_batches=False)
