@@ -34,3 +34,10 @@ def test_payload_is_parsed_once_per_row(spark, data_root):
         if node.startswith(("Filter", "Project")):
             assert "from_json(" not in node, node[:200]
     assert p.count("Generate inline") >= 2
+
+
+def test_null_report_scans_the_archive_once(spark, data_root):
+    from ticketflow.plans import archive_reports
+    tables = os.path.join(data_root, "sf0.001")
+    p = plan(archive_reports.null_counts(spark, tables))
+    assert p.count("FileScan parquet") == 1
