@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.operators.warehouse import (cast_to_warehouse, contract_violations,
-                                            null_counts as null_count_rows)
+from ticketflow.operators.warehouse import cast_to_warehouse, contract_violations
 from ticketflow.schemas import WAREHOUSE_BYTE_WIDTHS, WAREHOUSE_NAMES, ARCHIVE_TEXT_FIELDS
 from ticketflow.sources.archive import archive_versions, parse_archive
 from ticketflow.sources.tables import ARCHIVE_OBJECTS, read_table
@@ -69,10 +68,27 @@ _ALL_PRESENT_SQL = " AND ".join(f"{n} IS NOT NULL" for n in WAREHOUSE_NAMES)
 
 
 def parsed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct archive versions, parsed (for jobs that return every field)."""
     return parse_archive(archive_versions(read_table(spark, tables_dir, ARCHIVE_OBJECTS)),
                          keep=("object_key", "modified_at", "body"))
 
 
+def parsed_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed object parsed, copies included.
+
+    Listings of one version are equal in every column, so jobs that need
+    only a few derived columns project first and remove copies last
+    (``one_per_version``): their shuffle carries those columns, not bodies.
+    """
+    return parse_archive(read_table(spark, tables_dir, ARCHIVE_OBJECTS),
+                         keep=("object_key", "modified_at", "body"))
+
+
+def one_per_version(rows: DataFrame) -> DataFrame:
+    """Collapse copies of an object version (equal rows, keys included)."""
+    return rows.distinct()
+
+
 def cast_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct archive versions with the 19 fields cast to warehouse types (plus ``body``)."""
     return cast_to_warehouse(parsed_versions(spark, tables_dir))
@@ -120,9 +136,10 @@ SELECT * FROM viol WHERE len(violations) > 0
 
 def table_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cast versions breaking the table contract, with the list of breaches."""
-    return (cast_versions(spark, tables_dir)
-            .select("object_key", "modified_at", "ticket_id", contract_violations().alias("violations"))
-            .filter(F.size("violations") > 0))
+    cast = cast_to_warehouse(parsed_listing(spark, tables_dir))
+    return one_per_version(
+        cast.select("object_key", "modified_at", "ticket_id", contract_violations().alias("violations"))
+        .filter(F.size("violations") > 0))
 
 
 # ---------------------------------------------------------------- null_counts
@@ -134,8 +151,16 @@ SELECT column_name, nulls FROM (
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nulls per warehouse column over the cast archive batch, zeros included."""
-    return null_count_rows(cast_versions(spark, tables_dir))
+    """Nulls per warehouse column over the cast archive batch, zeros included.
+
+    Each version is reduced to its keys and 19 null flags before copies are
+    removed, so the shuffle carries booleans, then one aggregate counts.
+    """
+    cast = cast_to_warehouse(parsed_listing(spark, tables_dir))
+    flags = one_per_version(cast.select("object_key", "modified_at",
+                                        *[F.col(c).isNull().alias(c) for c in WAREHOUSE_NAMES]))
+    wide = flags.agg(*[F.count_if(F.col(c)).alias(c) for c in WAREHOUSE_NAMES])
+    return wide.unpivot([], WAREHOUSE_NAMES, "column_name", "nulls")
 
 
 # ---------------------------------------------------------------- archive_schema_drift
@@ -149,9 +174,13 @@ FROM parsed GROUP BY 1
 
 def archive_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which sorted top-level field layouts occur in the archive, and how often."""
-    p = parsed_versions(spark, tables_dir)
+    p = read_table(spark, tables_dir, ARCHIVE_OBJECTS)
+    parsed = parse_archive(p.select("object_key", "modified_at", "body"),
+                           keep=("object_key", "modified_at", "body"))
     names = F.when(F.col("parsed"), F.array_sort(F.json_object_keys("body")))
-    return (p.select(names.alias("field_names"), F.col("body").rlike("[\r\n]").alias("_ml"))
+    versions = one_per_version(parsed.select("object_key", "modified_at", names.alias("field_names"),
+                                             F.col("body").rlike("[\r\n]").alias("_ml")))
+    return (versions
             .groupBy("field_names")
             .agg(F.count(F.lit(1)).alias("versions"), F.count_if("_ml").alias("multiline_versions")))
 
