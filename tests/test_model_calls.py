@@ -102,7 +102,7 @@ def test_permanent_errors_are_not_retried():
 def test_complete_is_one_row_per_input_and_independent_of_partitioning(spark):
     df = spark.range(40).select(F.col("id"), F.concat(F.lit("q"), F.col("id").cast("string")).alias("prompt"))
     a = complete(df.repartition(1), lambda: Flaky(1), keep=("id",), base_delay=0.0)
-    b = complete(df.repartition(7), lambda: Flaky(1), keep=("id",), base_delay=0.0)
+    b = complete(df.repartition(7), lambda: Flaky(1), keep=("id",), base_delay=0.0, concurrency=4)
     ra = sorted((r.id, r.text, r.error, r.attempts) for r in a.collect())
     rb = sorted((r.id, r.text, r.error, r.attempts) for r in b.collect())
     assert ra == rb and len(ra) == 40

@@ -49,6 +49,9 @@ def test_triage_restart_gives_same_rows_and_one_alert_per_ticket(spark, scratch)
     assert len(outbox) == len({r.key for r in outbox}) == 3
     fails = spark.read.parquet(os.path.join(out, "failures")).collect()
     assert [(f.key, f.stage) for f in fails] == [("k", "decode")]
+    items = jobs.triage_items(spark.read.parquet(os.path.join(out, "items"))).collect()
+    assert len(items) == 6 and all(sorted(i.sentiment_score) == ["Mixed", "Negative", "Neutral", "Positive"]
+                                   for i in items)
 
 
 def test_current_items_keep_latest_event_of_hot_id(spark, scratch):

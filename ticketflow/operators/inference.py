@@ -18,6 +18,7 @@ from __future__ import annotations
 import random
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -81,13 +82,16 @@ def call_with_retry(client, prompt: str, context: dict, max_attempts: int = MAX_
 def complete(df: DataFrame, client_factory: Callable[[], object], prompt_col: str = "prompt",
              context_cols: tuple[str, ...] = (), keep: tuple[str, ...] | None = None,
              max_attempts: int = MAX_ATTEMPTS, base_delay: float = BASE_DELAY_SECONDS,
-             sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+             sleep: Callable[[float], None] = time.sleep, concurrency: int = 1) -> DataFrame:
     """Add ``text``, ``error`` and ``attempts`` by calling a model once per row.
 
     ``client_factory`` is called once per partition on the executor;
     ``context_cols`` are handed to the client with each prompt.  Exactly one
-    of ``text`` and ``error`` is non-null.  Filter and project before this
-    operator: Catalyst cannot push predicates through it.
+    of ``text`` and ``error`` is non-null.  ``concurrency`` > 1 keeps that
+    many requests in flight per partition (the client must be thread-safe);
+    the number of partitions times ``concurrency`` bounds the load on the
+    model service.  Filter and project before this operator: Catalyst
+    cannot push predicates through it.
     """
     ship_package(df.sparkSession)
     keep = tuple(keep if keep is not None else [c for c in df.columns if c not in context_cols])
@@ -99,15 +103,18 @@ def complete(df: DataFrame, client_factory: Callable[[], object], prompt_col: st
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
+        pool = ThreadPoolExecutor(concurrency) if concurrency > 1 else None
+
+        def one(rec):
+            ctx = {c: rec.get(c) for c in context_cols}
+            return call_with_retry(client, rec[prompt_col], ctx, max_attempts, base_delay, sleep)
+
         for pdf in batches:
-            texts, errors, attempts = [], [], []
-            for rec in pdf.to_dict("records"):
-                ctx = {c: rec.get(c) for c in context_cols}
-                text, error, n = call_with_retry(client, rec[prompt_col], ctx, max_attempts,
-                                                 base_delay, sleep)
-                texts.append(text)
-                errors.append(error)
-                attempts.append(n)
+            records = pdf.to_dict("records")
+            results = list(pool.map(one, records)) if pool else [one(r) for r in records]
+            texts = [r[0] for r in results]
+            errors = [r[1] for r in results]
+            attempts = [r[2] for r in results]
             out = pdf[list(keep)].copy()
             out["text"] = texts
             out["error"] = errors

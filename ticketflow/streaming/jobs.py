@@ -291,6 +291,32 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> N
     run_available(distinct_stream_records(stream), process, checkpoint, no_data_batches=False, **trigger)
 
 
+TRIAGE_ITEM_FIELDS = ["submitted_at", "customer_name", "customer_email", "product", "issue_type",
+                      "subject", "description", "sentiment", "sentiment_score_mixed",
+                      "sentiment_score_negative", "sentiment_score_neutral",
+                      "sentiment_score_positive", "response_text", "priority", "priority_reasoning"]
+
+
+def triage_items(log: DataFrame) -> DataFrame:
+    """The current-ticket store written by the triage: one 13-attribute item per ticket.
+
+    The last processed version wins (then the later submission, then a hash
+    of the row, so ties settle the same way on every read); scores become
+    the four-key map.  ``max_by`` over the batches is a partial aggregate.
+    """
+    from ticketflow.operators.enrich import score_map
+    order = F.struct("processed_at", "submitted_at", F.xxhash64(*TRIAGE_ITEM_FIELDS).alias("_h"))
+    latest = (log.groupBy("ticket_id")
+              .agg(F.max_by(F.struct(*TRIAGE_ITEM_FIELDS), order).alias("_w"))
+              .select("ticket_id", "_w.*"))
+    return latest.select(
+        "ticket_id", "submitted_at", "customer_name", "customer_email", "product", "issue_type",
+        "subject", "description", "sentiment",
+        score_map(F.col("sentiment_score_mixed"), F.col("sentiment_score_negative"),
+                  F.col("sentiment_score_neutral"), F.col("sentiment_score_positive")).alias("sentiment_score"),
+        "response_text", "priority", "priority_reasoning")
+
+
 def triage_output(staging: DataFrame) -> DataFrame:
     """Processed rows of all staged batches, one per distinct valid record."""
     valid = staging.filter(F.coalesce(F.col("valid"), F.lit(False)))
