@@ -8,6 +8,7 @@ target).  The bookmark advances only after the writes succeed.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,11 @@ from ticketflow.schemas import LEGACY_COLUMNS, WAREHOUSE_NAMES
 from ticketflow.sinks.warehouse import append_rows, ensure_table
 from ticketflow.sources.archive import archive_versions, parse_archive
 
+def fresh_folder(parent: str) -> str:
+    """A new folder under ``parent`` for this run's staged copy (nothing is overwritten)."""
+    return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+
+
 QUARANTINE_SCHEMA = "object_key string, modified_at timestamp, body string, null_columns array<string>"
 
 
@@ -36,7 +42,7 @@ class LoadResult:
 
 
 def stage_batch(objects: DataFrame, staging_dir: str, bookmark_dir: str | None = None) -> DataFrame:
-    """Parse, cast and stage the new object versions; returns the staged frame.
+    """Parse, cast and stage the new object versions (in a new folder under ``staging_dir``).
 
     Staged columns: object_key, modified_at, body, the 19 cast columns,
     ``customer_name`` (older layout), ``null_columns`` and ``clean``.
@@ -45,8 +51,9 @@ def stage_batch(objects: DataFrame, staging_dir: str, bookmark_dir: str | None =
     parsed = parse_archive(archive_versions(new), keep=("object_key", "modified_at", "body"))
     cast = cast_to_warehouse(parsed)
     staged = cast.withColumn("null_columns", null_column_names()).withColumn("clean", all_present())
-    staged.write.mode("overwrite").parquet(staging_dir)
-    return objects.sparkSession.read.parquet(staging_dir)
+    path = fresh_folder(staging_dir)
+    staged.write.parquet(path)
+    return objects.sparkSession.read.parquet(path)
 
 
 def batch_report(staged: DataFrame) -> dict:
@@ -125,8 +132,8 @@ def daily_gated_load(objects: DataFrame, target_dir: str, staging_dir: str,
     """
     staged = stage_batch(objects, staging_dir, bookmark_dir)
     gate = daily_gate(staged)
-    gate_path = staging_dir.rstrip("/") + "_gate"
-    gate.write.mode("overwrite").parquet(gate_path)
+    gate_path = fresh_folder(staging_dir.rstrip("/") + "_gate")
+    gate.write.parquet(gate_path)
     gate = objects.sparkSession.read.parquet(gate_path)
     accepted_days = gate.filter("accepted").select("day")
     accepted = (staged.withColumn("day", day_of_key(F.col("object_key")))
@@ -145,8 +152,9 @@ def legacy_load(objects: DataFrame, target_dir: str, staging_dir: str,
     parsed = parse_archive(archive_versions(new), keep=("object_key", "modified_at"))
     rows = legacy_projection(parsed).withColumn("_keep", F.col("ticket_id").isNotNull()
                                                 & F.col("submitted_at").isNotNull())
-    rows.write.mode("overwrite").parquet(staging_dir)
-    staged = objects.sparkSession.read.parquet(staging_dir)
+    path = fresh_folder(staging_dir)
+    rows.write.parquet(path)
+    staged = objects.sparkSession.read.parquet(path)
     counts = staged.agg(F.count(F.lit(1)).alias("n"), F.count_if("_keep").alias("k")).first()
     result = LoadResult(rows_read=int(counts["n"]), rows_written=int(counts["k"]),
                         rows_dropped=int(counts["n"]) - int(counts["k"]), staged_path=staging_dir,

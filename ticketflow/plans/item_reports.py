@@ -171,5 +171,5 @@ def publish_ticket_events(spark: SparkSession, tables_dir: str, sink_dir: str |
     """
     from ticketflow.session import job_dir
     path = sink_dir or job_dir(spark, "events")
-    to_event_records(_items(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    to_event_records(_items(spark, tables_dir)).write.mode("append").parquet(path)
     return spark.read.parquet(path)

@@ -32,7 +32,7 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_report(spark: SparkSession, path: str, report: dict) -> None:
     spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "report string") \
-        .write.mode("overwrite").text(path)
+        .write.text(path)
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def incremental_archive_load(spark: SparkSession, tables_dir: str,
     first = objects.filter(F.col("modified_at") <= F.lit(cutoff))
     advance(unseen(first, bookmark), bookmark)
     second = _new_keys(objects, bookmark)
-    second.write.mode("overwrite").parquet(f"{run}/second")
+    second.write.parquet(f"{run}/second")
     out = spark.read.parquet(f"{run}/second")
     advance(out, bookmark)
     return out
@@ -133,7 +133,7 @@ def idempotent_warehouse_append(spark: SparkSession, tables_dir: str, run_dir: s
     appended = f"{run}/appended"
     ensure_table(spark, appended)
     rows = _replay_safe_rows(spark, tables_dir, appended)
-    rows.write.mode("overwrite").parquet(f"{run}/staging")
+    rows.write.parquet(f"{run}/staging")
     out = spark.read.parquet(f"{run}/staging")
     append_rows(out, appended)
     return out
@@ -175,7 +175,7 @@ def refresh_current_items(spark: SparkSession, tables_dir: str, run_dir: str | N
     items = read_table(spark, tables_dir, TICKET_ITEMS)
     kept = items.join(winners.select("ticket_id"), "ticket_id", "left_anti")
     merged = winners.select(*ITEM_NAMES).unionByName(kept.select(*ITEM_NAMES))
-    merged.write.mode("overwrite").parquet(f"{run}/items")
+    merged.write.parquet(f"{run}/items")
     return spark.read.parquet(f"{run}/items")
 
 

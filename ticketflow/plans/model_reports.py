@@ -103,7 +103,7 @@ def model_failure_rows(spark: SparkSession, tables_dir: str, failures_dir: str |
     rows = model_failure_rows_frame(spark, tables_dir)
     target = failures_dir or job_dir(spark, "failures")
     staged = job_dir(spark, "model_failures")
-    rows.write.mode("overwrite").parquet(staged)
+    rows.write.parquet(staged)
     out = spark.read.parquet(staged)
     append_failures(out, target)
     return out

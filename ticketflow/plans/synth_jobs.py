@@ -76,5 +76,5 @@ def synthesize_tickets(spark: SparkSession, tables_dir: str, n: int | None = Non
                  F.struct("product", "issue_type").alias("product_issue_information")).alias("data"))
     path = sink_dir or job_dir(spark, "synthetic_events")
     (tickets.select(F.col("ticket_id").alias("key"), to_json_bytes(event).alias("value"), *SYNTHETIC_COLUMNS)
-     .write.mode("overwrite").parquet(path))
+     .write.mode("append").parquet(path))
     return spark.read.parquet(path).select(*SYNTHETIC_COLUMNS)

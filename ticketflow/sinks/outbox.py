@@ -53,7 +53,7 @@ def append_once(alerts: DataFrame, outbox_dir: str, keys: tuple[str, ...] = ("ki
              .select("kind", "key", "subject", "message")
              .withColumn("key_month", key_month(F.col("key"))))
     staged_path = f"{outbox_dir.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    fresh.write.mode("overwrite").parquet(staged_path)
+    fresh.write.parquet(staged_path)
     fresh = spark.read.parquet(staged_path)
     touched = [(r["kind"], r["key_month"]) for r in fresh.select("kind", "key_month").distinct().collect()]
     if not touched:

@@ -187,7 +187,7 @@ def compact_items(spark, log_dir: str, snapshot_dir: str) -> int:
     if last is None:
         return -1
     folded = current_items(log.filter(F.col("batch_id") <= last).drop("batch_id"), keep_order=True)
-    folded.withColumn("batch_id", F.lit(last)).write.mode("overwrite").parquet(snapshot_dir)
+    folded.withColumn("batch_id", F.lit(last)).write.parquet(snapshot_dir)
     return int(last)
 
 
