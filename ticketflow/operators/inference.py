@@ -142,7 +142,9 @@ class ReplayClient:
         recorded = context.get("recorded")
         k = context.get("attempt", 1)
         if recorded is None or len(recorded) < k:
-            raise ModelError("no recorded answer")
+            err = ModelError("no recorded answer")
+            err.kind = "no recorded answer"
+            raise err
         rec = recorded[k - 1]
         status = rec["status"]
         if status == "ok":
