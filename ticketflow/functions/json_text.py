@@ -5,15 +5,15 @@ double-quoted names and strings.  Spark's JSON reader is lenient by default
 (single quotes, NaN), and it reads the first value of a text and ignores what
 follows, so the helpers here pin the strict options and add a shape check.
 
-Two flavours are offered:
-
-* ``parse_object`` reads against a declared struct schema of strings, the
-  fast path for events and archive bodies.  A JSON value of an unexpected
-  kind (say an object where text is declared) makes Spark flag the whole
-  record as corrupt; such records are re-read with every field as text, so a
-  well-formed object never fails because of one odd value.
-* ``parse_variant`` keeps the JSON types (for model answers whose fields
-  must be real booleans or numbers).
+Two flavours are offered, both as DataFrame steps that parse once per row:
+
+* ``parse_object_into`` reads against a declared struct schema of strings,
+  the fast path for events and archive bodies.  A JSON value of an
+  unexpected kind (say an object where text is declared) makes Spark flag
+  the whole record as corrupt; such records are re-read with every field as
+  text, so a well-formed object never fails because of one odd value.
+* ``parse_variant_into`` keeps the JSON types (for model answers whose
+  fields must be real booleans or numbers).
 """
 
 from __future__ import annotations
@@ -80,24 +80,6 @@ def _from_text(flat: Column, schema: T.StructType) -> Column:
     return F.when(_parsed_ok(flat), F.struct(*fields))
 
 
-def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Strictly parse ``text`` as one JSON object against ``schema``.
-
-    Returns ``(ok, value)``: ``ok`` tells whether the text is exactly one
-    JSON object (null text is not); ``value`` is the struct, null when not
-    ok.  String fields receive non-string JSON values as their JSON text.
-    Only struct and string fields are supported in ``schema``.
-    """
-    primary = F.from_json(text, _with_corrupt(schema), STRICT_JSON_OPTIONS)
-    fallback = F.from_json(text, _as_text(schema), STRICT_JSON_OPTIONS)
-    shaped = object_shaped(text)
-    ok = shaped & (_parsed_ok(primary) | _parsed_ok(fallback))
-    value = (F.when(~shaped, F.lit(None))
-             .when(_parsed_ok(primary), _strip(primary, schema))
-             .otherwise(_from_text(fallback, schema)))
-    return ok, value
-
-
 def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add ``columns``, evaluated once per row even when later filters use them.
 
@@ -112,11 +94,12 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 def parse_object_into(df: DataFrame, text: Column, schema: T.StructType, ok_name: str,
                       value_name: str) -> DataFrame:
-    """``parse_object`` as DataFrame steps: each parse runs once per row.
+    """Strictly parse ``text`` as one JSON object against ``schema`` (strings and structs).
 
-    The fast parse is its own column, and the lenient re-read is evaluated
-    only for rows the fast parse flagged as corrupt.  Adds ``ok_name`` and
-    ``value_name``; helper columns are dropped.
+    Adds ``ok_name`` (the text is exactly one JSON object; null text is not)
+    and ``value_name`` (the struct, null when not ok; string fields receive
+    non-string JSON values as their JSON text).  The fast parse runs once
+    per row and the lenient re-read only for rows it flagged as corrupt.
     """
     step = computed_once(df.withColumn("_jt", text), {
         "_jp": F.from_json(F.col("_jt"), _with_corrupt(schema), STRICT_JSON_OPTIONS)})
@@ -134,7 +117,10 @@ def parse_object_into(df: DataFrame, text: Column, schema: T.StructType, ok_name
 
 
 def parse_variant_into(df: DataFrame, text: Column, ok_name: str, value_name: str) -> DataFrame:
-    """``parse_variant`` as a DataFrame step (one parse per row, see ``computed_once``)."""
+    """Strictly parse ``text`` as one JSON object into a VARIANT (one parse per row).
+
+    Adds ``ok_name`` and ``value_name`` (null when not ok).
+    """
     step = computed_once(df, {"_vt": text, "_vv": F.try_parse_json(text)})
     ok = (object_shaped(F.col("_vt")) & F.col("_vv").isNotNull()
           & F.coalesce(F.schema_of_variant(F.col("_vv")).startswith("OBJECT<"), F.lit(False)))
@@ -142,17 +128,6 @@ def parse_variant_into(df: DataFrame, text: Column, ok_name: str, value_name: st
             .drop("_vt", "_vv"))
 
 
-def parse_variant(text: Column) -> tuple[Column, Column]:
-    """Strictly parse ``text`` as one JSON object into a VARIANT.
-
-    Returns ``(ok, variant)``; the variant is null when not ok.
-    """
-    v = F.try_parse_json(text)
-    ok = object_shaped(text) & v.isNotNull() & F.coalesce(
-        F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    return ok, F.when(ok, v)
-
-
 def variant_kind(v: Column, path: str) -> Column:
     """JSON kind at ``path``: OBJECT, ARRAY, STRING, BOOLEAN, a number type, VOID, or null if absent."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -163,11 +138,6 @@ def variant_string(v: Column, path: str) -> Column:
     return F.when(variant_kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
 
 
-def variant_text(v: Column, path: str) -> Column:
-    """The value at ``path`` as text: a string as is, anything else as JSON text."""
-    return F.when(variant_kind(v, path) != "VOID", F.try_variant_get(v, path, "string"))
-
-
 def variant_boolean(v: Column, path: str) -> Column:
     """The JSON boolean at ``path``; a quoted "true", a number or null gives null."""
     return F.when(variant_kind(v, path) == "BOOLEAN", F.try_variant_get(v, path, "boolean"))

@@ -22,21 +22,6 @@ DECODE_ERROR = "payload is not valid UTF-8 JSON object"
 MISSING_ERROR_PREFIX = "missing required fields: "
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """One row per ``seq_no``; copies are identical so any one will do.
-
-    On a streaming frame the de-duplication is bounded by a watermark on
-    ``arrived_at`` (copies carry the same arrival time, so it is part of the
-    key and state can be dropped once the watermark passes).
-    """
-    if stream.isStreaming:
-        return stream.dropDuplicates(["seq_no", "arrived_at"])
-    # Copies are equal in every column: a keys-only hash aggregate over the
-    # whole row (partial before the shuffle) is cheaper than keeping the
-    # first payload per seq_no, which needs a sort-based aggregate.
-    return stream.distinct()
-
-
 def event_fields(event: Column) -> list[Column]:
     data = event["data"]
     contact = data["customer_contact_information"]

@@ -166,6 +166,3 @@ def legacy_load(objects: DataFrame, target_dir: str, staging_dir: str,
             advance(new, bookmark_dir)
     return kept, result
 
-
-def warehouse_rows(staged: DataFrame) -> DataFrame:
-    return to_warehouse_row(staged)

@@ -54,38 +54,16 @@ DEFAULT_TECH_TERMS = ["console", "access policy", "log", "configuration", "patch
 
 
 # ----------------------------------------------------------------------- sentiment
-def cue_sentiment(text: Column, negative: dict[str, int] = NEGATIVE_CUES,
-                  positive: dict[str, int] = POSITIVE_CUES) -> Column:
-    """Struct ``(sentiment, score_mixed, score_negative, score_neutral, score_positive)``.
-
-    With cue weights ``neg`` and ``pos`` and ``m = least(neg, pos)`` the raw
-    scores are mixed ``2m``, negative ``neg - m``, neutral 1 and positive
-    ``pos - m``, each divided by ``neg + pos + 1`` so they sum to one.
-    """
-    body = F.coalesce(text, F.lit(""))
-    neg = cue_weight(body, negative)
-    pos = cue_weight(body, positive)
-    m = F.least(neg, pos)
-    total = (neg + pos + 1).cast("double")
-    raw = {"MIXED": 2 * m, "NEGATIVE": neg - m, "NEUTRAL": F.lit(1), "POSITIVE": pos - m}
-    best = F.greatest(*raw.values())
-    label = F.when(F.lit(False), F.lit(None))
-    for name in SENTIMENT_TIE_ORDER:
-        label = label.when(raw[name] == best, F.lit(name))
-    return F.struct(label.alias("sentiment"),
-                    (raw["MIXED"] / total).alias("score_mixed"),
-                    (raw["NEGATIVE"] / total).alias("score_negative"),
-                    (raw["NEUTRAL"] / total).alias("score_neutral"),
-                    (raw["POSITIVE"] / total).alias("score_positive"))
-
-
 def with_cue_sentiment(df: DataFrame, text: str = "description", prefix: str = "",
                        negative: dict[str, int] = NEGATIVE_CUES,
                        positive: dict[str, int] = POSITIVE_CUES) -> DataFrame:
     """Add ``sentiment`` and the four ``score_*`` columns (names prefixed) from cue weights.
 
-    Same rule as ``cue_sentiment``; the two cue weights are computed once as
-    columns, which keeps generated code small for long cue lists.
+    With cue weights ``neg`` and ``pos`` and ``m = least(neg, pos)`` the raw
+    scores are mixed ``2m``, negative ``neg - m``, neutral 1 and positive
+    ``pos - m``, each divided by ``neg + pos + 1`` so they sum to one; the
+    label is the largest, ties in the order NEUTRAL, MIXED, NEGATIVE,
+    POSITIVE.  The two weights are computed once as columns.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     out = (df.withColumn("_low", F.lower(body))

@@ -20,16 +20,3 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> str:
     df.write.mode("overwrite").parquet(path)
     return path
 
-
-def read_batches(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame | None:
-    if not folder_exists(spark, base):
-        return None
-    reader = spark.read
-    return reader.parquet(base)
-
-
-def latest_by(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order`` values (partial aggregate)."""
-    return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_w"))
-            .select(*keys, *[F.col("_w")[c].alias(c) for c in cols]))
