@@ -36,7 +36,13 @@ def archive_rows(processed: DataFrame) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, path: str) -> None:
-    """Write archive rows as JSON partitioned by year/month/day, null fields kept."""
+    """Write archive rows as JSON partitioned by year/month/day, null fields kept.
+
+    The rows are rebalanced on the day columns: adaptive execution packs
+    small days into shared tasks and splits a large day over several, so a
+    busy day never lands whole in one task and quiet days do not make one
+    file per task.
+    """
     spark = rows.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -44,7 +50,7 @@ def write_archive(rows: DataFrame, path: str) -> None:
         (rows.withColumn("year", F.year("processed_at"))
          .withColumn("month", F.month("processed_at"))
          .withColumn("day", F.dayofmonth("processed_at"))
-         .repartition("year", "month", "day")
+         .hint("rebalance", "year", "month", "day")
          .write.mode("overwrite").partitionBy("year", "month", "day")
          .option("ignoreNullFields", "false")
          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -67,7 +73,7 @@ def write_archive_batch(rows: DataFrame, path: str, batch_id: int) -> None:
          .withColumn("month", F.month("processed_at"))
          .withColumn("day", F.dayofmonth("processed_at"))
          .withColumn("batch_id", F.lit(batch_id))
-         .repartition("year", "month", "day")
+         .hint("rebalance", "year", "month", "day")
          .write.mode("overwrite").partitionBy("year", "month", "day", "batch_id")
          .option("ignoreNullFields", "false")
          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
