@@ -64,7 +64,8 @@ def append_once(alerts: DataFrame, outbox_dir: str, keys: tuple[str, ...] = ("ki
         months = sorted({d for _, d in touched if d is not None})
         cond = F.col("kind").isin(kinds) & (F.col("key_month").isin(months) | F.col("key_month").isNull())
         fresh = fresh.join(existing.filter(cond).select(*keys), on=list(keys), how="left_anti")
-    fresh.write.mode("append").partitionBy("kind", "key_month").parquet(outbox_dir)
+    fresh.hint("rebalance", "kind", "key_month").write.mode("append") \
+        .partitionBy("kind", "key_month").parquet(outbox_dir)
     return fresh.drop("key_month")
 
 
