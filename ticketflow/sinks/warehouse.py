@@ -30,3 +30,15 @@ def append_rows(rows: DataFrame, path: str) -> None:
 
 def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WAREHOUSE_SCHEMA).parquet(path)
+
+
+def append_rows_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None,
+                     batch_size: int = 10000) -> None:
+    """Append rows to a warehouse table over JDBC, by column name in table order.
+
+    No merge and no de-duplication (use the replay-safe anti join before a
+    re-load).  The driver class and credentials go in ``properties``.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    to_warehouse_row(rows).write.jdbc(url, table, mode="append", properties=props)
