@@ -163,3 +163,23 @@ def retried_calls(calls: DataFrame, with_log: bool = False) -> DataFrame:
             .withColumn("succeeded", F.coalesce(F.col("final_status") == "ok", F.lit(False)))
             .withColumn("exhausted", (F.col("attempts") == MAX_ATTEMPTS) & (F.col("_oks") == 0))
             .drop("_start", "_oks"))
+
+
+def latest_answers_by_ticket(calls: DataFrame, steps: tuple[str, ...] = ("sentiment", "reply")) -> DataFrame:
+    """One row per ticket with the latest usable answer of each step as a struct column.
+
+    A single scan and a single aggregation serve all steps: each ``ok`` call
+    is parsed with its step's rules, and per ticket ``max_by`` keeps, for
+    every step, the answer with the greatest ``(called_at, call_id)`` among
+    those that parse (unusable answers have a null ordering and are
+    skipped).  A step without a usable answer gives a null struct.
+    """
+    ok = (calls.filter(F.col("step").isin(*steps) & (F.col("status") == "ok") & F.col("ticket_id").isNotNull())
+          .select("call_id", "ticket_id", "called_at", "step", "raw_output"))
+    parsed = parse_variant_into(ok, strip_code_fence(F.col("raw_output")), "_aok", "_av")
+    parsed = computed_once(parsed, {
+        s: F.when(F.col("step") == s, ANSWER_FIELDS[s](F.col("_aok"), F.col("_av"))) for s in steps})
+    order = F.struct("called_at", "call_id")
+    return parsed.groupBy("ticket_id").agg(*[
+        F.max_by(F.col(s), F.when(F.coalesce(F.col(s)["parsed"], F.lit(False)), order)).alias(s)
+        for s in steps])
