@@ -4,7 +4,7 @@ import math
 import os
 
 from ticketflow.plans import model_reports, stream_reports
-from tests.oracle import duck
+from tests.sql_compare import duck
 
 
 def test_daily_customers_within_five_percent(spark, data_root):
