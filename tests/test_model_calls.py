@@ -139,3 +139,27 @@ def test_base64_payloads_decode(spark):
     df = spark.createDataFrame([(1, good), (2, "%%%not base64")], "seq_no bigint, value string")
     got = {r.seq_no: (r.decoded, r.event_name) for r in decode_records(df, base64=True).collect()}
     assert got == {1: (True, "TicketSubmitted"), 2: (False, None)}
+
+
+class Writer:
+    """Writes a fixed reply that quotes the ticket reference (made up for the test)."""
+
+    def invoke(self, prompt, context):
+        ref = prompt.split("Ticket reference: ")[1].split("\n")[0]
+        if ref.endswith("9"):
+            raise TransientModelError("timeout")
+        return ('{"output": {"customer_response": "Dear customer, reference ' + ref +
+                '", "priority": "NORMAL", "priority_reasoning": "question"}}')
+
+
+def test_replies_with_a_client(spark):
+    from ticketflow.operators.model_steps import replies_with_client
+    inputs = spark.createDataFrame(
+        [(1, "TKT-20250101-1001", "s", "d", "Ada", None, None, "P", "I"),
+         (2, "TKT-20250101-1009", "s", "d", "Bo", "C", "NEGATIVE", "P", "I")],
+        "seq_no bigint, ticket_id string, subject string, description string, customer_name string, "
+        "company string, sentiment string, product string, issue_type string")
+    replies, failures = replies_with_client(inputs, Writer, base_delay=0.0)
+    got = [(r.seq_no, r.priority, r.ticket_id in r.response) for r in replies.collect()]
+    assert got == [(1, "NORMAL", True)]
+    assert [(f.key, f.stage, f.error) for f in failures.collect()] == [("TKT-20250101-1009", "generate_response", "timeout")]
