@@ -62,39 +62,75 @@ TICKET_FORMAT = (
     '"company": "..."}, "product_issue_information": {"product": "...", "issue_type": "..."}}}')
 
 
-def _v(col: Column, default: str = "") -> Column:
-    return F.coalesce(col.cast("string"), F.lit(default))
+# Prompt layouts: literal text and (field, default for a missing value) slots, in order.
+RESPONSE_PROMPT_PARTS = [
+    REPLY_SYSTEM + "\n\nTicket:\n- Ticket reference: ", ("ticket_id", ""),
+    "\n- Customer name: ", ("customer_name", ""),
+    "\n- Company: ", ("company", ""),
+    "\n- Product: ", ("product", ""),
+    "\n- Issue type: ", ("issue_type", ""),
+    "\n- Detected sentiment: ", ("sentiment", "NEUTRAL"),
+    "\n- Subject: ", ("subject", ""),
+    "\n- Description:\n", ("description", ""),
+    "\n\n" + REPLY_GUIDELINES + "\n\n" + REPLY_FORMAT,
+]
+
+EVALUATION_PROMPT_PARTS = [
+    JUDGE_SYSTEM + "\n\nTicket subject: ", ("subject", ""),
+    "\nTicket description:\n", ("description", ""),
+    "\n\nReply to judge:\n", ("response_text", ""),
+    "\n\n" + JUDGE_CRITERIA + "\n\n" + JUDGE_FORMAT,
+]
+
+GENERATION_PROMPT_PARTS = [
+    TICKET_SYSTEM + "\n\nTarget sentiment: ", ("target", ""),
+    "\nProduct: ", ("product", ""),
+    "\nIssue type: ", ("issue_type", ""),
+    "\n\n" + TICKET_FORMAT,
+]
+
+
+def build_prompt(parts, columns: dict[str, Column]) -> Column:
+    """One ``concat`` of the literal parts and the given columns (missing values replaced)."""
+    out = []
+    for part in parts:
+        if isinstance(part, str):
+            out.append(F.lit(part))
+        else:
+            name, default = part
+            out.append(F.coalesce(columns[name].cast("string"), F.lit(default)))
+    return F.concat(*out)
+
+
+def prompt_sql(parts) -> str:
+    """The same layout as a SQL expression over columns named like the slots."""
+    out = []
+    for part in parts:
+        if isinstance(part, str):
+            out.append("'" + part.replace("'", "''") + "'")
+        else:
+            name, default = part
+            out.append(f"coalesce(CAST({name} AS VARCHAR), '{default}')")
+    return " || ".join(out)
 
 
 def response_prompt(subject: Column, description: Column, customer_name: Column, company: Column,
                     sentiment: Column, product: Column, issue_type: Column,
                     ticket_id: Column) -> Column:
     """Reply-model prompt from the eight ticket inputs (defaults: empty text, NEUTRAL)."""
-    return F.concat(
-        F.lit(REPLY_SYSTEM + "\n\nTicket:\n- Ticket reference: "), _v(ticket_id),
-        F.lit("\n- Customer name: "), _v(customer_name),
-        F.lit("\n- Company: "), _v(company),
-        F.lit("\n- Product: "), _v(product),
-        F.lit("\n- Issue type: "), _v(issue_type),
-        F.lit("\n- Detected sentiment: "), _v(sentiment, "NEUTRAL"),
-        F.lit("\n- Subject: "), _v(subject),
-        F.lit("\n- Description:\n"), _v(description),
-        F.lit("\n\n" + REPLY_GUIDELINES + "\n\n" + REPLY_FORMAT))
+    return build_prompt(RESPONSE_PROMPT_PARTS, {
+        "subject": subject, "description": description, "customer_name": customer_name,
+        "company": company, "sentiment": sentiment, "product": product, "issue_type": issue_type,
+        "ticket_id": ticket_id})
 
 
 def evaluation_prompt(subject: Column, description: Column, reply: Column) -> Column:
     """Judge prompt from the ticket's subject and description and the reply."""
-    return F.concat(
-        F.lit(JUDGE_SYSTEM + "\n\nTicket subject: "), _v(subject),
-        F.lit("\nTicket description:\n"), _v(description),
-        F.lit("\n\nReply to judge:\n"), _v(reply),
-        F.lit("\n\n" + JUDGE_CRITERIA + "\n\n" + JUDGE_FORMAT))
+    return build_prompt(EVALUATION_PROMPT_PARTS,
+                        {"subject": subject, "description": description, "response_text": reply})
 
 
 def generation_prompt(target: Column, product: Column, issue_type: Column) -> Column:
     """Ticket-writing prompt from a target sentiment, product and issue type."""
-    return F.concat(
-        F.lit(TICKET_SYSTEM + "\n\nTarget sentiment: "), _v(target),
-        F.lit("\nProduct: "), _v(product),
-        F.lit("\nIssue type: "), _v(issue_type),
-        F.lit("\n\n" + TICKET_FORMAT))
+    return build_prompt(GENERATION_PROMPT_PARTS,
+                        {"target": target, "product": product, "issue_type": issue_type})
