@@ -78,3 +78,36 @@ def synthesize_tickets(spark: SparkSession, tables_dir: str, n: int | None = Non
     (tickets.select(F.col("ticket_id").alias("key"), to_json_bytes(event).alias("value"), *SYNTHETIC_COLUMNS)
      .write.mode("append").parquet(path))
     return spark.read.parquet(path).select(*SYNTHETIC_COLUMNS)
+
+
+def _draw_sql(name: str, seed: int = DEFAULT_SEED) -> str:
+    return f"CAST(('0x' || substr(md5('{seed}:' || CAST(row_id AS VARCHAR) || ':{name}'), 1, 8)) AS UBIGINT)"
+
+
+def _targets_sql(seed: int = DEFAULT_SEED) -> str:
+    u = f"({_draw_sql('target', seed)} / 4294967296.0)"
+    acc, cases = 0.0, []
+    for label, w in synth.TARGET_WEIGHTS[:-1]:
+        acc += w
+        cases.append(f"WHEN {u} < {acc!r} THEN '{label}'")
+    return f"CASE {' '.join(cases)} ELSE '{synth.TARGET_WEIGHTS[-1][0]}' END"
+
+
+_ROWS_CTE = f"""
+WITH cat AS (SELECT product, issue_type, row_number() OVER (ORDER BY product, issue_type) - 1 AS idx
+             FROM (SELECT DISTINCT product, issue_type FROM scenarios)),
+rows AS (SELECT range AS row_id FROM range((SELECT count(*) FROM ticket_stream))),
+drawn AS (SELECT row_id, {_targets_sql()} AS target,
+                 {_draw_sql('scenario')} % (SELECT count(*) FROM cat) AS idx FROM rows),
+assigned AS (SELECT d.row_id, d.target, c.product, c.issue_type FROM drawn d JOIN cat c USING (idx))
+"""
+
+ASSIGN_SCENARIOS_SQL = _ROWS_CTE + "SELECT row_id, product, issue_type FROM assigned"
+
+
+def _generation_prompts_sql() -> str:
+    from ticketflow.operators.prompts import GENERATION_PROMPT_PARTS, prompt_sql
+    return _ROWS_CTE + f"SELECT row_id, target, product, issue_type, {prompt_sql(GENERATION_PROMPT_PARTS)} AS prompt FROM assigned"
+
+
+GENERATION_PROMPTS_SQL = _generation_prompts_sql()
