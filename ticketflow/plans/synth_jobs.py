@@ -111,3 +111,52 @@ def _generation_prompts_sql() -> str:
 
 
 GENERATION_PROMPTS_SQL = _generation_prompts_sql()
+
+
+def _pick_sql(name: str, options: list[str]) -> str:
+    arr = "[" + ", ".join("'" + o.replace("'", "''") + "'" for o in options) + "]"
+    return f"{arr}[CAST({_draw_sql(name)} % {len(options)} AS INTEGER) + 1]"
+
+
+def _content_sql() -> str:
+    opening = "CASE " + " ".join(
+        f"WHEN target = '{t}' THEN replace(replace('{text}', '{{p}}', product), '{{i}}', lower(issue_type))"
+        for t, text in synth.OPENINGS.items()) + " END"
+    body = ", ".join(_pick_sql(f"body{k}", synth.BODY_SENTENCES) for k in range(8))
+    return _ROWS_CTE + f"""
+, picked AS (SELECT *, {_pick_sql('first_name', synth.FIRST_NAMES)} AS first_name,
+                   {_pick_sql('last_name', synth.LAST_NAMES)} AS last_name,
+                   {_pick_sql('company', synth.COMPANIES)} AS company,
+                   concat_ws(' ', {opening}, {body}, '{synth.CLOSING}') AS description
+             FROM assigned)
+, content AS (SELECT row_id, target, product, issue_type, product || ': ' || issue_type AS subject, description,
+                     first_name, last_name, concat_ws(' ', first_name, last_name) AS full_name,
+                     lower(first_name) || '.' || lower(last_name) || '@'
+                       || lower(regexp_replace(company, '[^A-Za-z]+', '', 'g')) || '.example' AS email,
+                     company
+              FROM picked)
+"""
+
+
+SYNTHETIC_TICKET_CONTENT_SQL = _content_sql() + """
+SELECT row_id, target, product, issue_type, subject, description, first_name, last_name, full_name, email, company
+FROM content
+"""
+
+
+def _synthesize_sql() -> str:
+    span = synth.SPAN_DAYS * 86_400 * 1_000_000
+    ts = (f"make_timestamp(CAST(epoch_us(TIMESTAMP '{synth.SPAN_START}') + "
+          f"(CAST({_draw_sql('submitted_at')} AS BIGINT) * 1000003) % {span} AS BIGINT))")
+    return _content_sql() + f"""
+, timed AS (SELECT c.*, {ts} AS ts, 1000 + {_draw_sql('ticket_suffix')} % 9000 AS suffix FROM content c)
+SELECT 'TKT-' || strftime(ts, '%Y%m%d') || '-' || CAST(suffix AS VARCHAR) AS ticket_id,
+       'TicketSubmitted' AS eventName,
+       CASE WHEN microsecond(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') END AS submitted_at,
+       subject, description, first_name, last_name, full_name, email, company, product, issue_type
+FROM timed
+"""
+
+
+SYNTHESIZE_TICKETS_SQL = _synthesize_sql()
