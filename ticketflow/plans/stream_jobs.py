@@ -79,3 +79,58 @@ SELECT ticket_id, seq_no, submitted_at, full_name AS customer_name, email AS cus
        issue_type, subject, description
 FROM valid QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY arrived_at DESC, seq_no DESC) = 1
 """
+
+
+def _triage_sql() -> str:
+    from ticketflow.operators.rules import (ESCALATION_WINDOWS, NEGATIVE_CUES, POSITIVE_CUES,
+                                            PRIORITY_REASONS, RULE_PRIORITIES)
+    from ticketflow.plans.item_reports import _RULE_SQL, _weight_sql
+
+    def lit(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    required = " AND ".join(f"{c} IS NOT NULL" for c in [
+        "ticket_id", "submitted_at", "subject", "description", "full_name", "email", "product", "issue_type"])
+    window = "CASE priority " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ESCALATION_WINDOWS.items()) \
+        + " ELSE '1-2 business days' END"
+    prod, issue = "coalesce(product, 'our service')", "lower(coalesce(issue_type, 'issue'))"
+    ack = (f"CASE sentiment "
+           f"WHEN 'NEGATIVE' THEN 'We sincerely apologise for the trouble with ' || {prod} || "
+           f"' and understand how serious the ' || {issue} || ' is for your team.' "
+           f"WHEN 'MIXED' THEN 'Thank you for your feedback on ' || {prod} || '; we are sorry about the ' || "
+           f"{issue} || ' and want to resolve it quickly.' "
+           f"WHEN 'POSITIVE' THEN 'Thank you for the kind words about ' || {prod} || "
+           f"'; we are glad to help with the ' || {issue} || '.' "
+           f"ELSE 'Thank you for reporting the ' || {issue} || ' with ' || {prod} || '.' END")
+    reply = (f"'Dear ' || coalesce(first_name, 'there') || ',' || chr(10) || chr(10) || {ack} || "
+             f"{lit(chr(10) * 2 + 'Please try the following steps:' + chr(10) + '1. Check the ')} || {prod} || "
+             + lit(" console and confirm the affected resource is active.\n"
+                   "2. Review the request log and the configuration for recent changes.\n"
+                   "3. Apply the latest patch version and clear the client cache.\n\n"
+                   "If the problem persists, please send us the request IDs and timestamps involved.\n"
+                   "You can expect an update within ")
+             + f" || {window} || " + lit(".\n\nKind regards,\nSupport Team\nReference: ")
+             + " || coalesce(ticket_id, '')")
+    prio = "CASE rule " + " ".join(f"WHEN {k} THEN '{v}'" for k, v in RULE_PRIORITIES.items()) + " END"
+    reason = "CASE rule " + " ".join(f"WHEN {k} THEN {lit(v)}" for k, v in PRIORITY_REASONS.items()) + " END"
+    return _decoded_cte() + f"""
+, valid AS (SELECT * FROM decoded WHERE decoded AND event_name = 'TicketSubmitted' AND {required})
+, w AS (SELECT *, ({_weight_sql("description", NEGATIVE_CUES)}) AS neg,
+               ({_weight_sql("description", POSITIVE_CUES)}) AS pos FROM valid)
+, s AS (SELECT *, 2 * least(neg, pos) AS r_mixed, neg - least(neg, pos) AS r_neg, 1 AS r_neu,
+               pos - least(neg, pos) AS r_pos, (neg + pos + 1)::DOUBLE AS tot FROM w)
+, l AS (SELECT *, CASE greatest(r_mixed, r_neg, r_neu, r_pos) WHEN r_neu THEN 'NEUTRAL' WHEN r_mixed THEN 'MIXED'
+                    WHEN r_neg THEN 'NEGATIVE' ELSE 'POSITIVE' END AS sentiment FROM s)
+, r AS (SELECT *, {_RULE_SQL} AS rule FROM l)
+, p AS (SELECT *, {prio} AS priority, {reason} AS priority_reasoning FROM r)
+SELECT seq_no, ticket_id, submitted_at, first_name AS customer_first_name, last_name AS customer_last_name,
+       full_name AS customer_full_name, email AS customer_email, product, issue_type, subject, description,
+       {reply} AS response_text, sentiment,
+       r_mixed / tot AS sentiment_score_mixed, r_neg / tot AS sentiment_score_negative,
+       r_neu / tot AS sentiment_score_neutral, r_pos / tot AS sentiment_score_positive,
+       priority, priority_reasoning, arrived_at AT TIME ZONE 'UTC' AS processed_at
+FROM p
+"""
+
+
+TRIAGE_STREAM_SQL = _triage_sql()
