@@ -173,3 +173,13 @@ def publish_ticket_events(spark: SparkSession, tables_dir: str, sink_dir: str |
     path = sink_dir or job_dir(spark, "events")
     to_event_records(_items(spark, tables_dir)).write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+PUBLISH_TICKET_EVENTS_SQL = """
+SELECT ticket_id AS key, encode(CAST(to_json({
+  'eventName': 'TicketSubmitted', 'ticketId': ticket_id, 'submittedAt': submitted_at,
+  'data': {'subject': subject, 'description': description,
+           'customer_contact_information': {'full_name': customer_name, 'email': customer_email},
+           'product_issue_information': {'product': product, 'issue_type': issue_type}}}) AS VARCHAR)) AS value
+FROM ticket_items
+"""
