@@ -105,3 +105,29 @@ def test_compacted_items_equal_full_fold(spark, scratch):
     again = sorted(tuple(r) for r in jobs.items_since(spark, log, snap).collect())
     assert len(full) == 3, full
     assert full == again, (full, again)
+
+
+class Replier:
+    """Answers reply prompts; tickets ending in 3 get a truncated answer (made up for the test)."""
+
+    def invoke(self, prompt, context):
+        ref = prompt.split("Ticket reference: ")[1].split("\n")[0]
+        if ref.endswith("3"):
+            return '{"output": {"customer_response": "cut'
+        return ('{"output": {"customer_response": "Dear customer, see ' + ref +
+                '", "priority": "HIGH", "priority_reasoning": "client"}}')
+
+
+def test_triage_with_a_reply_client(spark, scratch):
+    src = os.path.join(scratch, "src")
+    write_files(spark, src, [stream_rows(0, 5)], STREAM_SCHEMA)
+    stream = spark.readStream.schema(STREAM_SCHEMA).parquet(src)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    jobs.run_triage(stream, out, ck, reply_client=Replier, call_options={"base_delay": 0.0})
+    rows = jobs.triage_output(spark.read.parquet(os.path.join(out, "staging"))).collect()
+    assert sorted(r.seq_no for r in rows) == [0, 1, 2, 4]
+    assert all(r.priority == "HIGH" and r.priority_reasoning == "client" and r.ticket_id in r.response_text
+               for r in rows)
+    fails = spark.read.parquet(os.path.join(out, "failures")).collect()
+    assert [(f.key, f.stage) for f in fails] == [("TKT-20250301-1003", "generate_response")]
+    assert spark.read.parquet(os.path.join(out, "outbox")).count() == 4

@@ -252,19 +252,54 @@ TRIAGE_COLUMNS = ["seq_no", "ticket_id", "submitted_at", "customer_first_name",
                   "priority", "priority_reasoning", "processed_at"]
 
 
-def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> None:
+def with_client_replies(triaged: DataFrame, reply_client, **call_options) -> DataFrame:
+    """Replace the rule replies of valid rows with a live model's replies.
+
+    Rows whose call fails or whose answer is unusable become failures with
+    stage ``generate_response`` (they are not stored or alerted on).
+    """
+    from ticketflow.operators.model_steps import replies_with_client
+    valid = triaged.filter(F.coalesce(F.col("valid"), F.lit(False)))
+    inputs = valid.select("seq_no", "ticket_id", "subject", "description",
+                          F.col("customer_full_name").alias("customer_name"), F.lit(None).cast("string").alias("company"),
+                          "sentiment", "product", "issue_type")
+    replies, _ = replies_with_client(inputs, reply_client, **call_options)
+    answered = replies.select("seq_no", F.col("response").alias("_resp"), F.col("priority").alias("_prio"),
+                              F.col("priority_reasoning").alias("_reason"), F.lit(True).alias("_answered"))
+    out = triaged.join(answered, "seq_no", "left")
+    ok = F.coalesce(F.col("_answered"), F.lit(False))
+    was_valid = F.coalesce(F.col("valid"), F.lit(False))
+    return (out.withColumn("response_text", F.when(ok, F.col("_resp")).otherwise(F.col("response_text")))
+            .withColumn("priority", F.when(ok, F.col("_prio")).otherwise(F.col("priority")))
+            .withColumn("priority_reasoning", F.when(ok, F.col("_reason")).otherwise(F.col("priority_reasoning")))
+            .withColumn("failed", F.col("failed") | (was_valid & ~ok))
+            .withColumn("stage", F.when(was_valid & ~ok, F.lit("generate_response")).otherwise(F.col("stage")))
+            .withColumn("error", F.when(was_valid & ~ok, F.lit("no usable model answer")).otherwise(F.col("error")))
+            .withColumn("failed_at", F.when(was_valid & ~ok, F.col("processed_at")).otherwise(F.col("failed_at")))
+            .withColumn("valid", was_valid & ok)
+            .drop("_resp", "_prio", "_reason", "_answered"))
+
+
+def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=None,
+               call_options: dict | None = None, **trigger) -> None:
     """The triage workflow as one streaming query.
 
     Per micro-batch: enrich once and stage the result (model answers are
     never recomputed), upsert current items, write the dated archive and
     the failures, and only then append alerts for exact ``HIGH`` tickets.
-    Layout under ``out_dir``: staging, items, archive, failures, outbox.
+    Sentiment, priority and reply come from the rule backends; with
+    ``reply_client`` (a client factory) the reply, priority and reasoning
+    come from a live model instead.  Layout under ``out_dir``: staging,
+    items, archive, failures, outbox.
     """
     base = out_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = spark.read.parquet(write_batch(triage_batch(batch), f"{base}/staging", batch_id))
+        triaged = triage_batch(batch)
+        if reply_client is not None:
+            triaged = with_client_replies(triaged, reply_client, **(call_options or {}))
+        staged = spark.read.parquet(write_batch(triaged, f"{base}/staging", batch_id))
         valid = staged.filter(F.coalesce(F.col("valid"), F.lit(False)))
         items = valid.select(
             "ticket_id", "seq_no", "submitted_at", F.col("customer_full_name").alias("customer_name"),
