@@ -163,3 +163,21 @@ def test_replies_with_a_client(spark):
     got = [(r.seq_no, r.priority, r.ticket_id in r.response) for r in replies.collect()]
     assert got == [(1, "NORMAL", True)]
     assert [(f.key, f.stage, f.error) for f in failures.collect()] == [("TKT-20250101-1009", "generate_response", "timeout")]
+
+
+class Comprehender:
+    """A sentiment service that refuses long texts (made up for the test)."""
+
+    def invoke(self, prompt, context):
+        if len(prompt) > 20:
+            raise ModelError("TextSizeLimitExceeded")
+        return '{"Sentiment": "NEGATIVE", "SentimentScore": {"Mixed": 0.1, "Negative": 0.7, "Neutral": 0.2}}'
+
+
+def test_sentiment_with_a_client(spark):
+    from ticketflow.operators.model_steps import sentiment_with_client
+    rows = spark.createDataFrame([("a", "short text"), ("b", "x" * 50)], "ticket_id string, description string")
+    scored, failures = sentiment_with_client(rows, Comprehender, base_delay=0.0)
+    got = [(r.ticket_id, r.sentiment, r.score_negative, r.score_positive) for r in scored.collect()]
+    assert got == [("a", "NEGATIVE", 0.7, 0.0)]
+    assert [(f.key, f.stage) for f in failures.collect()] == [("b", "detect_sentiment")]

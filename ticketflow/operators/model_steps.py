@@ -69,3 +69,19 @@ def verdicts_with_client(rows: DataFrame, client_factory: Callable[[], object],
     for c in CRITERIA:
         overall = overall & F.col(c)
     return verdicts.withColumn("response_appropriateness", overall), failures
+
+
+def sentiment_with_client(rows: DataFrame, client_factory: Callable[[], object], text: str = "description",
+                          key: str = "ticket_id", **call_options) -> tuple[DataFrame, DataFrame]:
+    """Sentiment from a live sentiment service, one call per row on ``text`` alone.
+
+    The service answers ``{"Sentiment": ..., "SentimentScore": {"Mixed": ..., ...}}``;
+    returns ``(scored, failures)`` where scored rows carry ``sentiment`` and
+    the four ``score_*`` columns, and refused or unusable answers become
+    failure rows with stage ``detect_sentiment``.
+    """
+    keep = tuple(c for c in rows.columns if c != "prompt")
+    asked = rows.withColumn("prompt", F.col(text))
+    answered = with_answer(complete(asked, client_factory, keep=keep, **call_options), "text", "sentiment")
+    return _split(answered, "detect_sentiment", key,
+                  ["sentiment", "score_mixed", "score_negative", "score_neutral", "score_positive"])
