@@ -47,3 +47,58 @@ FROM j GROUP BY 1
 
 
 TICKET_LIFECYCLE_LATENCY_SQL = _sql()
+
+
+# Promised windows: hours for HIGH, business days (Monday to Friday) for the others.
+WINDOW_HOURS = {"HIGH": 4}
+WINDOW_BUSINESS_DAYS = {"MEDIUM": 2, "NORMAL": 3}
+
+
+def escalation_window_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per priority of the latest ticket versions: tickets, how many were processed within the
+    promised window, and the share in percent.
+
+    HIGH must be processed within 4 hours of submission; MEDIUM and NORMAL
+    within 2 and 3 business days, counting the weekdays after the submission
+    day up to the processing day.  Tickets of other priorities or without
+    both times are counted but never within the window.
+    """
+    from ticketflow.functions.numbers import pct
+    from ticketflow.operators.warehouse import latest_per_ticket
+    latest = latest_per_ticket(read_table(spark, tables_dir, TICKET_WAREHOUSE), with_versions=False)
+    sub, proc = F.col("submitted_at"), F.col("processed_at")
+    days = F.sequence(F.date_add(F.to_date(sub), 1), F.to_date(proc))
+    weekdays = F.size(F.filter(F.when(F.to_date(proc) > F.to_date(sub), days).otherwise(F.array()),
+                               lambda d: ~F.dayofweek(d).isin(1, 7)))
+    hours_ok = seconds_between(proc, sub) <= F.lit(WINDOW_HOURS["HIGH"] * 3600.0)
+    within = (F.when(F.col("priority") == "HIGH", hours_ok)
+              .when(F.col("priority") == "MEDIUM", weekdays <= WINDOW_BUSINESS_DAYS["MEDIUM"])
+              .when(F.col("priority") == "NORMAL", weekdays <= WINDOW_BUSINESS_DAYS["NORMAL"]))
+    ok = F.coalesce(within & proc.isNotNull() & (proc >= sub), F.lit(False))
+    return (latest.select("priority", ok.alias("_ok"))
+            .groupBy("priority")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.count_if("_ok").alias("within_window"))
+            .withColumn("within_pct", pct(F.col("within_window"), F.col("tickets"))))
+
+
+def _compliance_sql() -> str:
+    from ticketflow.plans.warehouse_reports import LATEST_CTE
+    return LATEST_CTE + """
+, d AS (SELECT priority, submitted_at, processed_at,
+          CASE WHEN CAST(processed_at AS DATE) > CAST(submitted_at AS DATE)
+               THEN len(list_filter(generate_series(CAST(submitted_at AS DATE) + 1, CAST(processed_at AS DATE), INTERVAL 1 DAY),
+                                    lambda x: dayofweek(x) NOT IN (0, 6)))
+               ELSE 0 END AS weekdays
+        FROM latest)
+, o AS (SELECT priority, coalesce(CASE
+          WHEN priority = 'HIGH' THEN (epoch_us(processed_at) - epoch_us(submitted_at)) / 1e6 <= 14400
+          WHEN priority = 'MEDIUM' THEN weekdays <= 2
+          WHEN priority = 'NORMAL' THEN weekdays <= 3 END
+          AND processed_at IS NOT NULL AND processed_at >= submitted_at, false) AS ok FROM d)
+SELECT priority, count(*) AS tickets, count(*) FILTER (WHERE ok) AS within_window,
+       round_even(100.0 * count(*) FILTER (WHERE ok) / count(*) * 100, 0) / 100 AS within_pct
+FROM o GROUP BY priority
+"""
+
+
+ESCALATION_WINDOW_COMPLIANCE_SQL = _compliance_sql()
