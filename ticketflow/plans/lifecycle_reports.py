@@ -102,3 +102,46 @@ FROM o GROUP BY priority
 
 
 ESCALATION_WINDOW_COMPLIANCE_SQL = _compliance_sql()
+
+
+def failure_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workflow stage: failed tickets, how many reached the warehouse after their first
+    failure, the share in percent, and the average hours until they did.
+
+    Failures keyed by a ticket id (decode failures have none) are reduced to
+    the first failure per (stage, ticket); loads are reduced to each
+    ticket's processing times after it by a join on the ticket id and a
+    partial ``min``, so a ticket failing many times is combined map-side.
+    """
+    from ticketflow.functions.numbers import pct
+    from ticketflow.sources.tables import FAILURE_LOG
+    failures = (read_table(spark, tables_dir, FAILURE_LOG)
+                .filter((F.col("stage") != "decode") & F.col("key").isNotNull())
+                .groupBy("stage", F.col("key").alias("ticket_id"))
+                .agg(F.min("failed_at").alias("first_failed")))
+    loads = read_table(spark, tables_dir, TICKET_WAREHOUSE).select("ticket_id", "processed_at") \
+        .filter(F.col("processed_at").isNotNull())
+    later = (failures.join(loads, "ticket_id", "left")
+             .withColumn("_after", F.when(F.col("processed_at") > F.col("first_failed"), F.col("processed_at")))
+             .groupBy("stage", "ticket_id", "first_failed")
+             .agg(F.min("_after").alias("recovered_at")))
+    hours = seconds_between(F.col("recovered_at"), F.col("first_failed")) / F.lit(3600.0)
+    return (later.groupBy("stage")
+            .agg(F.count(F.lit(1)).alias("failed_tickets"), F.count("recovered_at").alias("recovered"),
+                 F.avg(hours).alias("avg_hours_to_recover"))
+            .withColumn("recovered_pct", pct(F.col("recovered"), F.col("failed_tickets")))
+            .select("stage", "failed_tickets", "recovered", "recovered_pct", "avg_hours_to_recover"))
+
+
+FAILURE_RECOVERY_RATE_SQL = """
+WITH f AS (SELECT stage, key AS ticket_id, min(failed_at) AS first_failed FROM failure_log
+           WHERE stage <> 'decode' AND key IS NOT NULL GROUP BY stage, key)
+, l AS (SELECT f.stage, f.ticket_id, f.first_failed,
+               min(w.processed_at) FILTER (WHERE w.processed_at > f.first_failed) AS recovered_at
+        FROM f LEFT JOIN ticket_warehouse w ON w.ticket_id = f.ticket_id
+        GROUP BY f.stage, f.ticket_id, f.first_failed)
+SELECT stage, count(*) AS failed_tickets, count(recovered_at) AS recovered,
+       round_even(100.0 * count(recovered_at) / count(*) * 100, 0) / 100 AS recovered_pct,
+       avg((epoch_us(recovered_at) - epoch_us(first_failed)) / 1e6 / 3600.0) AS avg_hours_to_recover
+FROM l GROUP BY stage
+"""
