@@ -47,8 +47,12 @@ def utf8_text(value: Column) -> Column:
 
 
 def object_shaped(text: Column) -> Column:
-    """True when the text is one brace-delimited block with JSON white space around it."""
-    return F.coalesce(text.rlike(_OBJECT_SHAPE), F.lit(False))
+    """True when the text is one brace-delimited value with nothing but JSON white space around it.
+
+    As the only element of an array, text that goes on after the object either breaks the array or adds elements.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.when(text.rlike(_OBJECT_SHAPE), alone), F.lit(False))
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:

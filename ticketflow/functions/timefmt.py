@@ -6,17 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _dated(text: Column) -> Column:
+    """The text if it begins with a full date; a cast would complete a lone time with today's date."""
+    return F.when(text.rlike(r"\A\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), text)
+
+
 def iso_to_instant(text: Column) -> Column:
     """ISO date-time text to an instant; no zone means UTC, ``Z``/offsets convert.
 
     Unreadable text gives null.
     """
-    return text.try_cast("timestamp")
+    return _dated(text).try_cast("timestamp")
 
 
 def iso_to_ntz(text: Column) -> Column:
     """ISO date-time text to UTC wall-clock time without zone; unreadable gives null."""
-    return text.try_cast("timestamp").cast("timestamp_ntz")
+    return _dated(text).try_cast("timestamp").cast("timestamp_ntz")
 
 
 def instant_to_ntz(ts: Column) -> Column:

@@ -27,9 +27,6 @@ def fresh_folder(parent: str) -> str:
     return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
 
 
-QUARANTINE_SCHEMA = "object_key string, modified_at timestamp, body string, null_columns array<string>"
-
-
 @dataclass
 class LoadResult:
     rows_read: int = 0
@@ -150,7 +147,7 @@ def legacy_load(objects: DataFrame, target_dir: str, staging_dir: str,
     """Older mode: 17 columns, rows without ticket id or submission time dropped."""
     new = unseen(objects, bookmark_dir) if bookmark_dir else objects
     parsed = parse_archive(archive_versions(new), keep=("object_key", "modified_at"))
-    rows = legacy_projection(parsed).withColumn("_keep", F.col("ticket_id").isNotNull()
+    rows = legacy_projection(parsed, "object_key").withColumn("_keep", F.col("ticket_id").isNotNull()
                                                 & F.col("submitted_at").isNotNull())
     path = fresh_folder(staging_dir)
     rows.write.parquet(path)
@@ -163,6 +160,6 @@ def legacy_load(objects: DataFrame, target_dir: str, staging_dir: str,
     if counts["n"]:
         kept.write.mode("append").parquet(target_dir)
         if bookmark_dir:
-            advance(new, bookmark_dir)
+            advance(staged, bookmark_dir)
     return kept, result
 

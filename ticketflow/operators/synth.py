@@ -17,9 +17,6 @@ from ticketflow.operators.sequence import with_position
 TARGET_WEIGHTS = [("NEGATIVE", 0.22), ("SLIGHTLY NEGATIVE", 0.28), ("NEUTRAL", 0.30),
                   ("SLIGHTLY POSITIVE", 0.12), ("POSITIVE", 0.08)]
 
-# Catalogues larger than this are joined with a shuffle instead of a broadcast.
-BROADCAST_CATALOGUE_ROWS = 100_000
-
 SPAN_START = "2025-01-01 00:00:00"
 SPAN_DAYS = 730
 
@@ -70,8 +67,7 @@ def assign_scenarios(rows: DataFrame, scenarios: DataFrame, seed: int) -> DataFr
     if p == 0:
         raise ValueError("the scenario catalogue is empty")
     keyed = rows.withColumn("_idx", F.pmod(draw(seed, F.col("row_id"), "scenario"), F.lit(p)))
-    side = F.broadcast(catalogue) if p <= BROADCAST_CATALOGUE_ROWS else catalogue
-    return keyed.join(side, "_idx").drop("_idx")
+    return keyed.join(catalogue, "_idx").drop("_idx")
 
 
 # Name and company banks for invented customers (made up for synthesis).

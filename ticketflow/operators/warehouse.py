@@ -131,8 +131,8 @@ def exact_duplicates(rows: DataFrame) -> DataFrame:
             .select("ticket_id", "processed_at", "copies"))
 
 
-def legacy_projection(parsed: DataFrame) -> DataFrame:
-    """The older 17-column layout from archived text fields.
+def legacy_projection(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The older 17-column layout from archived text fields, after the columns in ``keep``.
 
     ``customer_name`` falls back to ``customer_full_name``; only the scores
     are cast; timestamps stay as text.
@@ -145,7 +145,7 @@ def legacy_projection(parsed: DataFrame) -> DataFrame:
             exprs.append(F.col(name).try_cast("double").alias(name))
         else:
             exprs.append(F.col(name).cast(dtype).alias(name))
-    return parsed.select(*exprs)
+    return parsed.select(*keep, *exprs)
 
 
 def drop_missing_keys(df: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from ticketflow.sources.archive import archive_versions, parse_archive
 from ticketflow.sources.tables import ARCHIVE_OBJECTS, TICKET_ITEMS, TICKET_WAREHOUSE, read_table
 from ticketflow.operators.warehouse import cast_to_warehouse
 from ticketflow.operators.enrich import score_map
+from ticketflow.sinks.outbox import read_or_empty
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str, run_dir: str | None = N
     try:
         loads.strict_load(_objects(spark, tables_dir), target, f"{run}/staging", bookmark)
     except NullValuesError as exc:
-        _write_report(spark, f"{run}/rejected", exc.report)
+        _write_report(spark, loads.fresh_folder(f"{run}/rejected"), exc.report)
     return read_warehouse(spark, target)
 
 
@@ -75,11 +76,10 @@ def load_warehouse_legacy(spark: SparkSession, tables_dir: str, run_dir: str | N
     run = run_dir or job_dir(spark, "load_legacy")
     kept, result = loads.legacy_load(_objects(spark, tables_dir), f"{run}/legacy", f"{run}/staging",
                                      f"{run}/bookmark")
-    _write_report(spark, f"{run}/report", {"rows_read": result.rows_read,
+    _write_report(spark, loads.fresh_folder(f"{run}/report"), {"rows_read": result.rows_read,
                                            "rows_dropped": result.rows_dropped,
                                            "rows_written": result.rows_written})
-    return spark.read.schema(", ".join(f"{n} {t.simpleString()}" for n, t in LEGACY_COLUMNS)) \
-        .parquet(f"{run}/legacy")
+    return read_or_empty(spark, f"{run}/legacy", ", ".join(f"{n} {t.simpleString()}" for n, t in LEGACY_COLUMNS))
 
 
 def daily_load_gate(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -107,8 +107,9 @@ def incremental_archive_load(spark: SparkSession, tables_dir: str,
     first = objects.filter(F.col("modified_at") <= F.lit(cutoff))
     advance(unseen(first, bookmark), bookmark)
     second = _new_keys(objects, bookmark)
-    second.write.parquet(f"{run}/second")
-    out = spark.read.parquet(f"{run}/second")
+    staging = loads.fresh_folder(f"{run}/second")
+    second.write.parquet(staging)
+    out = spark.read.parquet(staging)
     advance(out, bookmark)
     return out
 
@@ -133,8 +134,9 @@ def idempotent_warehouse_append(spark: SparkSession, tables_dir: str, run_dir: s
     appended = f"{run}/appended"
     ensure_table(spark, appended)
     rows = _replay_safe_rows(spark, tables_dir, appended)
-    rows.write.parquet(f"{run}/staging")
-    out = spark.read.parquet(f"{run}/staging")
+    staging = loads.fresh_folder(f"{run}/staging")
+    rows.write.parquet(staging)
+    out = spark.read.parquet(staging)
     append_rows(out, appended)
     return out
 
@@ -175,8 +177,9 @@ def refresh_current_items(spark: SparkSession, tables_dir: str, run_dir: str | N
     items = read_table(spark, tables_dir, TICKET_ITEMS)
     kept = items.join(winners.select("ticket_id"), "ticket_id", "left_anti")
     merged = winners.select(*ITEM_NAMES).unionByName(kept.select(*ITEM_NAMES))
-    merged.write.parquet(f"{run}/items")
-    return spark.read.parquet(f"{run}/items")
+    target = loads.fresh_folder(f"{run}/items")
+    merged.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def archive_tickets(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:

@@ -16,34 +16,12 @@ from pyspark.sql import functions as F
 from ticketflow.schemas import WAREHOUSE_NAMES
 
 
-def _to_bytes(text: str) -> int:
-    """A Spark size setting (``64MB``, ``67108864b``, ``1g``) in bytes."""
-    t = text.strip().lower().rstrip("b")
-    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in scale:
-        return int(float(t[:-1]) * scale[t[-1]])
-    return int(t)
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a frame (the figure it uses for broadcast decisions)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def spread_by_day(df: DataFrame) -> DataFrame:
     """Distribute rows for a write partitioned by year/month/day.
 
-    Large inputs are rebalanced on the day columns: adaptive execution packs
-    small days together and splits a busy day over several tasks, so no day
-    lands whole in one task.  Inputs smaller than one advisory partition
-    would be packed into a single task, so they are hash-partitioned on the
-    day columns across the cluster's parallelism instead (one file per day,
-    written in parallel).
+    Adaptive execution packs small days together and splits a busy day over
+    several tasks, so no day lands whole in one task.
     """
-    spark = df.sparkSession
-    limit = _to_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    if _estimated_bytes(df) <= limit:
-        return df.repartition(spark.sparkContext.defaultParallelism, "year", "month", "day")
     return df.hint("rebalance", "year", "month", "day")
 
 
@@ -73,20 +51,14 @@ def write_archive(rows: DataFrame, path: str) -> None:
     never lands whole in one task and quiet days do not make one file per
     task.
     """
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.withColumn("year", F.year("processed_at"))
-         .withColumn("month", F.month("processed_at"))
-         .withColumn("day", F.dayofmonth("processed_at"))
-         .transform(spread_by_day)
-         .write.mode("overwrite").partitionBy("year", "month", "day")
-         .option("ignoreNullFields", "false")
-         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-         .json(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (rows.withColumn("year", F.year("processed_at"))
+     .withColumn("month", F.month("processed_at"))
+     .withColumn("day", F.dayofmonth("processed_at"))
+     .transform(spread_by_day)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day")
+     .option("ignoreNullFields", "false")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .json(path))
 
 
 def write_archive_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -95,21 +67,15 @@ def write_archive_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     Replaying the batch replaces exactly its own day folders; readers keep
     the latest object per key across batches (``latest_archive``).
     """
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.withColumn("year", F.year("processed_at"))
-         .withColumn("month", F.month("processed_at"))
-         .withColumn("day", F.dayofmonth("processed_at"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .transform(spread_by_day)
-         .write.mode("overwrite").partitionBy("year", "month", "day", "batch_id")
-         .option("ignoreNullFields", "false")
-         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-         .json(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (rows.withColumn("year", F.year("processed_at"))
+     .withColumn("month", F.month("processed_at"))
+     .withColumn("day", F.dayofmonth("processed_at"))
+     .withColumn("batch_id", F.lit(batch_id))
+     .transform(spread_by_day)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day", "batch_id")
+     .option("ignoreNullFields", "false")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .json(path))
 
 
 def latest_archive(objects: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the ticket stream and the failures log.
 
-All jobs share one shape: a streaming source, stateless transforms, at most
-a de-duplication and a windowed aggregate as streaming state (bounded by a
-watermark), and a ``foreachBatch`` sink that writes each micro-batch to its
-own ``batch_id`` folder (replay-safe) and then derives the side outputs.
+All jobs share one shape: a streaming source, stateless transforms and a
+``foreachBatch`` sink that writes each micro-batch to its own ``batch_id``
+folder (replay-safe) and then derives the side outputs.  Copies are removed
+within each batch and when the batches are folded, not by streaming state: a
+watermark would silently drop records that arrive late.
 The checkpoint makes a restart resume exactly where the last committed
 batch ended.
 """
@@ -26,8 +27,6 @@ from ticketflow.sinks.archive import archive_rows, write_archive_batch
 from ticketflow.sinks.keyed import write_batch
 from ticketflow.sinks.outbox import append_once
 
-STREAM_DEDUP_DELAY = "1 hour"
-
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append", available_now: bool = True,
@@ -53,81 +52,66 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
     return query
 
 
-def distinct_stream_records(stream: DataFrame, delay: str = STREAM_DEDUP_DELAY) -> DataFrame:
-    """Redelivered copies repeat ``seq_no`` and ``arrived_at``; state expires with the watermark."""
-    return stream.withWatermark("arrived_at", delay).dropDuplicates(["seq_no", "arrived_at"])
-
-
 # --------------------------------------------------------------------- event counts
 UNDECODABLE = "(undecodable)"
 NO_EVENT_NAME = "(none)"
 
 
-def hourly_event_counts(stream: DataFrame) -> DataFrame:
-    """Streaming counts of distinct records per arrival hour and event name."""
-    d = decode_records(distinct_stream_records(stream))
+def hourly_events(records: DataFrame) -> DataFrame:
+    """Arrival hour and event name of each distinct record: ``(seq_no, window_start, event_name)``."""
+    d = decode_records(records)
     name = (F.when(~F.col("decoded"), F.lit(UNDECODABLE))
             .otherwise(F.coalesce(F.col("event_name"), F.lit(NO_EVENT_NAME))))
-    return (d.groupBy(F.window("arrived_at", "1 hour").alias("w"), name.alias("event_name"))
-            .agg(F.count(F.lit(1)).alias("records"))
-            .select(F.col("w.start").alias("window_start"), "event_name", "records"))
+    return d.select("seq_no", F.date_trunc("hour", "arrived_at").alias("window_start"), name.alias("event_name")).distinct()
 
 
 def run_event_counts(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> None:
-    """Maintain hourly counts: each batch writes its updated windows (update mode)."""
+    """Log each batch's events; however late a record arrives, `current_counts` includes it once."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
-    run_available(hourly_event_counts(stream), process, checkpoint, output_mode="update", **trigger)
+        write_batch(hourly_events(batch), out_dir, batch_id)
+    run_available(stream, process, checkpoint, no_data_batches=False, **trigger)
 
 
-def current_counts(updates: DataFrame) -> DataFrame:
-    """Latest count per (window, event name) over all written batches."""
-    return (updates.groupBy("window_start", "event_name")
-            .agg(F.max_by("records", "batch_id").alias("records")))
+def current_counts(log: DataFrame) -> DataFrame:
+    """Distinct records per (window, event name) over all written batches."""
+    return (log.select("seq_no", "window_start", "event_name").distinct()
+            .groupBy("window_start", "event_name").agg(F.count(F.lit(1)).alias("records")))
 
 
 # --------------------------------------------------------------------- failure alarm
-FAILURE_LATENESS = "24 hours"
-
+def failures_by_minute(log: DataFrame) -> DataFrame:
+    """Distinct failures per minute of ``failed_at``; a re-logged failure counts once."""
+    return (log.select("failure_id", "failed_at", "minute_start").distinct()
+            .groupBy("minute_start").agg(F.count(F.lit(1)).alias("failures")))
 
-def minute_failures(failures: DataFrame, lateness: str = FAILURE_LATENESS) -> DataFrame:
-    """Streaming distinct failures per UTC minute of ``failed_at``.
 
-    ``failed_at`` has no zone; it is read as UTC (the session is UTC) to put
-    a watermark on it.  Failures logged up to ``lateness`` after they
-    happened still count; a re-logged failure counts once.
-    """
-    ts = failures.withColumn("_t", F.col("failed_at").cast("timestamp"))
-    distinct = ts.withWatermark("_t", lateness).dropDuplicates(["failure_id", "_t"])
-    return (distinct.groupBy(F.window("_t", "1 minute").alias("w"))
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("minute_start"), "failures"))
-
-
-def run_failure_alarm(failures: DataFrame, counts_dir: str, outbox_dir: str, checkpoint: str,
+def run_failure_alarm(failures: DataFrame, log_dir: str, outbox_dir: str, checkpoint: str,
                       threshold: int = 0, **trigger) -> None:
     """Alarm on every minute whose failures exceed ``threshold``.
 
-    Update mode: a minute's count is re-emitted as late failures arrive, so
-    the alarm is raised as soon as a minute breaches; the outbox receives one
-    alarm per minute (anti join on its key), also after a restart.
+    Each batch logs its failures and counts again the minutes that it
+    touches, over all batches, so a failure logged days late still raises its
+    alarm.  The outbox receives one alarm per minute (anti join on its key),
+    also after a restart.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        path = write_batch(batch, counts_dir, batch_id)
-        written = batch.sparkSession.read.parquet(path)
-        alarms = (written.filter(F.col("failures") > threshold)
+        spark = batch.sparkSession
+        minute = F.date_trunc("minute", F.col("failed_at")).cast("timestamp_ntz")
+        rows = batch.where("failed_at is not null").select("failure_id", "failed_at", minute.alias("minute_start"))
+        touched = spark.read.parquet(write_batch(rows.distinct(), log_dir, batch_id)).select("minute_start").distinct()
+        counts = failures_by_minute(spark.read.parquet(log_dir).join(touched, "minute_start", "left_semi"))
+        alarms = (counts.filter(F.col("failures") > threshold)
                   .select(F.lit("failure_alarm").alias("kind"),
                           F.date_format("minute_start", "yyyy-MM-dd'T'HH:mm:ss").alias("key"),
                           F.lit("Ticket workflow failures").alias("subject"),
                           failure_alarm_message(F.col("minute_start"), F.col("failures")).alias("message")))
         append_once(alarms, outbox_dir)
-    run_available(minute_failures(failures), process, checkpoint, output_mode="update", **trigger)
+    run_available(failures, process, checkpoint, no_data_batches=False, **trigger)
 
 
-def alarm_table(updates: DataFrame, threshold: int = 0) -> DataFrame:
-    """Final alarms: latest count per minute, above the threshold, with its message."""
-    latest = updates.groupBy("minute_start").agg(F.max_by("failures", "batch_id").alias("failures"))
-    return (latest.filter(F.col("failures") > threshold)
+def alarm_table(log: DataFrame, threshold: int = 0) -> DataFrame:
+    """Final alarms: failures per minute over all batches, above the threshold, with the message."""
+    return (failures_by_minute(log).filter(F.col("failures") > threshold)
             .select("minute_start", "failures",
                     failure_alarm_message(F.col("minute_start"), F.col("failures")).alias("message")))
 
@@ -296,7 +280,7 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=No
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        triaged = triage_batch(batch)
+        triaged = triage_batch(batch.dropDuplicates(["seq_no"]))
         if reply_client is not None:
             triaged = with_client_replies(triaged, reply_client, **(call_options or {}))
         staged = spark.read.parquet(write_batch(triaged, f"{base}/staging", batch_id))
@@ -321,9 +305,8 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=No
                                         F.col("priority_reasoning")).alias("message")))
         append_once(alerts, f"{base}/outbox")
 
-    # Batches without new records only expire de-duplication state; they
-    # have nothing to triage, so the job does not run them.
-    run_available(distinct_stream_records(stream), process, checkpoint, no_data_batches=False, **trigger)
+    # Copies that arrive in a later batch repeat their record's output, which readers fold by key.
+    run_available(stream, process, checkpoint, no_data_batches=False, **trigger)
 
 
 TRIAGE_ITEM_FIELDS = ["submitted_at", "customer_name", "customer_email", "product", "issue_type",
