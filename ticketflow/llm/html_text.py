@@ -40,7 +40,7 @@ FURNITURE_NAMES = frozenset("ad ads advert advertisement advertising banner brea
                             "navbar navigation newsletter notice pagination popup promo related share sharing sidebar "
                             "signup social sponsor sponsored subscribe toolbar widget".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _LANG = re.compile(r"""\blang\s*=\s*["']?([a-zA-Z]+)""", re.I)
 

@@ -10,6 +10,7 @@ exact count; it never changes the result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -79,7 +80,7 @@ def _filler(min_chars: int) -> Callable:
         for k in range(FILTER_BYTES // SEGMENT_BYTES):
             a, b = (x[k * SEGMENT_BYTES:(k + 1) * SEGMENT_BYTES] for x in (once, twice))
             if a.any():
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([a.tobytes()]), pa.array([b.tobytes()])],
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([zlib.compress(a, 1)]), pa.array([zlib.compress(b, 1)])],
                                                  ["segment", "once", "twice"])
 
     return fill
@@ -88,10 +89,10 @@ def _filler(min_chars: int) -> Callable:
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for row in batch.to_pylist():
-            a, b = (np.frombuffer(row[c], np.uint8) for c in ("once", "twice"))
-            once, twice = held.get(row["segment"], (np.zeros_like(a), np.zeros_like(b)))
-            held[row["segment"]] = once | a, twice | b | once & a
+        for segment, once, twice in zip(*batch.columns, strict=True):
+            a, b = (np.frombuffer(zlib.decompress(x.as_buffer()), np.uint8) for x in (once, twice))
+            once, twice = held.get(segment.as_py(), (np.zeros_like(a), np.zeros_like(b)))
+            held[segment.as_py()] = once | a, twice | b | once & a
     for k, (_, twice) in held.items():
         yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([twice.tobytes()])], ["segment", "twice"])
 

@@ -83,8 +83,8 @@ def _project(text: np.ndarray, begin: np.ndarray, table_: np.ndarray) -> np.ndar
     n = len(begin) - 1
     if table_.shape[1] > 1:  # in blocks of dense rows
         size = np.diff(begin)
-        return np.concatenate([_dense(text[begin[i]:begin[min(i + 500, n)]], begin[i:i + 501] - begin[i]) @ table_
-                               for i in range(0, n, 500)]) if len(size) else np.zeros((0, table_.shape[1]))
+        return np.concatenate([_dense(text[begin[i]:begin[min(i + 100, n)]], begin[i:i + 101] - begin[i]) @ table_
+                               for i in range(0, n, 100)]) if len(size) else np.zeros((0, table_.shape[1]))
     total, norm = np.zeros((n, table_.shape[1])), np.zeros(n)
     for owner, bins, weight in _triples(text, begin):
         for c in range(table_.shape[1]):
@@ -259,16 +259,29 @@ def fit_machine(texts: pa.Array, label: np.ndarray, weight: tuple[float, float]
     return model
 
 
+def _fitter(counts: tuple[int, int]) -> Callable:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(list(batches)).combine_chunks()
+        label = sample.column("label").to_numpy().astype(np.int64)
+        n = np.maximum(np.bincount(label, minlength=2), 1)
+        text = pa.concat_arrays([c.cast(pa.large_string()) for c in sample.column("text").chunks])
+        model = fit_machine(text, label, (counts[0] / n[0], counts[1] / n[1]))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tolist()]), *[pa.array([float(x)]) for x in (
+            model.bias, model.slope, model.shift)]], ["weights", "bias", "slope", "shift"])
+
+    return fit
+
+
 def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 6000) -> StringMachine:
-    """Fits on a bounded sample of the documents in ``labels (doc_id, label)``."""
+    """Fits on a bounded sample of the documents in ``labels (doc_id, label)``, in one task on an executor."""
     counts = dict(labels.where("doc_id is not null and label in (0, 1)").distinct().groupBy("label").count().collect())
-    if not counts:
+    sample = labelled_sample(docs, labels, (most_clean, most_toxic)).select("text", F.col("label").cast("int").alias("label"))
+    sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    found = map_batches(sample, _fitter((counts.get(0, 0), counts.get(1, 0))),
+                        "weights array<double>, bias double, slope double, shift double").first() if counts else None
+    if found is None:
         raise ValueError("no labelled documents to learn from")
-    sample = labelled_sample(docs, labels, (most_clean, most_toxic)).toArrow().combine_chunks()
-    label = sample.column("label").to_numpy().astype(np.int64)
-    n = np.maximum(np.bincount(label, minlength=2), 1)
-    weight = tuple(float(counts.get(c, 0) / n[c]) for c in (0, 1))
-    return fit_machine(pa.concat_arrays(sample.column("text").chunks), label, weight)
+    return StringMachine(np.array(found["weights"]), found["bias"], found["slope"], found["shift"])
 
 
 def _scorer(model: StringMachine) -> Callable:
