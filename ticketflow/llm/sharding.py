@@ -46,7 +46,7 @@ class Range:
 
 def _histogram(keys: DataFrame, ranges: list[Range], probes: int) -> dict[int, list[Range]]:
     """Divides each range evenly and measures the parts: their least and greatest key, bytes and rows."""
-    which, part = F.lit(None).cast("int"), F.lit(None).cast("long")
+    which, part = F, F
     for i, r in enumerate(ranges):
         column = F.col("h") if r.hash is None else F.col("id")
         inside = column.between(F.lit(r.low), F.lit(r.high))
@@ -54,8 +54,7 @@ def _histogram(keys: DataFrame, ranges: list[Range], probes: int) -> dict[int, l
             inside &= F.col("h") == F.lit(r.hash)
         width = max(1, -(-(r.high - r.low + 1) // probes))
         offset = F.floor(column.cast("decimal(20,0)") - F.lit(r.low).cast("decimal(20,0)")) / F.lit(width).cast("decimal(20,0)")
-        which = F.when(inside, F.lit(i)).otherwise(which)
-        part = F.when(inside, F.floor(offset).cast("long")).otherwise(part)
+        which, part = which.when(inside, F.lit(i)), part.when(inside, F.floor(offset).cast("long"))
     by_id = F.array(*[F.lit(r.hash is not None) for r in ranges])[F.col("range")]
     value = F.when(by_id, F.col("id")).otherwise(F.col("h"))
     found = (keys.withColumn("range", which).where("range is not null").withColumn("part", part)
