@@ -3,7 +3,7 @@
 ``judge_rule_agreement`` compares imported judge verdicts with the offline
 rubric rules on the same ticket, to see where the rules and the judge
 disagree.  ``reply_length_by_priority`` watches the 150-word style rule per
-priority.  ``*_SQL`` constants state the exact results (DuckDB).
+priority.  ``alert_outbox_duplicates`` finds alerts that a restart wrote again.  ``*_SQL`` constants state the exact results (DuckDB).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ticketflow.functions.text import word_count
 from ticketflow.operators.rules import rubric_verdicts
 from ticketflow.operators.warehouse import latest_per_ticket
 from ticketflow.schemas import CRITERIA
-from ticketflow.sources.tables import TICKET_WAREHOUSE, VERDICTS, read_table
+from ticketflow.sources.tables import ALERT_OUTBOX, TICKET_WAREHOUSE, VERDICTS, read_table
 
 
 def judge_rule_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +77,25 @@ SELECT priority, count(words) AS replies, avg(words) AS avg_words, max(words) AS
        count(*) FILTER (WHERE words >= 150) AS over_limit
 FROM w GROUP BY priority
 """
+
+
+ALERT_OUTBOX_DUPLICATES_SQL = """
+SELECT kind, key, count(*) AS entries, count(DISTINCT message) + max((message IS NULL)::INT) AS messages,
+       min(written_at) AS first_written_at, max(written_at) AS last_written_at
+FROM alert_outbox GROUP BY kind, key HAVING count(*) > 1
+"""
+
+
+def alert_outbox_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts, as pairs of kind and key, that the outbox holds more than once.
+
+    ``messages`` counts different texts, null as one: 1 means plain copies.
+    Rows are first reduced to one per text, so a pair with very many entries
+    stays small in the shuffle.
+    """
+    by_text = (read_table(spark, tables_dir, ALERT_OUTBOX).groupBy("kind", "key", "message")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("written_at").alias("first"), F.max("written_at").alias("last")))
+    return (by_text.groupBy("kind", "key")
+            .agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("messages"),
+                 F.min("first").alias("first_written_at"), F.max("last").alias("last_written_at"))
+            .where("entries > 1"))

@@ -20,6 +20,7 @@ TICKET_WAREHOUSE = "ticket_warehouse"
 VERDICTS = "verdicts"
 SCENARIOS = "scenarios"
 FAILURE_LOG = "failure_log"
+ALERT_OUTBOX = "alert_outbox"
 MODEL_CALLS = "model_calls"
 
 STREAM_SCHEMA = "seq_no bigint, partition_key string, value binary, arrived_at timestamp"
