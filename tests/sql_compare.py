@@ -15,7 +15,7 @@ import os
 import duckdb
 
 TABLES = ["ticket_stream", "archive_objects", "ticket_items", "ticket_warehouse", "verdicts",
-          "scenarios", "failure_log", "model_calls"]
+          "scenarios", "failure_log", "model_calls", "alert_outbox", "documents"]
 
 
 def data_root() -> str:
