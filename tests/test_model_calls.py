@@ -181,3 +181,30 @@ def test_sentiment_with_a_client(spark):
     got = [(r.ticket_id, r.sentiment, r.score_negative, r.score_positive) for r in scored.collect()]
     assert got == [("a", "NEGATIVE", 0.7, 0.0)]
     assert [(f.key, f.stage) for f in failures.collect()] == [("b", "detect_sentiment")]
+
+
+class Counting:
+    """Notes the settings of each call in a file of its own, then answers (made up for the test)."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def invoke(self, prompt, context):
+        import os
+        import uuid
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+            f.write(f"{context['model']} {context['temperature']} {context['max_tokens']}")
+        return '{"output": {"customer_response": "Hello", "priority": "NORMAL", "priority_reasoning": "question"}}'
+
+
+def test_each_row_is_asked_once_with_the_settings_of_the_step(spark, scratch):
+    import os
+    from ticketflow.operators.model_steps import replies_with_client
+    inputs = spark.createDataFrame(
+        [(i, f"TKT-20250101-{1000 + i}", "s", "d", "Ada", "C", None, "P", "I") for i in range(10)],
+        "seq_no bigint, ticket_id string, subject string, description string, customer_name string, "
+        "company string, sentiment string, product string, issue_type string")
+    replies, failures = replies_with_client(inputs, lambda: Counting(scratch), settings={"model": "m1"}, base_delay=0.0)
+    assert (replies.count(), failures.count(), len(replies.collect())) == (10, 0, 10)
+    calls = [open(os.path.join(scratch, name)).read() for name in os.listdir(scratch)]
+    assert calls == ["m1 0.7 1000"] * 10

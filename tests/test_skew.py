@@ -40,3 +40,15 @@ def test_latest_version_with_a_hot_ticket(spark):
         want[tid] = (r if best is None or _key(r) > _key(best) else best, n + 1)
     assert got == want
     assert got["HOT"][1] == sum(1 for r in rows if r[0] == "HOT")
+
+
+def test_recovery_of_a_ticket_with_most_loads(spark, scratch):
+    from ticketflow.plans.lifecycle_reports import failure_recovery_rate
+    from ticketflow.sources.tables import FAILURE_LOG_SCHEMA
+    t0 = dt.datetime(2025, 1, 1)
+    loads = [("HOT", t0 + dt.timedelta(hours=h)) for h in range(-50, 50) for _ in range(2)] + [("B", t0), ("C", None)]
+    spark.createDataFrame([(t, None, *[None] * 16, p) for t, p in loads], WAREHOUSE_SCHEMA).write.parquet(f"{scratch}/ticket_warehouse.parquet")
+    failures = [(1, "HOT", "store_item", "e", t0 + dt.timedelta(minutes=30), t0), (2, "HOT", "store_item", "e", t0 + dt.timedelta(hours=9), t0),
+                (3, "B", "store_item", "e", t0, t0), (4, "C", "store_item", "e", t0, t0), (5, None, "decode", "e", t0, t0)]
+    spark.createDataFrame(failures, FAILURE_LOG_SCHEMA).write.parquet(f"{scratch}/failure_log.parquet")
+    assert [tuple(r) for r in failure_recovery_rate(spark, scratch).collect()] == [("store_item", 3, 1, 33.33, 0.5)]

@@ -131,3 +131,24 @@ def test_triage_with_a_reply_client(spark, scratch):
     fails = spark.read.parquet(os.path.join(out, "failures")).collect()
     assert [(f.key, f.stage) for f in fails] == [("TKT-20250301-1003", "generate_response")]
     assert spark.read.parquet(os.path.join(out, "outbox")).count() == 4
+
+
+class Feeling:
+    """A sentiment service that refuses small questions (made up for the test)."""
+
+    def invoke(self, prompt, context):
+        if "small question" in prompt:
+            return "no answer"
+        return '{"Sentiment": "MIXED", "SentimentScore": {"Mixed": 0.9, "Neutral": 0.1}}'
+
+
+def test_triage_with_a_sentiment_client(spark, scratch):
+    src = os.path.join(scratch, "src")
+    write_files(spark, src, [stream_rows(0, 4)], STREAM_SCHEMA)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    jobs.run_triage(spark.readStream.schema(STREAM_SCHEMA).parquet(src), out, ck, sentiment_client=Feeling,
+                    call_options={"base_delay": 0.0})
+    rows = jobs.triage_output(spark.read.parquet(os.path.join(out, "staging"))).collect()
+    assert sorted((r.seq_no, r.sentiment, r.sentiment_score_mixed) for r in rows) == [(1, "MIXED", 0.9), (3, "MIXED", 0.9)]
+    fails = spark.read.parquet(os.path.join(out, "failures")).collect()
+    assert sorted((f.key, f.stage) for f in fails) == [("TKT-20250301-1000", "detect_sentiment"), ("TKT-20250301-1002", "detect_sentiment")]

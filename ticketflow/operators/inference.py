@@ -10,7 +10,9 @@ repeatable) and feed every sink from the written copy.
 
 A client is any object with ``invoke(prompt, context) -> str`` that raises
 ``TransientModelError`` for throttling, timeouts, unavailable service or a
-model that is not ready, and ``ModelError`` for anything permanent.
+model that is not ready, and ``ModelError`` for anything permanent.  The
+context holds the attempt number and the completion settings: ``model``,
+``temperature`` and ``max_tokens``, as far as they are given.
 """
 
 from __future__ import annotations
@@ -41,8 +43,9 @@ class TransientModelError(ModelError):
         self.kind = kind
 
 
-# Completion settings of the three model steps: temperature and token limit.
-STEP_SETTINGS = {"reply": (0.7, 1000), "judge": (0.2, 200), "synthesis": (0.7, 500)}
+# Completion settings of the language-model steps.
+STEP_SETTINGS = {"reply": {"temperature": 0.7, "max_tokens": 1000}, "judge": {"temperature": 0.2, "max_tokens": 200},
+                 "synthesis": {"temperature": 0.7, "max_tokens": 500}}
 MAX_ATTEMPTS = 4
 BASE_DELAY_SECONDS = 1.0
 
@@ -82,11 +85,12 @@ def call_with_retry(client, prompt: str, context: dict, max_attempts: int = MAX_
 def complete(df: DataFrame, client_factory: Callable[[], object], prompt_col: str = "prompt",
              context_cols: tuple[str, ...] = (), keep: tuple[str, ...] | None = None,
              max_attempts: int = MAX_ATTEMPTS, base_delay: float = BASE_DELAY_SECONDS,
-             sleep: Callable[[float], None] = time.sleep, concurrency: int = 1) -> DataFrame:
+             sleep: Callable[[float], None] = time.sleep, concurrency: int = 1,
+             settings: dict | None = None) -> DataFrame:
     """Add ``text``, ``error`` and ``attempts`` by calling a model once per row.
 
     ``client_factory`` is called once per partition on the executor;
-    ``context_cols`` are handed to the client with each prompt.  Exactly one
+    ``context_cols`` and ``settings`` are handed to the client with each prompt.  Exactly one
     of ``text`` and ``error`` is non-null.  ``concurrency`` > 1 keeps that
     many requests in flight per partition (the client must be thread-safe);
     the number of partitions times ``concurrency`` bounds the load on the
@@ -106,7 +110,7 @@ def complete(df: DataFrame, client_factory: Callable[[], object], prompt_col: st
         pool = ThreadPoolExecutor(concurrency) if concurrency > 1 else None
 
         def one(rec):
-            ctx = {c: rec.get(c) for c in context_cols}
+            ctx = {**(settings or {}), **{c: rec.get(c) for c in context_cols}}
             return call_with_retry(client, rec[prompt_col], ctx, max_attempts, base_delay, sleep)
 
         for pdf in batches:

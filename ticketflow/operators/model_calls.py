@@ -111,7 +111,7 @@ def latest_answers(calls: DataFrame, step: str) -> DataFrame:
             .select("ticket_id", "_w.*"))
 
 
-def retried_calls(calls: DataFrame, with_log: bool = False) -> DataFrame:
+def retried_calls(calls: DataFrame, with_log: bool = False, with_output: bool = True) -> DataFrame:
     """Group attempts into calls: one row per call with its outcome.
 
     In ``call_id`` order a call is an attempt-1 row plus the rows right after
@@ -120,10 +120,12 @@ def retried_calls(calls: DataFrame, with_log: bool = False) -> DataFrame:
     ``first_call_id, step, ticket_id, model, attempts, final_status,
     succeeded, exhausted, total_latency_ms, last_called_at, final_output``
     and, with ``with_log``, ``attempt_log``: the ``(status, raw_output)`` of
-    each attempt in order (at most four per call).
+    each attempt in order (at most four per call).  Without ``with_output``
+    the answers, the bulk of the log, are neither read nor returned.
     """
+    output = ["raw_output"] if with_output or with_log else []
     slim = calls.select("call_id", "step", "ticket_id", "attempt", "model", "status",
-                        "latency_ms", "called_at", "raw_output")
+                        "latency_ms", "called_at", *output)
     pos = with_position(slim, "call_id")
     depth = MAX_ATTEMPTS - 1
     nb = with_predecessors(pos, "_pos", ["attempt", "step", "ticket_id"], depth)
@@ -143,7 +145,7 @@ def retried_calls(calls: DataFrame, with_log: bool = False) -> DataFrame:
         continues = continues | ((a == n) & chain)
     start = F.when(continues, F.col("_pos") - (a - 1)).otherwise(F.col("_pos"))
     grouped = (nb.select(start.alias("_start"), "_pos", "call_id", "step", "ticket_id", "model",
-                         "status", "latency_ms", "called_at", "raw_output")
+                         "status", "latency_ms", "called_at", *output)
                .groupBy("_start")
                .agg(F.min("call_id").alias("first_call_id"),
                     F.min_by("step", "_pos").alias("step"),
@@ -154,7 +156,7 @@ def retried_calls(calls: DataFrame, with_log: bool = False) -> DataFrame:
                     F.count_if(F.col("status") == "ok").alias("_oks"),
                     F.sum(F.col("latency_ms").cast("long")).alias("total_latency_ms"),
                     F.max_by("called_at", "_pos").alias("last_called_at"),
-                    F.max_by("raw_output", "_pos").alias("final_output"),
+                    *[F.max_by(c, "_pos").alias("final_output") for c in output],
                     *([F.transform(F.sort_array(F.collect_list(F.struct("_pos", "status", "raw_output"))),
                                    lambda x: F.struct(x["status"].alias("status"),
                                                       x["raw_output"].alias("raw_output")))

@@ -3,8 +3,9 @@
 Both follow the same path: build the prompt as a column, call the model
 once per row through ``inference.complete`` (retries inside), parse the
 answer strictly, and split the rows into results and failure rows.  The
-call results are written once by the caller before anything else reads
-them, since model calls cost money and are not repeatable.
+answers are written to the session's work folder before anything else reads
+them, since model calls cost money and are not repeatable.  ``settings``
+(``model``, ``temperature``, ``max_tokens``) override those of the step.
 """
 
 from __future__ import annotations
@@ -15,10 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.operators.enrich import with_response_prompt
-from ticketflow.operators.inference import complete
+from ticketflow.operators.inference import STEP_SETTINGS, complete
 from ticketflow.operators.model_calls import with_answer
 from ticketflow.operators.prompts import evaluation_prompt
 from ticketflow.schemas import CRITERIA
+from ticketflow.session import job_dir
+
+
+def _answers(asked: DataFrame, client_factory: Callable[[], object], step: str, keep: tuple[str, ...],
+             settings: dict | None = None, **call_options) -> DataFrame:
+    """One call per row of ``asked``, stored, with the parsed answer."""
+    done = complete(asked, client_factory, keep=keep, settings={**STEP_SETTINGS.get(step, {}), **(settings or {})},
+                    **call_options)
+    path = job_dir(asked.sparkSession, "answers")
+    done.write.parquet(path)
+    return with_answer(asked.sparkSession.read.schema(done.schema).parquet(path), "text", step)
 
 
 def _split(answered: DataFrame, stage: str, key: str, fields: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +54,7 @@ def replies_with_client(inputs: DataFrame, client_factory: Callable[[], object],
     """
     prompts = with_response_prompt(inputs)
     keep = tuple(c for c in prompts.columns if c != "prompt")
-    answered = with_answer(complete(prompts, client_factory, keep=keep, **call_options), "text", "reply")
+    answered = _answers(prompts, client_factory, "reply", keep, **call_options)
     return _split(answered, "generate_response", "ticket_id", ["response", "priority", "priority_reasoning"])
 
 
@@ -59,8 +71,7 @@ def verdicts_with_client(rows: DataFrame, client_factory: Callable[[], object],
         "ticket_id", "processed_at", *[F.lit(False).alias(c) for c in CRITERIA])
     to_judge = base.filter(F.col("response_text").isNotNull()).withColumn(
         "prompt", evaluation_prompt(F.col("subject"), F.col("description"), F.col("response_text")))
-    answered = with_answer(complete(to_judge, client_factory, keep=("ticket_id", "processed_at"),
-                                    **call_options), "text", "judge")
+    answered = _answers(to_judge, client_factory, "judge", ("ticket_id", "processed_at"), **call_options)
     judged, failures = _split(answered, "evaluate_response", "ticket_id", CRITERIA)
     judged = judged.select("ticket_id", "processed_at",
                            *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in CRITERIA])
@@ -82,6 +93,6 @@ def sentiment_with_client(rows: DataFrame, client_factory: Callable[[], object],
     """
     keep = tuple(c for c in rows.columns if c != "prompt")
     asked = rows.withColumn("prompt", F.col(text))
-    answered = with_answer(complete(asked, client_factory, keep=keep, **call_options), "text", "sentiment")
+    answered = _answers(asked, client_factory, "sentiment", keep, **call_options)
     return _split(answered, "detect_sentiment", key,
                   ["sentiment", "score_mixed", "score_negative", "score_neutral", "score_positive"])

@@ -104,14 +104,18 @@ FROM o GROUP BY priority
 ESCALATION_WINDOW_COMPLIANCE_SQL = _compliance_sql()
 
 
+# Parts into which each ticket's loads are dealt, so that no task gets all loads of one ticket.
+LOAD_SLICES = 16
+
+
 def failure_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per workflow stage: failed tickets, how many reached the warehouse after their first
     failure, the share in percent, and the average hours until they did.
 
     Failures keyed by a ticket id (decode failures have none) are reduced to
-    the first failure per (stage, ticket); loads are reduced to each
-    ticket's processing times after it by a join on the ticket id and a
-    partial ``min``, so a ticket failing many times is combined map-side.
+    the first failure per (stage, ticket).  Each ticket's distinct load times
+    are dealt into slices, which a copy of its failures meets, and the least
+    later time of each slice is combined: one ticket may hold most loads.
     """
     from ticketflow.functions.numbers import pct
     from ticketflow.sources.tables import FAILURE_LOG
@@ -120,11 +124,12 @@ def failure_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .groupBy("stage", F.col("key").alias("ticket_id"))
                 .agg(F.min("failed_at").alias("first_failed")))
     loads = read_table(spark, tables_dir, TICKET_WAREHOUSE).select("ticket_id", "processed_at") \
-        .filter(F.col("processed_at").isNotNull())
-    later = (failures.join(loads, "ticket_id", "left")
-             .withColumn("_after", F.when(F.col("processed_at") > F.col("first_failed"), F.col("processed_at")))
-             .groupBy("stage", "ticket_id", "first_failed")
-             .agg(F.min("_after").alias("recovered_at")))
+        .filter(F.col("processed_at").isNotNull()).distinct() \
+        .withColumn("slice", F.pmod(F.xxhash64("processed_at"), F.lit(LOAD_SLICES)).cast("int"))
+    copies = failures.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(LOAD_SLICES - 1))))
+    recovered = (loads.join(copies, ["ticket_id", "slice"]).filter(F.col("processed_at") > F.col("first_failed"))
+                 .groupBy("stage", "ticket_id").agg(F.min("processed_at").alias("recovered_at")))
+    later = failures.join(recovered, ["stage", "ticket_id"], "left")
     hours = seconds_between(F.col("recovered_at"), F.col("first_failed")) / F.lit(3600.0)
     return (later.groupBy("stage")
             .agg(F.count(F.lit(1)).alias("failed_tickets"), F.count("recovered_at").alias("recovered"),

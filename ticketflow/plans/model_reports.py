@@ -56,7 +56,7 @@ SELECT first_call_id, step, ticket_id, attempts, final_status, coalesce(final_st
 
 def retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model call (attempts grouped) and how it ended after its retries."""
-    return retried_calls(_calls(spark, tables_dir)).select(
+    return retried_calls(_calls(spark, tables_dir), with_output=False).select(
         "first_call_id", "step", "ticket_id", "attempts", "final_status", "succeeded", "exhausted",
         "total_latency_ms")
 
@@ -73,7 +73,7 @@ FROM calls GROUP BY step, model
 
 def call_success_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step and model: calls, successes after retries, exhausted and retried calls."""
-    calls = retried_calls(_calls(spark, tables_dir))
+    calls = retried_calls(_calls(spark, tables_dir), with_output=False)
     return (calls.groupBy("step", "model")
             .agg(F.count(F.lit(1)).alias("calls"), F.count_if("succeeded").alias("succeeded"),
                  F.count_if("exhausted").alias("exhausted"),

@@ -184,9 +184,26 @@ def items_since(spark, log_dir: str, snapshot_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- triage
-def triage_batch(records: DataFrame) -> DataFrame:
+def with_client_sentiment(flagged: DataFrame, sentiment_client, **call_options) -> DataFrame:
+    """Sentiment of the valid rows from a live service; refused rows turn from valid to failed."""
+    from ticketflow.operators.model_steps import sentiment_with_client
+    asked = flagged.filter("valid").select("seq_no", "description")
+    scored, refused = sentiment_with_client(asked, sentiment_client, key="seq_no", **call_options)
+    names = ["sentiment", "score_mixed", "score_negative", "score_neutral", "score_positive"]
+    answers = (scored.select("seq_no", *[F.col(c).alias(f"_s_{c}") for c in names])
+               .unionByName(refused.select(F.col("key").alias("seq_no"), F.col("error").alias("_refused")),
+                            allowMissingColumns=True))
+    refused = F.col("_refused").isNotNull()
+    return (flagged.drop("_refused").join(answers, "seq_no", "left")
+            .withColumn("valid", F.col("valid") & ~refused).withColumn("failed", F.col("failed") | refused))
+
+
+def triage_batch(records: DataFrame, sentiment_client=None, **call_options) -> DataFrame:
     """Decode, validate and enrich one batch with the rule backends, in one pass.
 
+    With ``sentiment_client`` (a client factory) the sentiment comes from a
+    live service, and priority and reply follow from it.
+
     Returns every record once with ``valid``/``failed`` flags, the
     processed-ticket columns for valid ones and ``stage``/``error``/
     ``failed_at`` for failed ones (other event names are neither).  The
@@ -199,8 +216,10 @@ def triage_batch(records: DataFrame) -> DataFrame:
     submitted = F.col("decoded") & F.coalesce(F.col("event_name") == F.lit("TicketSubmitted"), F.lit(False))
     flagged = (decoded.withColumn("valid", submitted & valid_cond)
                .withColumn("failed", ~F.col("decoded") | (submitted & ~valid_cond))
-               .withColumn("_text", F.when(F.col("valid"), F.col("description"))))
-    scored = with_cue_sentiment(flagged, "_text", prefix="_s_")
+               .withColumn("_text", F.when(F.col("valid"), F.col("description")))
+               .withColumn("_refused", F.lit(None).cast("string")))
+    scored = (with_cue_sentiment(flagged, "_text", prefix="_s_") if sentiment_client is None
+              else with_client_sentiment(flagged, sentiment_client, **call_options))
     rule = F.when(F.col("valid"), priority_rule(F.col("subject"), F.col("description"), F.col("_s_sentiment")))
     enriched = (scored.withColumn("_rule", rule)
                 .withColumn("priority", rule_priority(F.col("_rule"))))
@@ -210,7 +229,7 @@ def triage_batch(records: DataFrame) -> DataFrame:
         F.col("first_name").alias("customer_first_name"),
         F.col("last_name").alias("customer_last_name"),
         F.col("full_name").alias("customer_full_name"),
-        F.col("email").alias("customer_email"), "product", "issue_type", "subject", "description",
+        F.col("email").alias("customer_email"), "company", "product", "issue_type", "subject", "description",
         F.when(v, rule_reply(F.col("ticket_id"), F.col("first_name"), F.col("product"),
                              F.col("issue_type"), F.col("_s_sentiment"), F.col("priority")))
         .alias("response_text"),
@@ -221,9 +240,11 @@ def triage_batch(records: DataFrame) -> DataFrame:
         F.col("_s_score_positive").alias("sentiment_score_positive"),
         "priority", F.when(v, rule_reason(F.col("_rule"))).alias("priority_reasoning"),
         instant_to_ntz(F.col("arrived_at")).alias("processed_at"),
-        F.when(F.col("failed"), F.when(~F.col("decoded"), F.lit("decode")).otherwise(F.lit("require_fields")))
+        F.when(F.col("failed"), F.when(~F.col("decoded"), F.lit("decode"))
+               .when(F.col("_refused").isNotNull(), F.lit("detect_sentiment")).otherwise(F.lit("require_fields")))
         .alias("stage"),
         F.when(F.col("failed"), F.when(~F.col("decoded"), F.lit(DECODE_ERROR))
+               .when(F.col("_refused").isNotNull(), F.col("_refused"))
                .otherwise(F.concat(F.lit(MISSING_ERROR_PREFIX), F.array_join("missing", ", "))))
         .alias("error"),
         F.when(F.col("failed"), instant_to_ntz(F.col("arrived_at"))).alias("failed_at"))
@@ -245,7 +266,7 @@ def with_client_replies(triaged: DataFrame, reply_client, **call_options) -> Dat
     from ticketflow.operators.model_steps import replies_with_client
     valid = triaged.filter(F.coalesce(F.col("valid"), F.lit(False)))
     inputs = valid.select("seq_no", "ticket_id", "subject", "description",
-                          F.col("customer_full_name").alias("customer_name"), F.lit(None).cast("string").alias("company"),
+                          F.col("customer_full_name").alias("customer_name"), "company",
                           "sentiment", "product", "issue_type")
     replies, _ = replies_with_client(inputs, reply_client, **call_options)
     answered = replies.select("seq_no", F.col("response").alias("_resp"), F.col("priority").alias("_prio"),
@@ -265,7 +286,7 @@ def with_client_replies(triaged: DataFrame, reply_client, **call_options) -> Dat
 
 
 def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=None,
-               call_options: dict | None = None, **trigger) -> None:
+               call_options: dict | None = None, sentiment_client=None, **trigger) -> None:
     """The triage workflow as one streaming query.
 
     Per micro-batch: enrich once and stage the result (model answers are
@@ -273,14 +294,14 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=No
     the failures, and only then append alerts for exact ``HIGH`` tickets.
     Sentiment, priority and reply come from the rule backends; with
     ``reply_client`` (a client factory) the reply, priority and reasoning
-    come from a live model instead.  Layout under ``out_dir``: staging,
+    come from a live model instead, with ``sentiment_client`` the sentiment.  Layout under ``out_dir``: staging,
     items, archive, failures, outbox.
     """
     base = out_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        triaged = triage_batch(batch.dropDuplicates(["seq_no"]))
+        triaged = triage_batch(batch.dropDuplicates(["seq_no"]), sentiment_client, **(call_options or {}))
         if reply_client is not None:
             triaged = with_client_replies(triaged, reply_client, **(call_options or {}))
         staged = spark.read.parquet(write_batch(triaged, f"{base}/staging", batch_id))
