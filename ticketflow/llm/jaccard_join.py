@@ -90,38 +90,46 @@ def _sketch(h: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH_WORDS)
 
 
-def _profiler(k: int, percent: int) -> Callable:
+def _profiler(k: int) -> Callable:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in ta.slices(batch.column("text")):
+                h, begin = _sets(data, offsets, k)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key")[a:b], batch.column("doc_id")[a:b], pa.array(np.diff(begin)), _nodes(h, begin, k),
+                     *[pa.array(x) for x in _sketch(h, begin).T.copy()]],
+                    ["key", "doc_id", "n_shingles", "node", *_BITS])
+
+    return profile
+
+
+def _region_finder(k: int, percent: int) -> Callable:
     borders = _ring_borders(percent)
     allowed, spare = _allowed(percent)
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in ta.slices(batch.column("text")):
+            for _, _, data, offsets in ta.slices(batch.column("text")):
                 h, begin = _sets(data, offsets, k)
-                size = np.diff(begin)
-                total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(ta.mix(h ^ np.uint64(k)))))
-                node = ta.mix(total[begin[1:]] - total[begin[:-1]] + size.astype(np.uint64))
+                size, node = np.diff(begin), _nodes(h, begin, k)
                 ring = np.searchsorted(borders, size, "right") - 1
-                found = []
                 for visit in (0, 1):
                     # A set also visits the ring below if its smallest partners lie there.
                     at = np.maximum(ring - visit, 0)
                     rows = np.flatnonzero((size > 0) & (allowed[at] > 0) &
                                           ((visit == 0) | (ring > 0) & (percent * size <= 100 * (borders[ring] - 1))))
                     if len(rows):
-                        r, key = _regions(h, begin[rows], size[rows], at[rows], allowed[at[rows]],
-                                           spare[at[rows]])
-                        found.append((rows[r], key))
-                row = np.concatenate([x for x, _ in found] or [np.empty(0, np.int64)])
-                key = np.concatenate([x for _, x in found] or [np.empty(0, np.uint64)])
-                order = np.argsort(row, kind="stable")
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("key")[a:b], batch.column("doc_id")[a:b], pa.array(size), pa.array(node.view(np.int64)),
-                     ta.lists(key[order], np.searchsorted(row[order], np.arange(b - a + 1))),
-                     *[pa.array(x) for x in _sketch(h, begin).T.copy()]],
-                    ["key", "doc_id", "n_shingles", "node", "regions", *_BITS])
+                        r, key = _regions(h, begin[rows], size[rows], at[rows], allowed[at[rows]], spare[at[rows]])
+                        yield pa.RecordBatch.from_arrays([node.take(pa.array(rows[r])), pa.array(key.view(np.int64))],
+                                                         ["node", "region"])
 
-    return profile
+    return find
+
+
+def _nodes(h: np.ndarray, begin: np.ndarray, k: int) -> pa.Array:
+    """A hash of each row's whole set."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(ta.mix(h ^ np.uint64(k)))))
+    return pa.array(ta.mix(total[begin[1:]] - total[begin[:-1]] + np.diff(begin).astype(np.uint64)).view(np.int64))
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,10 +143,7 @@ def _set_reader(k: int) -> Callable:
         for batch in batches:
             for _, _, data, offsets in ta.slices(batch.column("text")):
                 h, begin = _sets(data, offsets, k)
-                total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(ta.mix(h ^ np.uint64(k)))))
-                node = ta.mix(total[begin[1:]] - total[begin[:-1]] + np.diff(begin).astype(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), ta.lists(h, begin)],
-                                                 ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([_nodes(h, begin, k), ta.lists(h, begin)], ["node", "shingles"])
 
     return read
 
@@ -185,17 +190,18 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"),
                         F.xxhash64("doc_id", "text").alias("key"))
-    profile = saved(map_batches(texts, _profiler(shingle_words, percent),
-                                "key long, doc_id long, n_shingles long, node long, regions array<long>, "
+    profile = saved(map_batches(texts, _profiler(shingle_words), "key long, doc_id long, n_shingles long, node long, "
                                 + ", ".join(f"{b} long" for b in _BITS)))
     nodes = profile.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sketches = profile.where("size(regions) > 0").select("node", F.col("n_shingles").alias("size"), *_BITS).distinct()
+    sketches = profile.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"), *_BITS).distinct()
     others = sketches.toDF(*[f"{c}_2" for c in sketches.columns])
     near = _near(percent, "size", " ".join(_BITS))
 
-    # One row for each region and distinct set; the least set of a region is its pivot.
-    cells = (profile.where("size(regions) > 0").select("node", "regions").dropDuplicates(["node"])
-             .select("node", F.explode("regions").alias("region")))
+    # One row for each region and distinct set; the least set of a region is its pivot. The keys of a
+    # set's regions outweigh its text, so one text of each set is moved and its regions are found afterwards.
+    first = profile.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key")).select("key")
+    cells = map_batches(texts.join(first, "key", "left_semi").dropDuplicates(["key"]).select("text"),
+                        _region_finder(shingle_words, percent), "node long, region long")
     region = Window.partitionBy("region")
     shared = saved(cells.withColumn("crowd", F.count(F.lit(1)).over(region)).where("crowd > 1"))
     spare = F.array(*[F.lit(int(x)) for x in _allowed(percent)[1]])
