@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.llm import (decontamination, exact_dedup, html_text, jaccard_join, line_dedup, quality, sharding,
                             source_mixing, toxicity)
+from ticketflow.llm.components import merged_components
 from ticketflow.session import job_dir
 
 SCHEMA = "doc_id long, text string, source string, shard string, row string"
@@ -208,3 +209,10 @@ def test_empty_tables(spark, docs):
     assert exact_dedup.deduplicate(none, exact_dedup.DigestIndex(spark, job_dir(spark, "index"))).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert html_text.extract_text(pages).count() == 0
+
+
+def test_components_grow_by_later_edges(spark):
+    roots = spark.createDataFrame([(2, 1), (7, 6)], "node long, root long")
+    edges = spark.createDataFrame([(3, 2), (2, 1), (7, 3), (5, 4)], "a long, b long")
+    grown = {r["node"]: r["root"] for r in merged_components(roots, edges).collect()}
+    assert grown == {2: 1, 3: 1, 6: 1, 7: 1, 5: 4}

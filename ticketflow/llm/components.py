@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.session import work_dir
+from ticketflow.llm.storage import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     longest path.  Minima are combined before the shuffle and joined back,
     which lets a node with very many neighbours be split over tasks.
     """
-    work_dir(edges.sparkSession)
     current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     before = None
     while True:
@@ -27,8 +26,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                           F.col("m").alias("b"))
-        current = down.distinct().checkpoint()
+        current = saved(down.distinct())
         state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
+
+
+def merged_components(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """``roots (node, root)`` after adding ``edges (a, b)``, in the same form.
+
+    Only the edges between different components are followed, each of them
+    standing for one node.
+    """
+    between = edges
+    for end in ("a", "b"):
+        known = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
+        between = between.join(known, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    moved = connected_components(saved(between.where("a != b").distinct()))
+    onward = moved.select(F.col("node").alias("root"), F.col("root").alias("_root"))
+    return (roots.join(onward, "root", "left").select("node", F.coalesce("_root", "root").alias("root"))
+            .union(moved))

@@ -37,13 +37,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ticketflow.llm import text_arrays as ta
-from ticketflow.llm.components import connected_components
+from ticketflow.llm.components import connected_components, merged_components
 from ticketflow.llm.storage import map_batches, packed, saved, table
 
 RING_RATIO = 1.3
 #: Distinct sets in a region from which on members leave it if their other regions suffice.
 CROWD = 16
-SKETCH_WORDS = 4
+#: 64-bit words of a sketch. Its bins must outnumber the shingles in which texts of usual length may differ.
+SKETCH_WORDS = 16
 _LARGEST_SET = 1 << 40
 
 
@@ -83,7 +84,7 @@ def _regions(h: np.ndarray, start: np.ndarray, size: np.ndarray, ring: np.ndarra
 
 
 def _sketch(h: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """For each row, the parity of its hashes in each of 256 bins. Sets differ in as many shingles as bits, or more."""
+    """For each row, the parity of its hashes in each bin. Sets differ in as many shingles as bits, or more."""
     bins = 64 * SKETCH_WORDS
     at = np.repeat(np.arange(len(begin) - 1), np.diff(begin)) * bins + ((h >> np.uint64(3)) % np.uint64(bins)).astype(int)
     odd = np.bincount(at, minlength=(len(begin) - 1) * bins) & 1
@@ -235,7 +236,7 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     rest = saved(rest)
     if not rest.isEmpty():
         more = _measured(rest, texts, nodes, shingle_words).where(_linked(percent)).select("a", "b")
-        roots = connected_components(saved(links.union(more)))
+        roots = merged_components(roots, saved(more))
 
     labels = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labels.groupBy("root").agg(F.min("doc_id").alias("component_id"))
