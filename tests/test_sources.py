@@ -53,3 +53,18 @@ def test_file_load_leaves_rejected_batch_pending(spark, scratch):
     assert spark.read.parquet(wh).count() == 1
     run_file_load(spark, src, wh, ck + "_quarantining", mode="quarantine")
     assert sorted(r.ticket_id for r in spark.read.parquet(wh).collect()) == ["a", "a"]
+
+
+def test_uncommitted_file_batch_is_loaded_once(spark, scratch):
+    from ticketflow.streaming.jobs import run_file_load
+    src = os.path.join(scratch, "src")
+    write(src, "01", "ticket_a.json", body(ticket_id="a"))
+    for mode in ("strict", "quarantine", "legacy"):
+        wh, ck = (os.path.join(scratch, f"{mode}_{n}") for n in ("wh", "ck"))
+        run_file_load(spark, src, wh, ck, mode=mode)
+        # As after a stop between the load and the stream's commit of its batch.
+        for name in ("0", ".0.crc"):
+            os.remove(os.path.join(ck, "commits", name))
+        run_file_load(spark, src, wh, ck, mode=mode)
+        assert os.path.exists(os.path.join(ck, "commits", "0"))
+        assert [r.ticket_id for r in spark.read.parquet(wh).collect()] == ["a"]

@@ -371,19 +371,24 @@ def run_file_load(spark, archive_path: str, target_dir: str, checkpoint: str, mo
     counts, nothing is written and the query stops before committing, so the
     batch is read again by the next run.  ``quarantine``: clean versions are
     appended and the rest set aside.  ``legacy``: the older 17-column layout.
+
+    Each batch records its keys after its writes, so a batch that was loaded
+    but not committed is not appended again when the stream repeats it.  Only
+    a stop between the write and that record still repeats rows.
     """
     from ticketflow.operators import loads
     from ticketflow.sources.archive import stream_archive_files
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staging = f"{checkpoint.rstrip('/')}_staging/batch_id={batch_id}"
+        loaded = f"{checkpoint.rstrip('/')}_loaded/batch_id={batch_id}"
         objects = batch.withColumn("size_bytes", F.octet_length("body"))
         if mode == "strict":
-            loads.strict_load(objects, target_dir, staging)
+            loads.strict_load(objects, target_dir, staging, loaded)
         elif mode == "quarantine":
-            loads.quarantine_load(objects, target_dir, quarantine_dir or f"{target_dir}_quarantine", staging)
+            loads.quarantine_load(objects, target_dir, quarantine_dir or f"{target_dir}_quarantine", staging, loaded)
         elif mode == "legacy":
-            loads.legacy_load(objects, target_dir, staging)
+            loads.legacy_load(objects, target_dir, staging, loaded)
         else:
             raise ValueError(f"unknown load mode {mode!r}")
 
