@@ -19,6 +19,7 @@ from ticketflow.operators.rules import (DEFAULT_TECH_TERMS, DEFAULT_VENDORS, act
 from ticketflow.functions.text import numbered_steps
 from ticketflow.operators.warehouse import exact_duplicates, latest_per_ticket
 from ticketflow.schemas import WAREHOUSE_NAMES
+from ticketflow.sinks.archive import archive_key
 from ticketflow.sources.tables import TICKET_WAREHOUSE, read_table
 
 
@@ -58,12 +59,6 @@ def warehouse_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------- archive_locations
-def archive_key(ticket_id, processed_at):
-    """``tickets/YYYY/MM/DD/ticket_<id>.json`` dated by processing day."""
-    return F.concat(F.lit("tickets/"), F.date_format(processed_at, "yyyy/MM/dd"),
-                    F.lit("/ticket_"), ticket_id, F.lit(".json"))
-
-
 ARCHIVE_LOCATIONS_SQL = """
 SELECT ticket_id, processed_at,
   'tickets/' || strftime(processed_at, '%Y/%m/%d') || '/ticket_' || ticket_id || '.json' AS object_key,
