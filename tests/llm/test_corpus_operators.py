@@ -155,6 +155,19 @@ def test_changed_numbers_and_names_are_still_found(spark):
     assert decontamination.drop_benchmark_documents(docs, bench.where("false")).count() == len(texts)
 
 
+def test_items_with_several_changes_or_quoted_in_part_are_found(spark):
+    apples = "Alice has 5 apples. Alice gives 2 apples to Tom. How many apples does Alice have now?"
+    bridge = "the old stone bridge over the river was closed last week because heavy rain had washed away part of its northern wall"
+    long = " ".join(f"{a}{b}" for a in ("lorn", "bast", "mip", "quod", "zern") for b in ("a", "e", "i", "o", "u", "ax", "ex", "ix"))
+    texts = [(1, apples.replace("Alice", "Bob").replace("Tom", "Sam").replace("5", "7").replace("2", "3")),
+             (2, bridge.replace("closed", "shut")), (3, "so it says " + " ".join(long.split()[:20]) + " and so on"),
+             (4, "the old stone bridge over the road"), (5, " ".join(long.split()[:9])),
+             (6, f"Then Mark came. {apples} We like apples, and How is a title")]
+    bench = spark.createDataFrame([(1, apples), (2, bridge), (3, long)], "item_id long, text string")
+    found = decontamination.find_benchmark_items(spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (6, 1)}
+
+
 def test_page_text(spark):
     furniture = "<p>We use small files to remember what you like on this site today</p>"
     pages = [(1, "http://a.example/x", "<html><nav><p>Menu</p></nav><article><h1>Title &amp; more</h1><p>One\n two<b>three</b>"

@@ -1,9 +1,13 @@
 """Finds benchmark items in documents, also when their numbers, names or units were changed.
 
 Words are reduced to templates: numbers, names and units become typed
-placeholders.  Windows of the templates are joined by hash.  Windows that
-line up are checked together: wherever the item repeats a number, name or
-unit, the document must repeat its replacement.
+placeholders.  Windows of the templates are joined by hash, those with names
+also in a second form that keeps the names as words.  Windows that line up
+are checked together: wherever the item repeats a number, name or unit, the
+document must repeat its replacement; otherwise only unchanged windows count.
+An item is found by its share of matching windows, by the share of its words
+that they cover (a changed word breaks several windows, but is one word), or
+by one long passage.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from ticketflow.llm.storage import map_batches, packed, saved, table
 FILTER_BYTES = 1 << 20
 #: Words that must stay words in a window; more placeholders say too little.
 LEAST_WORDS = 2
+#: Words in a row that give an item away, however long the rest of it is.
+PASSAGE_WORDS = 13
 
 #: Units of measurement and money that may follow a number.
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs ms w kw v a hz mhz ghz kb mb gb tb "
@@ -44,8 +50,8 @@ def _hash_words(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hash_words(UNITS)
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash and slot value of each word (0: an ordinary word), and each row's first word.
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template hash, slot value (0: an ordinary word) and own hash of each word, and each row's first word.
 
     Signs around a word are left out, and so are words of signs alone.
     """
@@ -66,26 +72,43 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     inside = np.zeros(len(starts), bool)
     inside[1:] = ~closes[:-1] & (breaks[starts[1:]] == breaks[starts[:-1]])
     inside[first[:-1][first[:-1] < len(starts)]] = False
-    name = capital & inside & ~((second >= 65) & (second < 91)) & (ends - starts > 1)
+    proper = capital & ~((second >= 65) & (second < 91)) & (ends - starts > 1)
+    name = proper & inside
+    # Where a sentence starts, a name is a word that the text has as a name elsewhere, and never in small letters.
+    place = ta.mix(value + np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first)) * np.uint64(0x9E3779B97F4A7C15))
+    leads = np.flatnonzero(proper & ~inside)
+    leads = leads[np.isin(place[leads], place[name])]
+    name[leads[~np.isin(place[leads], place[~capital])]] = True
     unit = np.zeros(len(starts), bool)
     unit[1:] = number[:-1]
     unit &= _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, value), len(_UNIT_HASHES) - 1)] == value
     unit &= ~number
     slot = number | name | unit
     shape = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, value)))
-    return shape, np.where(slot, value | np.uint64(1), np.uint64(0)), first
+    return shape, np.where(slot, value | np.uint64(1), np.uint64(0)), value, first
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
-    """Row, position, hash and slot values (one row of ``n``) of each telling window of ``n`` templates."""
-    shape, slot, first = templates(data, offsets)
+def _windows(data: np.ndarray, offsets: np.ndarray, n: int, telling: bool) -> tuple[np.ndarray, ...]:
+    """Row, position, hash and first slot of each window of ``n`` templates, and the slots.
+
+    Windows with names come twice, the second time with the names as ordinary
+    words.  ``telling`` leaves out windows of too few ordinary words.
+    """
+    shape, slot, value, first = templates(data, offsets)
     count = np.maximum(np.diff(first) - n + 1, 0)
     row = np.repeat(np.arange(len(count)), count)
     at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     start = at + first[:-1][row]
-    plain = np.concatenate(([0], np.cumsum(slot == 0)))
-    telling = plain[start + n] - plain[start] >= min(LEAST_WORDS, n)
-    row, at, start = row[telling], at[telling], start[telling]
+    if telling:
+        plain = np.concatenate(([0], np.cumsum(slot == 0)))
+        some = plain[start + n] - plain[start] >= min(LEAST_WORDS, n)
+        row, at, start = row[some], at[some], start[some]
+    name = shape == _NAME
+    names = np.concatenate(([0], np.cumsum(name)))
+    again = np.flatnonzero(names[start + n] > names[start])
+    row, at = np.append(row, row[again]), np.append(at, at[again])
+    start = np.append(start, start[again] + len(shape))
+    shape, slot = np.append(shape, np.where(name, value, shape)), np.append(slot, np.where(name, np.uint64(0), slot))
     h = np.full(len(start), n, np.uint64)
     for i in range(n):
         h = (h ^ shape[start + i]) * np.uint64(0x9E3779B97F4A7C15)
@@ -99,7 +122,7 @@ def _window_reader(lengths: list[int], known, id_name: str) -> Callable:
         for batch in batches:
             for a, b, data, offsets in ta.slices(batch.column("text")):
                 for n in lengths:
-                    row, at, h, start, slot = _windows(data, offsets, n)
+                    row, at, h, start, slot = _windows(data, offsets, n, telling=bits is None)
                     if bits is not None:
                         place = h % np.uint64(8 * FILTER_BYTES)
                         some = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -116,7 +139,7 @@ def _word_count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b, data, offsets in ta.slices(batch.column("text")):
             yield pa.RecordBatch.from_arrays([batch.column("item")[a:b], batch.column("text")[a:b],
-                                              pa.array(np.diff(templates(data, offsets)[2]))], ["item", "text", "n_words"])
+                                              pa.array(np.diff(templates(data, offsets)[-1]))], ["item", "text", "n_words"])
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +150,20 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()])], ["bits"])
 
 
+def _covered(places: str, n: str) -> F.Column:
+    """The number of words in windows of ``n`` words at the given places, and the longest row of such words."""
+    return F.expr(f"""aggregate(array_sort({places}), named_struct('words', 0, 'longest', 0, 'start', 0, 'stop', 0),
+        (s, p) -> named_struct('words', s.words + p + {n} - greatest(p, s.stop),
+                               'longest', greatest(s.longest, p + {n} - if(p <= s.stop, s.start, p)),
+                               'start', if(p <= s.stop, s.start, p), 'stop', p + {n}))""")
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5, share: float = 0.8) -> DataFrame:
-    """``(key, doc_id, item_id, matched, windows)``: documents that hold at least ``share`` of an item's windows.
+    """``(key, doc_id, item_id, matched, windows)``: documents that hold benchmark items.
+
+    A document holds an item if it has at least ``share`` of the item's
+    windows, or of its words in matching windows (two windows' worth at
+    least), or ``PASSAGE_WORDS`` of its words in a row.
 
     ``docs (doc_id, text)``, ``benchmark (item_id, text)``.  Items shorter than
     ``window`` words are looked for as a whole; items of fewer than two
@@ -160,12 +195,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
                         "doc struct<key:bigint,doc_id:bigint>, at int, window long, slots array<long>").distinct()
     both = found.join(wanted.select("item", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
+    same = F.when(F.col("item_slots") == F.col("slots"), F.col("item_at"))
     runs = (both.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
-            .where("size(slots) = size(array_distinct(slots.item_slots))"))
-    total = wanted.groupBy("item").agg(F.countDistinct("at").cast("int").alias("windows"))
-    return (runs.groupBy("doc", "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"))
-            .join(total, "item").where(F.col("matched") >= share * F.col("windows"))
+            .agg(F.collect_set("item_at").alias("places"), F.collect_set(same).alias("same"), F.max(F.size("slots")).alias("n"),
+                 F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
+            .withColumn("places", F.expr("if(size(slots) = size(array_distinct(slots.item_slots)), places, same)"))
+            .where("size(places) > 0").withColumn("longest", _covered("places", "n")["longest"]))
+    total = (wanted.groupBy("item").agg(F.collect_set("at").alias("all"), F.max(F.size("slots")).alias("n"))
+             .select("item", F.size("all").alias("windows"), _covered("all", "n")["words"].alias("words")))
+    held = (runs.groupBy("doc", "item").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+                                            F.max("n").alias("n"), F.max("longest").alias("longest"))
+            .select("doc", "item", F.size("places").alias("matched"), _covered("places", "n")["words"].alias("covered"), "longest"))
+    enough = ((F.col("matched") >= share * F.col("windows")) | (F.col("longest") >= PASSAGE_WORDS) |
+              (F.col("covered") >= F.greatest(share * F.col("words"), F.lit(2.0 * window))))
+    return (held.join(total, "item").where(enough)
             .select("doc.key", "doc.doc_id", F.col("item").alias("item_id"), "matched", "windows"))
 
 
