@@ -168,6 +168,16 @@ def test_items_with_several_changes_or_quoted_in_part_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (6, 1)}
 
 
+def test_items_in_another_letter_case_are_found(spark):
+    items = ["Gestern kaufte Änne für Jörg überall schöne Äpfel, und Jörg gab Änne dafür später 12 süße Öhrchen",
+             "Вчера Иван купил у Ольги старый дом, и Ольга потом долго жила рядом с ним", "On Friday Mary Smith met Paul Jones in Rome near Old Bridge"]
+    items[0] = items[0].replace("ß", "ss")
+    texts = [(10 * i + j, f(t)) for i, t in enumerate(items) for j, f in enumerate((str, str.upper, str.lower, str.title))]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(texts, "doc_id long, text string"),
+                                                 spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(d, d // 10) for d, _ in texts}
+
+
 def test_page_text(spark):
     furniture = "<p>We use small files to remember what you like on this site today</p>"
     pages = [(1, "http://a.example/x", "<html><nav><p>Menu</p></nav><article><h1>Title &amp; more</h1><p>One\n two<b>three</b>"

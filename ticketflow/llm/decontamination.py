@@ -41,6 +41,44 @@ _SOLID[65:91] = _SOLID[97:123] = _SOLID[128:] = True
 _NUMBER, _NAME, _UNIT = (ta.mix(np.array([i], np.uint64))[0] for i in (1, 2, 3))
 
 
+def _small_letters() -> np.ndarray:
+    """For each code point of two or three UTF-8 bytes its small letter, if that has as many bytes."""
+    points = np.arange(1 << 16)
+    for i in range(128, 1 << 16):
+        small = chr(i).lower()
+        if len(small) == 1 and 128 <= ord(small) < 1 << 16 and (i < 2048) == (ord(small) < 2048):
+            points[i] = ord(small)
+    return points
+
+
+_SMALL = _small_letters()
+
+
+def small_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with all letters in lower case, and where capitals began.
+
+    The few capitals whose small letter takes another number of bytes stay.
+    """
+    small = ta.LOWER[data]
+    capital = small != data
+    for lead, end, n in ((0xC2, 0xE0, 2), (0xE0, 0xF0, 3)):
+        at = np.flatnonzero((data >= lead) & (data < end))
+        at = at[at + n <= len(data)]
+        for i in range(1, n):
+            at = at[data[at + i] >> 6 == 2]
+        point = data[at].astype(np.int64) & (0xFF >> (n + 1))
+        for i in range(1, n):
+            point = point << 6 | data[at + i] & 63
+        change = np.flatnonzero(_SMALL[point] != point)
+        at, point = at[change], _SMALL[point[change]]
+        capital[at] = True
+        for i in range(n - 1, 0, -1):
+            small[at + i] = 128 | point & 63
+            point = point >> 6
+        small[at] = (0xF00 >> n & 0xFF) | point
+    return small, capital
+
+
 def _hash_words(words: list[str]) -> np.ndarray:
     data = "".join(words).encode()
     size = np.array([len(w) for w in words])
@@ -62,17 +100,19 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     closes = np.isin(data[ends - 1], [ord(c) for c in ".!?:;"]) if len(ends) else np.zeros(0, bool)
     starts, ends, closes = solid[low[some]], solid[high[some]] + 1, closes[some]
     first = np.searchsorted(starts, offsets)
-    value = ta.span_hashes(ta.LOWER[data], starts, ends)
+    small, capitals = small_letters(data)
+    value = ta.span_hashes(small, starts, ends)
     digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
     number = 2 * (digits[ends] - digits[starts]) >= ends - starts
     # A capital inside a sentence marks a name, unless the whole word is in capitals.
-    capital = (data[starts] >= 65) & (data[starts] < 91)
-    second = data[np.minimum(starts + 1, ends - 1)] if len(starts) else np.zeros(0, np.uint8)
+    capital = capitals[starts]
+    second = starts + 1 + (data[starts] >= 0xC0) + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
     breaks = np.concatenate(([0], np.cumsum(data == 10)))
     inside = np.zeros(len(starts), bool)
     inside[1:] = ~closes[:-1] & (breaks[starts[1:]] == breaks[starts[:-1]])
     inside[first[:-1][first[:-1] < len(starts)]] = False
-    proper = capital & ~((second >= 65) & (second < 91)) & (ends - starts > 1)
+    proper = capital & (second < ends)
+    proper[proper] = ~capitals[second[proper]]
     name = proper & inside
     # Where a sentence starts, a name is a word that the text has as a name elsewhere, and never in small letters.
     place = ta.mix(value + np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first)) * np.uint64(0x9E3779B97F4A7C15))
