@@ -189,6 +189,22 @@ def test_page_text(spark):
     assert got == {1: "Title & more\nOne twothree", 2: "First story", 3: "Second story", 4: "", 5: "<p", None: ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='has-sidebar'><article>Story</article></div>", "Story"),
+    ("<article class='no-comments'>Story</article>", "Story"),
+    ("<div class='widget'><div id=share><article>Story</article></div></div>", "Story"),
+    ("<main><div class='share-page'><article>Story</article></div></main>", "Story"),
+    ("<article>Story</article><div class=comments><article>Me too</article></div>", "Story"),
+    ("<main><p>Story</p><div class=comments><article>Me too</article></div></main>", "Story"),
+    ("<article><p class='ad'>Buy<p>Story</p><p>goes on</p></article>", "Story\ngoes on"),
+    ("<article><ul><li class='social'>Like<li>Story</ul><p>goes on</p></article>", "Story\ngoes on"),
+    ("<article><ul><li class='social'>Like<ul><li>us</ul></ul><p>Story</p></article>", "Story"),
+    ("<article><table><tr><td class=ad><p>Buy<td>Story<tr><td>goes on</table></article>", "Story\ngoes on")])
+def test_furniture_names_do_not_hide_the_article(page, text):
+    blocks, marked, _ = html_text.page_blocks(page)
+    assert marked and "\n".join(blocks) == text
+
+
 def labelled(spark, make):
     draw = random.Random(3)
     rows = [(i, make(i, draw), i % 3 == 0) for i in range(600)]

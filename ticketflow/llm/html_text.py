@@ -40,18 +40,84 @@ FURNITURE_NAMES = frozenset("ad ads advert advertisement advertising banner brea
                             "navbar navigation newsletter notice pagination popup promo related share sharing sidebar "
                             "signup social sponsor sponsored subscribe toolbar widget".split())
 
+#: Of these, the names of lists whose entries may be articles of their own.
+ENTRIES = frozenset("comment comments related".split())
+#: Elements that end where one of the named ones starts, unless an element of the last group lies between.
+_SIBLINGS = {name: (frozenset(ends.split()), frozenset(within.split())) for names, ends, within in (
+    ("li", "li", "ul ol menu table"), ("dt dd", "dt dd", "dl table"), ("td th", "td th caption", "tr table"),
+    ("tr", "tr caption colgroup", "table"), ("thead tbody tfoot", "thead tbody tfoot caption colgroup", "table"),
+    ("option optgroup", "option", "select")) for name in names.split()}
+
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Names such as has-sidebar and no-comments tell of the layout, not of the element.
+_LAYOUT = re.compile(r"(?:\b|_)(?:has|no|with|without)[-_][\w-]+")
 _LANG = re.compile(r"""\blang\s*=\s*["']?([a-zA-Z]+)""", re.I)
 
 
+def _ended_by_start(opened: list[str], name: str) -> int:
+    """Index of the open element that ends without an end tag where ``name`` starts, or their number."""
+    ends, within = _SIBLINGS.get(name, ((), ()))
+    if ends:
+        for i in range(len(opened) - 1, -1, -1):
+            if opened[i] in ends:
+                return i
+            if opened[i] in within:
+                break
+    if name not in INLINE and name not in VOID or name == "hr":
+        for i in range(len(opened) - 1, -1, -1):
+            if opened[i] == "p":
+                return i
+            if opened[i] not in INLINE:
+                break
+    return len(opened)
+
+
+def _ended_by_end(opened: list[str], name: str) -> int:
+    """Index of the open element that the end tag ``name`` ends, or -1."""
+    for i in range(len(opened) - 1, -1, -1):
+        if opened[i] == name:
+            return i
+        if name in INLINE and opened[i] not in INLINE or opened[i] == "table" and name not in ("article", "main", "body", "html"):
+            break
+    return -1
+
+
 def page_blocks(page: str) -> tuple[list[str], bool, str | None]:
-    """Blocks of text outside furniture, whether they come from a marked article, and the declared language."""
+    """Blocks of text outside furniture, whether they come from a marked article, and the declared language.
+
+    A class, id or role never hides the marked article: elements that are or
+    hold it are read after all.  An article among comments is the marked one
+    only if the page has no other.
+    """
+    kept: set[int] = set()
+    while True:
+        result, outside, hidden = _blocks(page, kept)
+        wanted = {at for at, _, kinds in hidden if "main" in kinds}
+        if not wanted and "article" not in outside:
+            wanted = {at for at, names, _ in hidden if ENTRIES.isdisjoint(names)}
+            if not wanted and "main" not in outside:
+                wanted = {at for at, _, _ in hidden}
+        if not wanted:
+            return result
+        kept |= wanted
+
+
+def _blocks(page: str, kept: set[int]) -> tuple[tuple[list[str], bool, str | None], set[str], list[tuple]]:
+    """`page_blocks` if the elements at ``kept`` are read whatever their names.
+
+    Also the kinds of article marks outside furniture, and the elements left
+    out for their names that hold such marks: place, names, kinds.
+    """
     main: list[str] = []
     other: list[str] = []
     parts: list[str] = []
-    inside: list[str] = []   # open article elements
-    skipped, depth, at, language = "", 0, 0, None
+    opened: list[str] = []
+    inside: list[int] = []   # open article elements
+    skipped = buried = -1    # the open element that is left out, and the one in it that can't hold the article
+    outside: set[str] = set()
+    hidden: list[tuple] = []
+    at, language = 0, None
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -61,43 +127,54 @@ def page_blocks(page: str) -> tuple[list[str], bool, str | None]:
 
     tag = _TAG.search(page)
     while tag:
-        if not skipped and tag.start() > at:
+        if skipped < 0 and tag.start() > at:
             parts.append(page[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if not name:
-            pass
-        elif skipped:
-            if name == skipped:
-                depth += -1 if tag[1] else 1
-                skipped = skipped if depth else ""
-        elif tag[1]:
-            if name not in INLINE:
+        if name:
+            end = _ended_by_end(opened, name) if tag[1] else _ended_by_start(opened, name)
+            if name not in INLINE and (skipped < 0 or 0 <= end < skipped):
                 close()
-            if inside and name == inside[-1]:
-                inside.pop()
-        else:
+            if 0 <= end < len(opened):
+                del opened[end:]
+                while inside and inside[-1] >= end:
+                    inside.pop()
+                skipped, buried = -1 if skipped >= end else skipped, -1 if buried >= end else buried
+        if name and not tag[1]:
             if name == "html" and language is None:
                 found = _LANG.search(tag[3])
                 language = found[1].lower() if found else None
-            names = {w for m in _NAMES.findall(tag[3]) for w in re.split(r"[^a-z]+", m.lower())} if tag[3] else ()
-            if name not in INLINE:
-                close()
-            elif name == "br":
-                parts.append(" ")
-            if name not in VOID and not tag[3].endswith("/") and name not in ("html", "body") and (
-                    name in FURNITURE or not FURNITURE_NAMES.isdisjoint(names)):
-                skipped, depth = name, 1
+            names = {w for m in _NAMES.findall(tag[3]) for w in re.split(r"[^a-z]+", _LAYOUT.sub("", m.lower()))} if tag[3] else set()
+            mark = name if name in ("article", "main") else "main" if "main" in names and "role" in tag[3].lower() else ""
+            if skipped < 0:
+                if name not in INLINE:
+                    close()
+                elif name == "br":
+                    parts.append(" ")
+            if name not in VOID and (mark or not tag[3].endswith("/")):
                 if name in RAW:  # up to its end tag, whatever looks like markup in between
-                    end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-                    at, skipped, depth = end.end() if end else len(page), "", 0
-            elif name in ("article", "main") or "main" in names and "role" in tag[3].lower():
-                inside.append(name)
+                    stop = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                    at = stop.end() if stop else len(page)
+                else:
+                    if name in FURNITURE:
+                        buried = len(opened) if buried < 0 else buried
+                        skipped = len(opened) if skipped < 0 else skipped
+                    elif skipped < 0 and name not in ("html", "body") and not FURNITURE_NAMES.isdisjoint(names) and tag.start() not in kept:
+                        skipped = len(opened)
+                        place, held = (tag.start(), names), set()
+                    if mark and skipped < 0:
+                        inside.append(len(opened))
+                        outside.add(mark)
+                    elif mark and buried < 0:
+                        if not held:
+                            hidden.append((*place, held))
+                        held.add(mark)
+                    opened.append(name)
         tag = _TAG.search(page, at)
-    if not skipped:
+    if skipped < 0:
         parts.append(page[at:])
         close()
-    return (main, True, language) if main else (other, False, language)
+    return ((main, True, language) if main else (other, False, language)), outside, hidden
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
