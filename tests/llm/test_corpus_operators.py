@@ -205,6 +205,15 @@ def test_furniture_names_do_not_hide_the_article(page, text):
     assert marked and "\n".join(blocks) == text
 
 
+def test_copies_and_quotes_are_not_furniture(spark):
+    furniture = "<p>We use small files to remember what you like on this site today</p>"
+    quote = "the bridge will be closed from Monday until the end of the month"
+    bodies = [f"{furniture}<p>{x}</p>" for x in ("one", quote, f"He said {quote} again", "four", "five")]
+    pages = [(i, "http://a.example/", b) for i, b in enumerate(bodies)] + [(i, "http://b.example/", f"<p>{quote}</p>") for i in (8, 9)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {0: "one", 1: quote, 2: f"He said {quote} again", 3: "four", 4: "five", 8: quote, 9: quote}
+
+
 def labelled(spark, make):
     draw = random.Random(3)
     rows = [(i, make(i, draw), i % 3 == 0) for i in range(600)]

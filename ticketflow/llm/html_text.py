@@ -181,8 +181,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [page_blocks(x.as_py() or "") for x in batch.column("html")]
         yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in ("page_id", "url", "key")], pa.array([f[0] for f in found], pa.list_(pa.string())),
-             pa.array([f[1] for f in found], pa.bool_())], ["page_id", "url", "key", "blocks", "marked"])
+            [*[batch.column(c) for c in ("page_id", "url")], pa.array([f[0] for f in found], pa.list_(pa.string())),
+             pa.array([f[1] for f in found], pa.bool_())], ["page_id", "url", "blocks", "marked"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,25 +216,26 @@ def _uncover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["page_id", "url", "text"])
 
 
-def extract_text(pages: DataFrame, min_pages: int = 2) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 2, share: float = 0.5) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages (page_id, url, html)``.
 
     White space within a block becomes one space; blocks are joined by line
     ends in page order.  Null, empty and text-free pages give an empty text.
-    Strings count as furniture of a host when ``min_pages`` different pages
-    hold them; pages without a URL form one host.  Other columns are ignored.
+    Strings count as furniture of a host when ``min_pages`` of its pages and
+    more than ``share`` of them hold them; pages of equal text count once.
+    Pages without a URL form one host.  Other columns are ignored.
     """
-    pages = pages.select(pages["page_id"].cast("long").alias("page_id"), "url", "html",
-                         F.xxhash64("page_id", "html").alias("key"))
-    read = saved(map_batches(pages, _read, "page_id long, url string, key long, blocks array<string>, marked boolean"))
+    pages = pages.select(pages["page_id"].cast("long").alias("page_id"), "url", "html")
+    read = saved(map_batches(pages, _read, "page_id long, url string, blocks array<string>, marked boolean"))
     marked = read.where("marked").select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-    other = read.where("not marked")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1), F.lit("")))
-    runs = map_batches(other.select(host.alias("host"), "key", F.array_join("blocks", "\n").alias("text")), _runs,
-                       "host string, key long, run long, at int")
-    shared = (runs.groupBy("host", "run").agg(F.approx_count_distinct("key").alias("n"), F.min("key").alias("a"),
-                                              F.max("key").alias("b")).where((F.col("a") < F.col("b")) & (F.col("n") >= min_pages))
-              .select("host", "run"))
+    other = (read.where("not marked").withColumn("host", host)
+             .withColumn("key", F.xxhash64("host", F.array_join("blocks", "\n"))))
+    once = other.select("host", "key", F.array_join("blocks", "\n").alias("text")).dropDuplicates(["key"])
+    runs = map_batches(once, _runs, "host string, key long, run long, at int")
+    total = once.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    shared = (runs.groupBy("host", "run").agg(F.countDistinct("key").alias("n")).where(F.col("n") >= min_pages)
+              .join(total, "host").where(F.col("n") > share * F.col("pages")).select("host", "run"))
     covered = runs.join(shared, ["host", "run"]).groupBy("key").agg(F.collect_set("at").alias("shared"))
     rest = map_batches(other.join(covered, "key", "left").select("page_id", "url", "blocks", "shared"), _uncover,
                        "page_id long, url string, text string")
