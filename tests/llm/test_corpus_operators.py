@@ -74,6 +74,17 @@ def test_similarity_groups_match_all_pairs(docs, rows, k, percent):
     assert order(map(tuple, found)) == order(components(rows, k, percent))
 
 
+def test_short_texts_that_share_a_passage_still_link(spark):
+    texts = []
+    for p in (22, 23, 33, 54):  # passages whose shingles leave a subspace empty and crowd another
+        for i in range(40):
+            text = " ".join([f"p{p}x{k}" for k in range(12)] + [f"w{p}x{i}x{k}" for k in range(5)])
+            texts += [text, f"{text} and so on"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_join.similarity_groups(docs, 5, 80).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_one_of_each_group_stays_with_all_columns(docs, rows):
     left = jaccard_join.keep_one_of_each_group(docs)
     assert left.columns == docs.columns

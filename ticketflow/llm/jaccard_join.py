@@ -63,8 +63,11 @@ def _allowed(percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _regions(h: np.ndarray, start: np.ndarray, size: np.ndarray, ring: np.ndarray, allowed: np.ndarray,
-             spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and region keys of sets in the given rings; the key's upper 7 bits are the ring."""
+             spare: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers and region keys of sets in the given rings, and how many regions each set can do without.
+
+    The key's upper 7 bits are the ring.
+    """
     parts = (allowed + 1 + spare).astype(np.uint64)
     row = np.repeat(np.arange(len(size)), size)
     x = h[np.arange(len(row)) + np.repeat(start - np.cumsum(size) + size, size)]
@@ -80,7 +83,7 @@ def _regions(h: np.ndarray, start: np.ndarray, size: np.ndarray, ring: np.ndarra
         row, part = np.append(row, np.full(len(gaps), r)), np.append(part, gaps)
         content = np.append(content, np.zeros(len(gaps), np.uint64))
     place = ring[row].astype(np.uint64) << np.uint64(40) | part
-    return row, ring[row].astype(np.uint64) << np.uint64(57) | ta.mix(content + ta.mix(place)) >> np.uint64(7)
+    return row, ring[row].astype(np.uint64) << np.uint64(57) | ta.mix(content + ta.mix(place)) >> np.uint64(7), (spare - empty)[row]
 
 
 def _sketch(h: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -120,9 +123,9 @@ def _region_finder(k: int, percent: int) -> Callable:
                     rows = np.flatnonzero((size > 0) & (allowed[at] > 0) &
                                           ((visit == 0) | (ring > 0) & (percent * size <= 100 * (borders[ring] - 1))))
                     if len(rows):
-                        r, key = _regions(h, begin[rows], size[rows], at[rows], allowed[at[rows]], spare[at[rows]])
-                        yield pa.RecordBatch.from_arrays([node.take(pa.array(rows[r])), pa.array(key.view(np.int64))],
-                                                         ["node", "region"])
+                        r, key, room = _regions(h, begin[rows], size[rows], at[rows], allowed[at[rows]], spare[at[rows]])
+                        yield pa.RecordBatch.from_arrays([node.take(pa.array(rows[r])), pa.array(key.view(np.int64)), pa.array(room)],
+                                                         ["node", "region", "room"])
 
     return find
 
@@ -202,13 +205,13 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     # set's regions outweigh its text, so one text of each set is moved and its regions are found afterwards.
     first = profile.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key")).select("key")
     cells = map_batches(texts.join(first, "key", "left_semi").dropDuplicates(["key"]).select("text"),
-                        _region_finder(shingle_words, percent), "node long, region long")
+                        _region_finder(shingle_words, percent), "node long, region long, room long")
     region = Window.partitionBy("region")
     shared = saved(cells.withColumn("crowd", F.count(F.lit(1)).over(region)).where("crowd > 1"))
-    spare = F.array(*[F.lit(int(x)) for x in _allowed(percent)[1]])
     ring = F.shiftrightunsigned("region", 57).cast("int")
-    crowded = (shared.where(F.col("crowd") > CROWD).groupBy("node", ring.alias("ring")).agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") <= spare[F.col("ring")]).select("node", "ring", F.lit(True).alias("leaves")))
+    # Linked sets may also coincide in empty subspaces, which are no regions: those use up spare ones as well.
+    crowded = (shared.where(F.col("crowd") > CROWD).groupBy("node", ring.alias("ring"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("room").alias("room")).where("n <= room").select("node", "ring", F.lit(True).alias("leaves")))
     stay = (shared.withColumn("ring", ring).join(crowded, ["node", "ring"], "left")
             .where((F.col("crowd") <= CROWD) | F.col("leaves").isNull()))
     members = saved(stay.select("node", "region", F.min("node").over(region.orderBy("node")).alias("pivot"))
