@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ticketflow.llm import (decontamination, exact_dedup, html_text, jaccard_join, line_dedup, quality, sharding,
+from ticketflow.llm import (decontamination, exact_dedup, html_text, jaccard_join, language_id, line_dedup, quality, sharding,
                             source_mixing, toxicity)
 from ticketflow.llm.components import merged_components
 from ticketflow.session import job_dir
@@ -268,6 +268,35 @@ def test_empty_tables(spark, docs):
     assert exact_dedup.deduplicate(none, exact_dedup.DigestIndex(spark, job_dir(spark, "index"))).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert html_text.extract_text(pages).count() == 0
+    assert language_id.identify_languages(pages, docs.selectExpr("text", "'en' as lang")).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    for texts in (docs, none):
+        toxic = toxicity.score_toxicity(texts, toxicity.train(texts, labels)).collect()
+        good = quality.score_quality(texts, quality.train(texts, labels)).collect()
+        assert len(toxic) == len(good) == texts.count()
+        assert all(r.score < 0.5 for r in toxic) and all(r.score == 0.5 for r in good)
+        assert toxicity.drop_toxic_documents(texts, toxicity.train(texts, labels)).count() == len(toxic)
+
+
+def test_pipeline_over_empty_tables(spark, scratch):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    for name, columns in (("documents", "doc_id long, text string, lang string, source string, n_chars long"),
+                          ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], columns).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_items_of_names_and_numbers_are_found_as_written(spark):
+    docs = spark.createDataFrame([(1, "In short: Berlin 1989 Wall, they said"), (2, "In short: Paris 1789 Wall, they said"),
+                                  (3, "2 4 6 8 10 12 and more"), (4, "3 4 6 8 10 12 and more")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Berlin 1989 Wall"), (2, "2 4 6 8 10 12")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs, bench).collect()} == {(1, 1), (3, 2)}
+
+
+def test_the_mix_does_not_depend_on_how_the_work_is_divided(spark, docs, monkeypatch):
+    one = sorted(map(str, source_mixing.mix_sources(docs).collect()))
+    monkeypatch.setattr(source_mixing, "CELL_ROWS", 3)
+    assert sorted(map(str, source_mixing.mix_sources(docs).collect())) == one
 
 
 def test_components_grow_by_later_edges(spark):

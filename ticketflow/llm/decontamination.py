@@ -23,7 +23,7 @@ from ticketflow.llm import text_arrays as ta
 from ticketflow.llm.storage import map_batches, packed, saved, table
 
 FILTER_BYTES = 1 << 20
-#: Words that must stay words in a window; more placeholders say too little.
+#: Ordinary words without which a window's placeholders say too little; it then has to match word for word.
 LEAST_WORDS = 2
 #: Words in a row that give an item away, however long the rest of it is.
 PASSAGE_WORDS = 13
@@ -128,27 +128,28 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return shape, np.where(slot, value | np.uint64(1), np.uint64(0)), value, first
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, n: int, telling: bool) -> tuple[np.ndarray, ...]:
+def _windows(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
     """Row, position, hash and first slot of each window of ``n`` templates, and the slots.
 
     Windows with names come twice, the second time with the names as ordinary
-    words.  ``telling`` leaves out windows of too few ordinary words.
+    words.  Windows of too few ordinary words come once, as they are written.
     """
     shape, slot, value, first = templates(data, offsets)
     count = np.maximum(np.diff(first) - n + 1, 0)
     row = np.repeat(np.arange(len(count)), count)
     at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     start = at + first[:-1][row]
-    if telling:
-        plain = np.concatenate(([0], np.cumsum(slot == 0)))
-        some = plain[start + n] - plain[start] >= min(LEAST_WORDS, n)
-        row, at, start = row[some], at[some], start[some]
+    plain = np.concatenate(([0], np.cumsum(slot == 0)))
+    bare = plain[start + n] - plain[start] < min(LEAST_WORDS, n)
+    few, row, at, start = (row[bare], at[bare], start[bare]), row[~bare], at[~bare], start[~bare]
     name = shape == _NAME
     names = np.concatenate(([0], np.cumsum(name)))
     again = np.flatnonzero(names[start + n] > names[start])
     row, at = np.append(row, row[again]), np.append(at, at[again])
-    start = np.append(start, start[again] + len(shape))
-    shape, slot = np.append(shape, np.where(name, value, shape)), np.append(slot, np.where(name, np.uint64(0), slot))
+    row, at = np.append(row, few[0]), np.append(at, few[1])
+    start = np.concatenate((start, start[again] + len(shape), few[2] + 2 * len(shape)))
+    shape = np.concatenate((shape, np.where(name, value, shape), value))
+    slot = np.concatenate((slot, np.where(name, np.uint64(0), slot), np.zeros(len(slot), np.uint64)))
     h = np.full(len(start), n, np.uint64)
     for i in range(n):
         h = (h ^ shape[start + i]) * np.uint64(0x9E3779B97F4A7C15)
@@ -162,7 +163,7 @@ def _window_reader(lengths: list[int], known, id_name: str) -> Callable:
         for batch in batches:
             for a, b, data, offsets in ta.slices(batch.column("text")):
                 for n in lengths:
-                    row, at, h, start, slot = _windows(data, offsets, n, telling=bits is None)
+                    row, at, h, start, slot = _windows(data, offsets, n)
                     if bits is not None:
                         place = h % np.uint64(8 * FILTER_BYTES)
                         some = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -206,8 +207,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     least), or ``PASSAGE_WORDS`` of its words in a row.
 
     ``docs (doc_id, text)``, ``benchmark (item_id, text)``.  Items shorter than
-    ``window`` words are looked for as a whole; items of fewer than two
-    ordinary words cannot be found.  ``key`` is the document's, as in
+    ``window`` words are looked for as a whole, and where an item has fewer
+    than two ordinary words in a window, its numbers, names and units must be
+    the same.  ``key`` is the document's, as in
     `storage.packed`.  Null and empty texts match nothing; repeated rows give
     one result; rows without an id are compared like others.
     """

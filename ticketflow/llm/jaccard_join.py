@@ -45,6 +45,8 @@ RING_RATIO = 1.3
 CROWD = 16
 #: 64-bit words of a sketch. Its bins must outnumber the shingles in which texts of usual length may differ.
 SKETCH_WORDS = 16
+#: Least region keys that a set carries, to tell which of their common regions reports a pair.
+FIRST_REGIONS = 16
 _LARGEST_SET = 1 << 40
 
 
@@ -230,10 +232,14 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80
                          F.expr("size_a + size_b - 2 * common").alias("away"))
     left = saved(placed.join(mixed.select("region"), "region", "left_semi").join(away, ["pivot", "node"], "left")
                  .join(sketches, "node").drop("pivot"))
+    # A pair that shares many regions is reported in the least of them, if both sets' first ones show it.
+    first = left.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("region")), 1, FIRST_REGIONS).alias("first"))
+    left = left.join(first, "node")
     right = left.toDF(*[c if c == "region" else f"{c}_2" for c in left.columns])
     # away: in how many shingles a member differs from the pivot, where that was measured.
     window = f"""node < node_2 and root != root_2 and {near} and coalesce(
-        {100 + percent}L * abs(away - away_2) <= {100 - percent}L * (size + size_2), true)"""
+        {100 + percent}L * abs(away - away_2) <= {100 - percent}L * (size + size_2), true)
+        and coalesce(array_min(array_intersect(first, first_2)), region) = region"""
     rest = left.join(right, "region").where(window).select(F.col("node").alias("a"),
                                                            F.col("node_2").alias("b")).distinct()
     rest = saved(rest)

@@ -87,7 +87,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     ``docs (text, lang)`` are texts of known language; the answer is one of
     theirs, null if there are none.  Null or empty pages rest on the markup
     and the host alone; pages without a URL share one prior.  Ties go to the
-    language first in the alphabet.
+    language first in the alphabet.  No pages give an empty result.
     """
     languages, models = triple_models(docs)
     pages = pages.select(pages["page_id"].cast("long").alias("page_id"), "url", "html")
@@ -106,7 +106,8 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     def sums(by: str) -> DataFrame:
         return rows.groupBy(by).agg(F.array(*[F.sum(F.col("p")[i]) for i in each]).alias(f"{by}_sums"))
 
-    everywhere = rows.agg(F.array(*[F.sum(F.col("p")[i]) for i in each])).first()[0] or [0.0] * len(languages)
+    everywhere = rows.agg(F.array(*[F.sum(F.col("p")[i]) for i in each])).first()[0]
+    everywhere = [x or 0.0 for x in everywhere]  # the sums are null without pages
     joined = rows.join(sums("host"), "host").join(sums("suffix"), "suffix").join(sums("declared"), "declared")
     n = sum(everywhere)
     scores = []

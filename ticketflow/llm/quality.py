@@ -107,12 +107,16 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Discriminant:
-    """Fits on at most ``most`` documents of each class of ``labels (doc_id, label)``."""
+    """Fits on at most ``most`` documents of each class of ``labels (doc_id, label)``.
+
+    Without labelled documents every text scores one half.
+    """
     sample = labelled_sample(docs, labels, (most, most))
     rows = map_batches(sample.select("text", F.col("label").cast("int").alias("label")), _measure,
                        "label int, x array<double>").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        n = len(_KINDS) + 6
+        return Discriminant(np.zeros(n), np.ones(n), np.zeros((2, n)), np.zeros((2, n, n)), np.zeros(2))
     return fit_discriminant(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows]))
 
 

@@ -1,7 +1,7 @@
 """Mixes sources to target weights by systematic sampling.
 
 Every document of a source gets the same expected number of copies: the
-source's target size over its size.  Summed up in order of size, from one
+source's target size over its size.  Summed up in order of size class, from one
 random offset on, these expectations cross whole numbers; a document is taken
 once for each crossing.  Neighbours in the order are of similar size, so that
 what a source yields stays within about one document of its target.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.llm.storage import packed, saved, table
 
-#: Documents that are ranked together in one task.
+#: Documents that are ranked together in one task. It only divides the work; the order is the same for any value.
 CELL_ROWS = 1_000_000
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -45,21 +45,21 @@ def copies_to_take(rows: DataFrame, weights: list[float], share: float, most: fl
     """Adds ``source_size``, ``target`` and ``copies`` to ``rows (key, source, size, ...)``."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
-    # Cells follow the size; one with many rows is dealt out further by hash.
+    # Cells follow the size class, then a hash; a class of many rows is cut into ranges of that hash.
     rows = rows.withColumn("bin", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
     cells = (rows.groupBy("source", "bin").agg(F.count(F.lit(1)).alias("n"))
              .select(F.col("source").alias("of"), F.col("bin").alias("of_bin"),
                      F.ceil(F.col("n") / CELL_ROWS).alias("parts")))
-    draw = F.xxhash64(F.lit(seed), "key")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 1)
     rows = (rows.join(cells, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("of_bin")))
             .drop("of", "of_bin").withColumn("draw", draw)
-            .withColumn("part", F.pmod(F.xxhash64(F.lit(seed + 1), "key"), "parts")).drop("parts"))
+            .withColumn("part", F.floor(F.col("draw") / float(1 << 63) * F.col("parts"))).drop("parts"))
     before = Window.partitionBy("source").orderBy("bin", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("source", "bin", "part").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
               .select(F.col("source").alias("of"), F.col("bin").alias("of_bin"), F.col("part").alias("of_part"), "start"))
     starts = starts.join(targets.withColumnRenamed("of", "of_source"), F.col("of").eqNullSafe(F.col("of_source")))
-    cell = Window.partitionBy("source", "bin", "part").orderBy("size", "draw", "key")
+    cell = Window.partitionBy("source", "bin", "part").orderBy("draw", "key")
     rank = F.col("start") + F.col("place") - 1
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed + 2), "source"), F.lit(1 << 30)) / float(1 << 30)

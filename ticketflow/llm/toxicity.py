@@ -30,6 +30,10 @@ DECAY = 0.6
 #: Distances of a triple's second and third byte from its first, and from its second.
 STEPS = [(a, b) for a in range(1, 5) for b in range(1, 5) if a + b <= 5]
 LANDMARKS = 128
+#: Most toxic strings, clean strings and clean strings near the border that the machine is trained on.
+MOST_STRINGS = (4_000, 20_000, 10_000)
+#: Log odds of a toxic document where nothing is known.
+NOTHING_KNOWN = -2.0
 #: A telling string is found in toxic documents at least this often; milder leanings follow language or topic.
 PURITY = 0.8
 _START, _END = 2, 3
@@ -244,43 +248,55 @@ def _separate(toxic: dict[bytes, int], clean: list[bytes], hard: list[bytes]) ->
     return StringMachine(z.T.astype(float) @ (root @ w[:-1]), float(w[-1]))
 
 
-def fit_machine(texts: pa.Array, label: np.ndarray, weight: tuple[float, float] = (1.0, 1.0)) -> StringMachine:
-    """Trains on whole texts with labels 0 and 1; ``weight``: what a document of each class counts for."""
+def fit_machine(texts: pa.Array, label: np.ndarray, weight: tuple[float, float] = (1.0, 1.0),
+                most_strings: tuple[int, int, int] = MOST_STRINGS) -> StringMachine:
+    """Trains on whole texts with labels 0 and 1.
+
+    ``weight``: what a document of each class counts for.  ``most_strings``
+    bounds the training: the toxic strings that tell most are taken, and
+    clean ones evenly from all.
+    """
     toxic, clean = _telling_strings(texts, label)
     if not toxic or not clean:
         return StringMachine(np.zeros(BINS), 0.0, 0.0, float(np.log((weight[1] * label.sum() + 1) / (weight[0] * (1 - label).sum() + 1))))
-    toxic, clean = dict(list(toxic.items())[:4000]), clean[:: max(1, len(clean) // 20_000)]
+    toxic, clean = dict(list(toxic.items())[:most_strings[0]]), clean[:: max(1, -(-len(clean) // most_strings[1]))]
     model = _separate(toxic, clean, [])
     for _ in range(2):  # clean words that look toxic so far teach most
         hard = sorted(_mistaken(model, texts, label) - set(toxic))
-        model = _separate(toxic, clean, hard[:: max(1, len(hard) // 10_000)])
+        model = _separate(toxic, clean, hard[:: max(1, -(-len(hard) // most_strings[2]))])
     worst = np.concatenate([model.worst(data, offsets) for _, _, data, offsets in ta.slices(texts)])
     model.slope, model.shift = fit_sigmoid(worst, label, np.where(label == 1, weight[1], weight[0]))
     return model
 
 
-def _fitter(counts: tuple[int, int]) -> Callable:
+def _fitter(counts: tuple[int, int], most_strings: tuple[int, int, int]) -> Callable:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = pa.Table.from_batches(list(batches)).combine_chunks()
         label = sample.column("label").to_numpy().astype(np.int64)
         n = np.maximum(np.bincount(label, minlength=2), 1)
         text = pa.concat_arrays([c.cast(pa.large_string()) for c in sample.column("text").chunks])
-        model = fit_machine(text, label, (counts[0] / n[0], counts[1] / n[1]))
+        model = fit_machine(text, label, (counts[0] / n[0], counts[1] / n[1]), most_strings)
         yield pa.RecordBatch.from_arrays([pa.array([model.weights.tolist()]), *[pa.array([float(x)]) for x in (
             model.bias, model.slope, model.shift)]], ["weights", "bias", "slope", "shift"])
 
     return fit
 
 
-def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 6000) -> StringMachine:
-    """Fits on a bounded sample of the documents in ``labels (doc_id, label)``, in one task on an executor."""
+def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 6000,
+          most_strings: tuple[int, int, int] = MOST_STRINGS) -> StringMachine:
+    """Fits on a bounded sample of the documents in ``labels (doc_id, label)``, in one task on an executor.
+
+    At most ``most_toxic`` and ``most_clean`` documents of each class are
+    read, and ``most_strings`` bounds what is learned from (see
+    `fit_machine`).  Without labelled documents no text counts as toxic.
+    """
     counts = dict(labels.where("doc_id is not null and label in (0, 1)").distinct().groupBy("label").count().collect())
     sample = labelled_sample(docs, labels, (most_clean, most_toxic)).select("text", F.col("label").cast("int").alias("label"))
     sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
-    found = map_batches(sample, _fitter((counts.get(0, 0), counts.get(1, 0))),
+    found = map_batches(sample, _fitter((counts.get(0, 0), counts.get(1, 0)), most_strings),
                         "weights array<double>, bias double, slope double, shift double").first() if counts else None
     if found is None:
-        raise ValueError("no labelled documents to learn from")
+        return StringMachine(np.zeros(BINS), 0.0, 0.0, NOTHING_KNOWN)
     return StringMachine(np.array(found["weights"]), found["bias"], found["slope"], found["shift"])
 
 
