@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ticketflow.sinks.stored_table import archive_table, item_table
 from ticketflow.sources.tables import FAILURE_LOG_SCHEMA, STREAM_SCHEMA
 from ticketflow.streaming import jobs
 from tests.test_decode import event
@@ -49,7 +50,7 @@ def test_triage_restart_gives_same_rows_and_one_alert_per_ticket(spark, scratch)
     assert len(outbox) == len({r.key for r in outbox}) == 3
     fails = spark.read.parquet(os.path.join(out, "failures")).collect()
     assert [(f.key, f.stage) for f in fails] == [("k", "decode")]
-    items = jobs.triage_items(spark.read.parquet(os.path.join(out, "items"))).collect()
+    items = item_table(spark, os.path.join(out, "items")).read().collect()
     assert len(items) == 6 and all(sorted(i.sentiment_score) == ["Mixed", "Negative", "Neutral", "Positive"]
                                    for i in items)
 
@@ -58,9 +59,9 @@ def test_current_items_keep_latest_event_of_hot_id(spark, scratch):
     src = os.path.join(scratch, "src")
     write_files(spark, src, [stream_rows(0, 3, hot=True), stream_rows(3, 3, hot=True)], STREAM_SCHEMA)
     stream = spark.readStream.schema(STREAM_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-    log, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
-    jobs.run_current_items(stream, log, ck)
-    items = jobs.current_items(spark.read.parquet(log)).collect()
+    table, ck = os.path.join(scratch, "items"), os.path.join(scratch, "ck")
+    jobs.run_current_items(stream, table, ck)
+    items = item_table(spark, table).read().collect()
     assert [(r.ticket_id, r.seq_no) for r in items] == [("TKT-20250301-1000", 5)]
 
 
@@ -93,18 +94,32 @@ def test_event_counts_match_batch_counts(spark, scratch):
     assert got == {"TicketSubmitted": 4, "(undecodable)": 1, "(none)": 1}
 
 
-def test_compacted_items_equal_full_fold(spark, scratch):
+def test_items_after_many_batches_equal_those_after_one(spark, scratch):
     src = os.path.join(scratch, "src")
     write_files(spark, src, [stream_rows(0, 3), stream_rows(3, 3, hot=True), stream_rows(6, 2, hot=True)],
                 STREAM_SCHEMA)
-    stream = spark.readStream.schema(STREAM_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-    log, ck, snap = (os.path.join(scratch, n) for n in ("log", "ck", "snap"))
-    jobs.run_current_items(stream, log, ck)
-    full = sorted(tuple(r) for r in jobs.current_items(spark.read.parquet(log).drop("batch_id")).collect())
-    assert jobs.compact_items(spark, log, snap) >= 0
-    again = sorted(tuple(r) for r in jobs.items_since(spark, log, snap).collect())
-    assert len(full) == 3, full
-    assert full == again, (full, again)
+    found = []
+    for name, files in (("many", 1), ("one", 100)):
+        stream = spark.readStream.schema(STREAM_SCHEMA).option("maxFilesPerTrigger", files).parquet(src)
+        table, ck = os.path.join(scratch, name), os.path.join(scratch, f"{name}_ck")
+        jobs.run_current_items(stream, table, ck)
+        found.append(sorted(map(str, item_table(spark, table).read().collect())))
+    assert len(found[0]) == 3 and found[0] == found[1]
+
+
+def test_two_triage_batches_leave_one_item_and_one_object_per_ticket_and_day(spark, scratch):
+    src = os.path.join(scratch, "src")
+    next_day = [(s, k, v, t + dt.timedelta(days=1)) for s, k, v, t in stream_rows(9, 1, hot=True)]
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for rows in (stream_rows(0, 2, hot=True) + stream_rows(2, 1), stream_rows(5, 2, hot=True) + next_day):
+        write_files(spark, src, [rows], STREAM_SCHEMA)
+        jobs.run_triage(spark.readStream.schema(STREAM_SCHEMA).parquet(src), out, ck)
+    items = item_table(spark, f"{out}/items").read().collect()
+    assert sorted((r.ticket_id, r.seq_no) for r in items) == [("TKT-20250301-1000", 9), ("TKT-20250301-1002", 2)]
+    objects = archive_table(spark, f"{out}/archive").read().collect()
+    assert sorted((r.object_key, r.processed_at.second) for r in objects) == [
+        ("tickets/2025/03/01/ticket_TKT-20250301-1000.json", 6), ("tickets/2025/03/01/ticket_TKT-20250301-1002.json", 2),
+        ("tickets/2025/03/02/ticket_TKT-20250301-1000.json", 9)]
 
 
 class Replier:

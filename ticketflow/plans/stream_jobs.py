@@ -8,10 +8,15 @@ available (``availableNow``), and returns the final state it maintained.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketflow.operators.model_calls import latest_answers_by_ticket
+from ticketflow.schemas import ITEM_NAMES
 from ticketflow.session import job_dir
-from ticketflow.sources.tables import (FAILURE_LOG, FAILURE_LOG_SCHEMA, STREAM_SCHEMA, TICKET_STREAM,
-                                       stream_table)
+from ticketflow.sinks.outbox import folder_exists
+from ticketflow.sinks.stored_table import item_table
+from ticketflow.sources.tables import (FAILURE_LOG, FAILURE_LOG_SCHEMA, MODEL_CALLS, STREAM_SCHEMA, TICKET_ITEMS, TICKET_STREAM,
+                                       read_table, stream_table)
 from ticketflow.streaming import jobs
 
 
@@ -38,8 +43,27 @@ def current_items_from_stream(spark: SparkSession, tables_dir: str, run_dir: str
     """Ticket fields upserted by ticket id from the stream; the latest arriving valid event wins."""
     run = run_dir or job_dir(spark, "current_items")
     stream = stream_table(spark, tables_dir, TICKET_STREAM, STREAM_SCHEMA, max_files_per_trigger)
-    jobs.run_current_items(stream, f"{run}/items_log", f"{run}/checkpoint")
-    return jobs.current_items(spark.read.parquet(f"{run}/items_log"))
+    jobs.run_current_items(stream, f"{run}/items", f"{run}/checkpoint")
+    return item_table(spark, f"{run}/items").read().select("ticket_id", "seq_no", *ITEM_NAMES[1:8])
+
+
+def maintain_current_tickets(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current-ticket table after triaging the stream: each ticket's latest triaged event replaces its item.
+
+    Starts from ``ticket_items`` when the run folder has no table yet, else
+    from the table there.
+    """
+    run = run_dir or job_dir(spark, "current_tickets")
+    table = item_table(spark, f"{run}/items")
+    if not folder_exists(spark, f"{run}/items/manifest"):
+        order = [F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("long").alias("seq_no")]
+        table.merge(read_table(spark, tables_dir, TICKET_ITEMS).select(*ITEM_NAMES, *order))
+    path = job_dir(spark, "answers")
+    latest_answers_by_ticket(read_table(spark, tables_dir, MODEL_CALLS)).write.parquet(path)
+    stream = stream_table(spark, tables_dir, TICKET_STREAM, STREAM_SCHEMA, max_files_per_trigger)
+    jobs.run_ticket_maintenance(stream, spark.read.parquet(path), f"{run}/items", f"{run}/failures", f"{run}/checkpoint")
+    return table.read().select(*ITEM_NAMES)
 
 
 def triage_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -81,6 +105,23 @@ FROM valid QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY arrived_at
 """
 
 
+def _maintain_sql() -> str:
+    from ticketflow.plans.ticket_jobs import _score_sql, _valid_and_answers_sql
+    return _valid_and_answers_sql() + f"""
+, win AS (SELECT * FROM enriched WHERE sentiment IS NOT NULL AND response IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY arrived_at DESC, seq_no DESC) = 1)
+SELECT ticket_id, submitted_at, full_name AS customer_name, email AS customer_email, product, issue_type, subject, description,
+  sentiment, MAP {{'Mixed': {_score_sql('score_mixed')}, 'Negative': {_score_sql('score_negative')},
+                   'Neutral': {_score_sql('score_neutral')}, 'Positive': {_score_sql('score_positive')}}} AS sentiment_score,
+  response AS response_text, priority, priority_reasoning
+FROM win
+UNION ALL SELECT * FROM ticket_items i WHERE NOT EXISTS (SELECT 1 FROM win WHERE win.ticket_id = i.ticket_id)
+"""
+
+
+MAINTAIN_CURRENT_TICKETS_SQL = _maintain_sql()
+
+
 def _triage_sql() -> str:
     from ticketflow.operators.rules import (ESCALATION_WINDOWS, NEGATIVE_CUES, POSITIVE_CUES,
                                             PRIORITY_REASONS, RULE_PRIORITIES)

@@ -60,28 +60,3 @@ def write_archive(rows: DataFrame, path: str) -> None:
      .option("ignoreNullFields", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .json(path))
-
-
-def write_archive_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's archive objects under its own ``batch_id`` folders.
-
-    Replaying the batch replaces exactly its own day folders; readers keep
-    the latest object per key across batches (``latest_archive``).
-    """
-    (rows.withColumn("year", F.year("processed_at"))
-     .withColumn("month", F.month("processed_at"))
-     .withColumn("day", F.dayofmonth("processed_at"))
-     .withColumn("batch_id", F.lit(batch_id))
-     .transform(spread_by_day)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day", "batch_id")
-     .option("ignoreNullFields", "false")
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-     .json(path))
-
-
-def latest_archive(objects: DataFrame) -> DataFrame:
-    """One object per archive key: the row of the latest batch (then latest processing time)."""
-    cols = [c for c in objects.columns if c not in ("object_key", "year", "month", "day", "batch_id")]
-    return (objects.groupBy("object_key")
-            .agg(F.max_by(F.struct(*cols), F.struct("batch_id", "processed_at")).alias("_w"))
-            .select("object_key", "_w.*"))

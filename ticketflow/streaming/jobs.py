@@ -16,16 +16,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.timefmt import instant_to_ntz
+from ticketflow.functions.timefmt import instant_to_ntz, iso_to_ntz
 from ticketflow.operators.alerts import ALERT_SUBJECT, alert_message, failure_alarm_message
 from ticketflow.operators.decode import (DECODE_ERROR, MISSING_ERROR_PREFIX, decode_records,
                                          missing_fields, submitted_only)
+from ticketflow.operators.enrich import item_rows, score_map, with_answers
 from ticketflow.operators.rules import (priority_rule, rule_priority, rule_reason, rule_reply,
                                         with_cue_sentiment)
-from ticketflow.schemas import REQUIRED_EVENT_FIELDS, WAREHOUSE_NAMES
-from ticketflow.sinks.archive import archive_rows, write_archive_batch
+from ticketflow.schemas import REQUIRED_EVENT_FIELDS, SCORE_COLUMNS, WAREHOUSE_NAMES
+from ticketflow.sinks.archive import archive_rows
 from ticketflow.sinks.keyed import write_batch
 from ticketflow.sinks.outbox import append_once
+from ticketflow.sinks.stored_table import archive_table, item_table
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
@@ -117,10 +119,6 @@ def alarm_table(log: DataFrame, threshold: int = 0) -> DataFrame:
 
 
 # --------------------------------------------------------------------- current items
-ITEM_FIELDS = ["seq_no", "arrived_at", "submitted_at", "customer_name", "customer_email", "product",
-               "issue_type", "subject", "description"]
-
-
 def valid_events(decoded: DataFrame) -> DataFrame:
     cond = F.lit(True)
     for _, c in REQUIRED_EVENT_FIELDS:
@@ -128,59 +126,40 @@ def valid_events(decoded: DataFrame) -> DataFrame:
     return submitted_only(decoded).filter(cond)
 
 
-def run_current_items(stream: DataFrame, log_dir: str, checkpoint: str, **trigger) -> None:
-    """Upsert ticket fields by ticket id: each batch's winners are merged on read.
+def run_current_items(stream: DataFrame, table_dir: str, checkpoint: str, **trigger) -> None:
+    """Merge each batch's ticket fields into the stored current-ticket table (`sinks.stored_table.item_table`).
 
-    Copies of a record are identical, so a redelivered record cannot change
-    the winner and needs no streaming state.
+    Attributes that only a model can give stay null.  A redelivered record
+    is the same version again and changes nothing.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        ev = valid_events(decode_records(batch)).select(
-            "ticket_id", "seq_no", "arrived_at", "submitted_at",
-            F.col("full_name").alias("customer_name"), F.col("email").alias("customer_email"),
-            "product", "issue_type", "subject", "description")
-        winners = (ev.groupBy("ticket_id")
-                   .agg(F.max_by(F.struct(*ITEM_FIELDS), F.struct("arrived_at", "seq_no")).alias("_w"))
-                   .select("ticket_id", "_w.*"))
-        write_batch(winners, log_dir, batch_id)
+        table = item_table(batch.sparkSession, table_dir)
+        events = valid_events(decode_records(batch)).select(
+            "*", F.col("full_name").alias("customer_name"), F.col("email").alias("customer_email"))
+        table.merge(events.select(*[(F.col(f.name) if f.name in events.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                                    for f in table.schema.fields]))
     run_available(stream, process, checkpoint, no_data_batches=False, **trigger)
 
 
-def current_items(log: DataFrame, keep_order: bool = False) -> DataFrame:
-    """The stored table: latest arriving valid event per ticket id.
+def run_ticket_maintenance(stream: DataFrame, answers: DataFrame, table_dir: str, failures_dir: str, checkpoint: str,
+                           **trigger) -> None:
+    """Keep the stored current-ticket table up to date with the triaged tickets of a stream.
 
-    ``log`` holds per-batch winners (and possibly a compacted snapshot).
-    With ``keep_order`` the ``arrived_at`` of each winner is kept, which a
-    snapshot needs so that later batches can still be folded into it.
+    ``answers`` holds each ticket's sentiment and reply
+    (`model_calls.latest_answers_by_ticket`).  A ticket that lacks either has
+    failed triage: it becomes a failure row and leaves its stored item as it is.
     """
-    fields = [c for c in ITEM_FIELDS if keep_order or c != "arrived_at"]
-    return (log.groupBy("ticket_id")
-            .agg(F.max_by(F.struct(*fields), F.struct("arrived_at", "seq_no")).alias("_w"))
-            .select("ticket_id", "_w.*"))
-
-
-def compact_items(spark, log_dir: str, snapshot_dir: str) -> int:
-    """Fold the item log into a new snapshot folder; returns the last batch id folded.
-
-    Readers then fold the snapshot with only the batches written after it
-    (``items_since``), so a read no longer scans every batch ever written.
-    The folder being read is never overwritten: each snapshot is new.
-    """
-    log = spark.read.parquet(log_dir)
-    last = log.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return -1
-    folded = current_items(log.filter(F.col("batch_id") <= last).drop("batch_id"), keep_order=True)
-    folded.withColumn("batch_id", F.lit(last)).write.parquet(snapshot_dir)
-    return int(last)
-
-
-def items_since(spark, log_dir: str, snapshot_dir: str) -> DataFrame:
-    """Current items from a snapshot plus the batches written after it."""
-    snap = spark.read.parquet(snapshot_dir)
-    last = snap.agg(F.max("batch_id")).first()[0]
-    newer = spark.read.parquet(log_dir).filter(F.col("batch_id") > F.lit(last))
-    return current_items(snap.unionByName(newer).drop("batch_id"))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        items = item_rows(with_answers(valid_events(decode_records(batch)), answers), "arrived_at")
+        items = spark.read.parquet(write_batch(items, f"{failures_dir.rstrip('/')}_staging", batch_id))
+        done = F.col("sentiment").isNotNull() & F.col("response_text").isNotNull()
+        item_table(spark, table_dir).merge(items.where(done))
+        stage = F.when(F.col("sentiment").isNull(), "detect_sentiment").otherwise("generate_response")
+        write_batch(items.where(~done).dropDuplicates(["seq_no"])
+                    .select(F.col("ticket_id").alias("key"), stage.alias("stage"), F.lit("no usable model answer").alias("error"),
+                            instant_to_ntz(F.col("arrived_at")).alias("failed_at")), failures_dir, batch_id)
+    run_available(stream, process, checkpoint, no_data_batches=False, **trigger)
 
 
 # --------------------------------------------------------------------- triage
@@ -290,7 +269,7 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=No
     """The triage workflow as one streaming query.
 
     Per micro-batch: enrich once and stage the result (model answers are
-    never recomputed), upsert current items, write the dated archive and
+    never recomputed), merge it into the current-ticket table and the dated archive, write
     the failures, and only then append alerts for exact ``HIGH`` tickets.
     Sentiment, priority and reply come from the rule backends; with
     ``reply_client`` (a client factory) the reply, priority and reasoning
@@ -307,15 +286,13 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=No
         staged = spark.read.parquet(write_batch(triaged, f"{base}/staging", batch_id))
         valid = staged.filter(F.coalesce(F.col("valid"), F.lit(False)))
         items = valid.select(
-            "ticket_id", "seq_no", "submitted_at", F.col("customer_full_name").alias("customer_name"),
-            "customer_email", "product", "issue_type", "subject", "description", "sentiment",
-            "sentiment_score_mixed", "sentiment_score_negative", "sentiment_score_neutral",
-            "sentiment_score_positive", "response_text", "priority", "priority_reasoning",
-            "processed_at")
-        write_batch(items, f"{base}/items", batch_id)
-        archived = archive_rows(valid.select(*WAREHOUSE_NAMES).withColumn(
-            "submitted_at", F.col("submitted_at").try_cast("timestamp").cast("timestamp_ntz")))
-        write_archive_batch(archived, f"{base}/archive", batch_id)
+            "ticket_id", "submitted_at", F.col("customer_full_name").alias("customer_name"), "customer_email", "product",
+            "issue_type", "subject", "description", "sentiment",
+            score_map(*[F.col(c) for c in SCORE_COLUMNS]).alias("sentiment_score"), "response_text", "priority",
+            "priority_reasoning", F.col("processed_at").cast("timestamp").alias("arrived_at"), "seq_no")
+        item_table(spark, f"{base}/items").merge(items)
+        archive_table(spark, f"{base}/archive").merge(archive_rows(valid.select(*WAREHOUSE_NAMES).withColumn(
+            "submitted_at", iso_to_ntz(F.col("submitted_at")))))
         write_batch(staged.filter(F.coalesce(F.col("failed"), F.lit(False)))
                     .select(F.col("partition_key").alias("key"), "stage", "error", "failed_at"),
                     f"{base}/failures", batch_id)
@@ -330,32 +307,6 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=No
     run_available(stream, process, checkpoint, no_data_batches=False, **trigger)
 
 
-TRIAGE_ITEM_FIELDS = ["submitted_at", "customer_name", "customer_email", "product", "issue_type",
-                      "subject", "description", "sentiment", "sentiment_score_mixed",
-                      "sentiment_score_negative", "sentiment_score_neutral",
-                      "sentiment_score_positive", "response_text", "priority", "priority_reasoning"]
-
-
-def triage_items(log: DataFrame) -> DataFrame:
-    """The current-ticket store written by the triage: one 13-attribute item per ticket.
-
-    The last processed version wins (then the later submission, then a hash
-    of the row, so ties settle the same way on every read); scores become
-    the four-key map.  ``max_by`` over the batches is a partial aggregate.
-    """
-    from ticketflow.operators.enrich import score_map
-    order = F.struct("processed_at", "submitted_at", F.xxhash64(*TRIAGE_ITEM_FIELDS).alias("_h"))
-    latest = (log.groupBy("ticket_id")
-              .agg(F.max_by(F.struct(*TRIAGE_ITEM_FIELDS), order).alias("_w"))
-              .select("ticket_id", "_w.*"))
-    return latest.select(
-        "ticket_id", "submitted_at", "customer_name", "customer_email", "product", "issue_type",
-        "subject", "description", "sentiment",
-        score_map(F.col("sentiment_score_mixed"), F.col("sentiment_score_negative"),
-                  F.col("sentiment_score_neutral"), F.col("sentiment_score_positive")).alias("sentiment_score"),
-        "response_text", "priority", "priority_reasoning")
-
-
 def triage_output(staging: DataFrame) -> DataFrame:
     """Processed rows of all staged batches, one per distinct valid record."""
     valid = staging.filter(F.coalesce(F.col("valid"), F.lit(False)))
