@@ -24,6 +24,15 @@ def item_event(df: DataFrame):
         ).alias("data"))
 
 
+def ticket_event(df: DataFrame):
+    """Event struct for a synthetic ticket with separate name fields."""
+    return F.struct(
+        F.col("eventName"), F.col("ticket_id").alias("ticketId"), F.col("submitted_at").alias("submittedAt"),
+        F.struct("subject", "description",
+                 F.struct("first_name", "last_name", "full_name", "email", "company").alias("customer_contact_information"),
+                 F.struct("product", "issue_type").alias("product_issue_information")).alias("data"))
+
+
 def to_json_bytes(event) -> "F.Column":
     """UTF-8 JSON bytes of a struct, nulls written as JSON null."""
     return F.encode(F.to_json(event, {"ignoreNullFields": "false"}), "UTF-8")

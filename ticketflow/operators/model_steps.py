@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.operators.enrich import with_response_prompt
 from ticketflow.operators.inference import STEP_SETTINGS, complete
-from ticketflow.operators.model_calls import with_answer
+from ticketflow.operators.model_calls import SYNTHESIS_FIELDS, with_answer
 from ticketflow.operators.prompts import evaluation_prompt
 from ticketflow.schemas import CRITERIA
 from ticketflow.session import job_dir
@@ -58,6 +58,18 @@ def replies_with_client(inputs: DataFrame, client_factory: Callable[[], object],
     return _split(answered, "generate_response", "ticket_id", ["response", "priority", "priority_reasoning"])
 
 
+def tickets_with_client(prompts: DataFrame, client_factory: Callable[[], object], key: str = "row_id",
+                        **call_options) -> tuple[DataFrame, DataFrame]:
+    """Tickets that a live model writes for ``prompts (row_id, prompt)``, one call each.
+
+    Returns ``(tickets, failures)``: tickets carry ``key``, ``called_at`` and the
+    answer's fields; unusable answers become failure rows with stage ``synthesis``.
+    """
+    asked = prompts.select(key, "prompt", F.current_timestamp().alias("called_at"))
+    answered = _answers(asked, client_factory, "synthesis", (key, "called_at"), **call_options)
+    return _split(answered, "synthesis", key, [name for name, _ in SYNTHESIS_FIELDS])
+
+
 def verdicts_with_client(rows: DataFrame, client_factory: Callable[[], object],
                          **call_options) -> tuple[DataFrame, DataFrame]:
     """Judge stored replies with a live model; returns ``(verdicts, failures)``.

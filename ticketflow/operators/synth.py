@@ -140,6 +140,19 @@ def rule_ticket_content(df: DataFrame, seed: int) -> DataFrame:
               .withColumn("company", company))
 
 
+def answer_tickets(answers: DataFrame, seed: int, call: str = "call_id") -> DataFrame:
+    """Adds ``eventName``, ``submitted_at`` and ``ticket_id`` to tickets that a model wrote.
+
+    ``answers`` tells when each was written (``called_at``) and by which
+    call; the id follows from both, so the same answer always gives the same
+    ticket.
+    """
+    number = (1000 + draw(seed, F.col(call), "number") % 9000).cast("string")
+    return answers.withColumns({
+        "eventName": F.lit("TicketSubmitted"), "submitted_at": iso_text(F.col("called_at")),
+        "ticket_id": F.concat(F.lit("TKT-"), F.date_format("called_at", "yyyyMMdd"), F.lit("-"), number)})
+
+
 def submission_times(df: DataFrame, seed: int, start: str = SPAN_START, days: int = SPAN_DAYS) -> DataFrame:
     """A drawn submission time in the span, with its ISO text and a ticket id of that UTC date."""
     micros = F.pmod(draw(seed, F.col("row_id"), "submitted_at") * F.lit(1_000_003),

@@ -10,21 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.operators import loads
+from ticketflow.operators import loads, table_load
 from ticketflow.operators.bookmark import advance, unseen
 from ticketflow.operators.warehouse import NullValuesError, all_present, latest_per_ticket
-from ticketflow.schemas import ITEM_NAMES, LEGACY_COLUMNS, WAREHOUSE_NAMES, WAREHOUSE_SCHEMA
+from ticketflow.schemas import ITEM_NAMES, LEGACY_COLUMNS, WAREHOUSE_BYTE_WIDTHS, WAREHOUSE_NAMES, WAREHOUSE_SCHEMA
 from ticketflow.session import job_dir
-from ticketflow.sinks.warehouse import append_rows, ensure_table, read_warehouse
+from ticketflow.sinks.warehouse import CatalogTable, append_rows, ensure_table, read_warehouse
 from ticketflow.sources.archive import archive_versions, parse_archive
 from ticketflow.sources.tables import ARCHIVE_OBJECTS, TICKET_ITEMS, TICKET_WAREHOUSE, read_table
 from ticketflow.operators.warehouse import cast_to_warehouse
 from ticketflow.operators.enrich import score_map
-from ticketflow.sinks.outbox import read_or_empty
+from ticketflow.sinks.outbox import folder_exists, read_or_empty
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +183,26 @@ def refresh_current_items(spark: SparkSession, tables_dir: str, run_dir: str | N
     return spark.read.parquet(target)
 
 
+def load_named_table(spark: SparkSession, tables_dir: str, run_dir: str | None = None, table: str | None = None) -> DataFrame:
+    """All rows of a named warehouse table after the archive was loaded into it, next to those of ``ticket_warehouse``.
+
+    Without ``table`` the job uses a name of its own, which it gives up at
+    the end; the rows stay in the run folder.
+    """
+    run = run_dir or job_dir(spark, "named_table")
+    name = table or f"tickets_{uuid.uuid4().hex}"
+    target = CatalogTable(spark, name, f"{run}/table")
+    first = not folder_exists(spark, f"{run}/table")
+    target.create()
+    if first:
+        target.append(read_table(spark, tables_dir, TICKET_WAREHOUSE))
+    table_load.load_table(_objects(spark, tables_dir), target, f"{run}/load")
+    if table:
+        return target.read()
+    spark.sql(f"DROP TABLE {name}")  # the rows of a table with a location stay where they are
+    return read_warehouse(spark, f"{run}/table")
+
+
 def archive_tickets(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write processed tickets as a dated JSON archive, one object per processing day and ticket."""
     from ticketflow.sinks.archive import archive_rows, write_archive
@@ -230,6 +251,12 @@ SELECT try_strptime(regexp_extract(object_key, '^tickets/([0-9]{{4}}/[0-9]{{2}}/
 FROM casted GROUP BY 1
 """
 
+LOAD_NAMED_TABLE_SQL = _CAST_CTE + f"""
+SELECT {_W} FROM ticket_warehouse
+UNION ALL SELECT {_W} FROM casted WHERE {_CLEAN} AND {' AND '.join(
+    f"octet_length(encode({c})) <= {width}" for c, width in WAREHOUSE_BYTE_WIDTHS.items())}
+"""
+
 INCREMENTAL_ARCHIVE_LOAD_SQL = _PARSED_CTE + """
 SELECT object_key, ticket_id FROM parsed
 WHERE object_key IN (SELECT object_key FROM parsed GROUP BY object_key

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.operators import synth
-from ticketflow.operators.events import to_json_bytes
+from ticketflow.functions.timefmt import instant_to_ntz
+from ticketflow.operators.events import ticket_event, to_json_bytes
+from ticketflow.operators.model_calls import SYNTHESIS_FIELDS, parsed_answers
+from ticketflow.operators.model_steps import tickets_with_client
 from ticketflow.operators.prompts import generation_prompt
 from ticketflow.session import job_dir
-from ticketflow.sources.tables import SCENARIOS, TICKET_STREAM, read_table
+from ticketflow.sinks.outbox import append_failures
+from ticketflow.sources.tables import MODEL_CALLS, SCENARIOS, TICKET_STREAM, read_table
 
 DEFAULT_SEED = 42
 
@@ -68,18 +72,42 @@ def synthesize_tickets(spark: SparkSession, tables_dir: str, n: int | None = Non
     rows = _targets_and_scenarios(spark, tables_dir, n, seed)
     tickets = synth.submission_times(synth.rule_ticket_content(rows, seed), seed) \
         .withColumn("eventName", F.lit("TicketSubmitted"))
-    event = F.struct(
-        F.col("eventName"), F.col("ticket_id").alias("ticketId"), F.col("submitted_at").alias("submittedAt"),
-        F.struct("subject", "description",
-                 F.struct("first_name", "last_name", "full_name", "email", "company")
-                 .alias("customer_contact_information"),
-                 F.struct("product", "issue_type").alias("product_issue_information")).alias("data"))
     path = sink_dir or job_dir(spark, "synthetic_events")
-    (tickets.select(F.col("ticket_id").alias("key"), to_json_bytes(event).alias("value"), *SYNTHETIC_COLUMNS)
+    (tickets.select(F.col("ticket_id").alias("key"), to_json_bytes(ticket_event(tickets)).alias("value"), *SYNTHETIC_COLUMNS)
      .write.mode("append").parquet(path))
     return spark.read.parquet(path).select(*SYNTHETIC_COLUMNS)
 
 
+def synthesize_tickets_with_model(spark: SparkSession, tables_dir: str, run_dir: str | None = None, client=None,
+                                  n: int | None = None, seed: int = DEFAULT_SEED, **call_options) -> DataFrame:
+    """Ticket events from a model's answers, published as JSON records keyed by ticket id.
+
+    The answers are the recorded synthesis calls, or with ``client`` (a
+    client factory) those of a live model to ``n`` generation prompts, whose
+    rows then stand for the calls.  Unusable answers go to the failures
+    table.
+    """
+    run = run_dir or job_dir(spark, "model_tickets")
+    fields = [name for name, _ in SYNTHESIS_FIELDS]
+    if client is None:
+        calls = read_table(spark, tables_dir, MODEL_CALLS)
+        answers = parsed_answers(calls, "synthesis").select("call_id", "called_at", "parsed", *fields)
+        answers.write.parquet(f"{run}/answers")
+        answers = spark.read.parquet(f"{run}/answers")
+        failures = answers.where(~F.col("parsed")).select(
+            F.col("call_id").cast("string").alias("key"), F.lit("synthesis").alias("stage"),
+            F.lit("unparsable answer").alias("error"), instant_to_ntz(F.col("called_at")).alias("failed_at"))
+        answers = answers.where("parsed")
+    else:
+        answers, failures = tickets_with_client(generation_prompts(spark, tables_dir, n, seed), client, **call_options)
+        answers = answers.withColumnRenamed("row_id", "call_id")
+    append_failures(failures.withColumn("key", F.col("key").cast("string")), f"{run}/failures")
+    tickets = synth.answer_tickets(answers, seed).select("call_id", *SYNTHETIC_COLUMNS)
+    (tickets.select(F.col("ticket_id").alias("key"), to_json_bytes(ticket_event(tickets)).alias("value"), *tickets.columns)
+     .write.parquet(f"{run}/events"))
+    return spark.read.parquet(f"{run}/events").select(*tickets.columns)
+
+
 def _draw_sql(name: str, seed: int = DEFAULT_SEED) -> str:
     return f"CAST(('0x' || substr(md5('{seed}:' || CAST(row_id AS VARCHAR) || ':{name}'), 1, 8)) AS UBIGINT)"
 
@@ -160,3 +188,20 @@ FROM timed
 
 
 SYNTHESIZE_TICKETS_SQL = _synthesize_sql()
+
+
+def _model_tickets_sql(seed: int = DEFAULT_SEED) -> str:
+    from ticketflow.plans.model_reports import PARSE_SYNTHESIS_ANSWERS_SQL
+    number = f"CAST(('0x' || substr(md5('{seed}:' || CAST(call_id AS VARCHAR) || ':number'), 1, 8)) AS UBIGINT) % 9000 + 1000"
+    at = "(c.called_at AT TIME ZONE 'UTC')"
+    return f"""
+SELECT p.call_id, 'TKT-' || strftime({at}, '%Y%m%d') || '-' || {number.replace('call_id', 'p.call_id')} AS ticket_id,
+  'TicketSubmitted' AS eventName,
+  CASE WHEN microsecond({at}) % 1000000 = 0 THEN strftime({at}, '%Y-%m-%dT%H:%M:%S')
+       ELSE strftime({at}, '%Y-%m-%dT%H:%M:%S.%f') END AS submitted_at,
+  subject, description, first_name, last_name, full_name, email, company, product, issue_type
+FROM ({PARSE_SYNTHESIS_ANSWERS_SQL}) p JOIN model_calls c USING (call_id) WHERE parsed
+"""
+
+
+SYNTHESIZE_TICKETS_WITH_MODEL_SQL = _model_tickets_sql()
