@@ -136,6 +136,22 @@ def test_shards_are_gapless_and_keep_equal_texts_together(docs, rows):
         assert slots == list(range(len(slots)))
 
 
+@pytest.mark.parametrize("copies", [[], [17], [56, 56, 3], [90, 80, 60, 30], [450]])
+def test_copies_that_fill_much_of_a_shard_stay_together(spark, copies):
+    """``copies``: sizes of groups of equal texts, in percent of one of 16 shards."""
+    texts = [f"copy {g} {'x' * 90}" for g, n in enumerate(copies) for _ in range(n)]
+    texts += [f"{i:05} {'y' * 91}" for i in range(1600 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sharding.shard_documents(docs, shards=16).collect()
+    size = [sum(len(r.text) + 1 for r in got if r.shard == s) for s in range(16)]
+    assert len(got) == 1600 and max(size) - min(size) <= 0.03 * sum(size) / 16
+    for g, n in enumerate(copies):
+        assert len({r.shard for r in got if r.text.startswith(f"copy {g} ")}) <= (1 if n <= 100 else n // 100 + 2)
+    for s in range(16):
+        slots = sorted(r.slot for r in got if r.shard == s)
+        assert slots == list(range(len(slots)))
+
+
 def test_mix_meets_targets(docs, rows):
     mixed = source_mixing.mix_sources(docs)
     assert mixed.columns == docs.columns

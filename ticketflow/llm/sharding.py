@@ -5,6 +5,10 @@ are found before any document moves: probes divide the key range, one
 aggregation counts the exact bytes and rows below each, and only the ranges
 in which a splitter still lies are probed again, until each splitter meets
 its tolerance.  Then the documents are exchanged once.
+
+Texts whose copies fill a good part of a shard would stand in the way of the
+splitters.  They are few, so they are dealt to shards first, whole, and the
+splitters divide what is left over the remaining room.
 """
 
 from __future__ import annotations
@@ -23,8 +27,6 @@ PROBES_PER_CELL = 16
 FINER_PROBES = 64
 #: A splitter may miss its target by this share of a shard.
 TOLERANCE = 0.005
-#: Equal texts that take up to this share of a shard are kept together; larger groups may be divided.
-TOGETHER = 0.1
 
 _LOW = -(1 << 63)
 
@@ -69,24 +71,49 @@ def _histogram(keys: DataFrame, ranges: list[Range], probes: int) -> dict[int, l
     return out
 
 
-def find_splitters(keys: DataFrame, cells: int, per_shard: int) -> list[tuple[int, int]]:
-    """The first ``(h, id)`` after each of ``cells - 1`` splitters; ``keys (h, id, size)``.
+def deal_large_groups(keys: DataFrame, shards: int) -> tuple[dict[int, int], list[float]]:
+    """The shard of each text whose copies exceed the tolerance but not a shard, and the room left in each shard.
+
+    There are at most ``shards / TOLERANCE`` such texts.  The largest goes
+    first, each to the emptiest shard.
+    """
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    shard = total / shards
+    groups = (keys.groupBy("h").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("copies"))
+              .where((F.col("copies") > 1) & F.col("size").between(TOLERANCE * shard, shard)).orderBy(F.desc("size"), "h").collect())
+    held, place = [0] * shards, {}
+    for r in groups:
+        place[r["h"]] = held.index(min(held))
+        held[place[r["h"]]] += r["size"]
+    # The other documents fill the shards up to one level.
+    left, level = total - sum(held), 0.0
+    for i, low in enumerate(sorted(held)):
+        level = max(low, (left + sum(sorted(held)[:i + 1])) / (i + 1))
+        if i + 1 == shards or level <= sorted(held)[i + 1]:
+            break
+    return place, [max(level - x, 0.0) for x in held]
+
+
+def find_splitters(keys: DataFrame, room: list[float], per_shard: int) -> list[tuple[int, int]]:
+    """The first ``(h, id)`` after each splitter of ``keys (h, id, size)``; ``room`` tells how much each shard takes.
 
     Every ``per_shard``-th splitter divides two shards and meets the
     tolerance; the others only bound what one task sorts.
     """
+    cells = len(room) * per_shard
+    targets = [sum(room[:j // per_shard]) + room[j // per_shard] * (j % per_shard) / per_shard for j in range(cells)]
     top = keys.agg(F.min("h"), F.max("h"), F.sum("size"), F.count(F.lit(1))).first()
     if not top[3]:
         return []
     total = top[2]
     parts = _histogram(keys, [Range(top[0], top[1], 0, total, top[3])], cells * PROBES_PER_CELL)[0]
-    shard = total * per_shard / cells
+    shard = max(room)
     found: dict[int, tuple[int, int]] = {}
     held = {j: parts for j in range(1, cells)}
     while held:
         again: dict[Range, list[int]] = {}
         for j, parts in held.items():
-            target, edge = j * total / cells, j % per_shard == 0
+            target, edge = targets[j], j % per_shard == 0
             allowed = TOLERANCE * shard if edge else total / cells / 4
             inside = next((i for i, r in enumerate(parts) if r.holds(target)), None)
             if inside is None:
@@ -96,7 +123,7 @@ def find_splitters(keys: DataFrame, cells: int, per_shard: int) -> list[tuple[in
             r = parts[inside]
             off = min(target - r.below, r.below + r.size - target)
             one_text = r.hash is not None or r.low == r.high
-            whole = r.rows == 1 or r.hash is not None and r.low == r.high or one_text and r.hash is None and r.size <= TOGETHER * shard
+            whole = r.rows == 1 or r.hash is not None and r.low == r.high or one_text and r.hash is None and r.size <= TOLERANCE * shard
             if off <= allowed or whole:
                 if target - r.below <= r.below + r.size - target:
                     found[j] = _start(r)
@@ -147,20 +174,26 @@ def place_in_shards(rows: DataFrame, shards: int = 16) -> DataFrame:
     ``rows`` is read several times, of which only the last reads every column.
     """
     per_shard = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
-    keys = rows.select("h", "id", "size")
-    splitters = find_splitters(keys, shards * per_shard, per_shard)
-    cell = _cell(splitters)
-    counts = {r[0]: r[1] for r in keys.groupBy(cell.alias("cell")).count().collect()}  # one row for each range
+    large, room = deal_large_groups(rows.select("h", "size"), shards)
+    large = rows.sparkSession.createDataFrame(list(large.items()), "h long, large int")
+    rows = rows.join(F.broadcast(large), "h", "left")  # a bounded number of texts
+    keys = rows.select("h", "id", "size", "large")
+    splitters = find_splitters(keys.where("large is null"), room, per_shard)
+    # A shard's cells are the ranges between its splitters, then as many for the copies that were dealt to it.
+    within = _cell(splitters)
+    cell = F.when(F.col("large").isNotNull(), (2 * F.col("large") + 1) * per_shard + F.pmod(F.xxhash64("id"), F.lit(per_shard))).otherwise(
+        within + F.floor(within / per_shard) * per_shard).cast("int")
+    counts = {r[0]: r[1] for r in keys.groupBy(cell.alias("cell")).count().collect()}  # one row for each cell
     starts, at = [], 0
-    for c in range(shards * per_shard):
-        at = 0 if c % per_shard == 0 else at
+    for c in range(2 * shards * per_shard):
+        at = 0 if c % (2 * per_shard) == 0 else at
         starts.append(F.lit(at))
         at += counts.get(c, 0)
     window = Window.partitionBy("cell").orderBy("h", "id", "size")
     return (rows.withColumn("cell", cell).withColumn("place", F.row_number().over(window))
-            .withColumn("shard", F.floor(F.col("cell") / per_shard).cast("int"))
+            .withColumn("shard", F.floor(F.col("cell") / (2 * per_shard)).cast("int"))
             .withColumn("slot", F.array(*starts)[F.col("cell")].cast("long") + F.col("place") - 1)
-            .drop("cell", "place"))
+            .drop("cell", "place", "large"))
 
 
 def _keyed(docs: DataFrame, *more: F.Column) -> DataFrame:
@@ -172,8 +205,7 @@ def _keyed(docs: DataFrame, *more: F.Column) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Every row of ``docs (doc_id, text, ...)`` and its ``shard`` and ``slot``, which replace columns of these names.
 
-    Equal texts lie side by side, in one shard unless they fill a good part
-    of it.  Null texts count as empty, and rows without an id come first
+    Equal texts lie in one shard unless they are larger than a shard.  Null texts count as empty, and rows without an id come first
     among equal texts.  An empty table gives an empty result.
     """
     placed = place_in_shards(_keyed(packed(docs), F.col("row")), shards)
