@@ -175,32 +175,15 @@ def strip_code_fence(text: Column) -> Column:
     return F.when(trimmed.rlike(_FENCE), F.regexp_extract(trimmed, _FENCE, 1)).otherwise(trimmed)
 
 
-_JAVA_EXP = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+_NUMBER = r"\A-?[0-9.]+(E-?[0-9]+)?\z"
 
 
-def json_number_text(text: Column) -> Column:
-    """Render JSON numbers that Spark re-wrote in Java notation the usual JSON way.
+def number_as_written(value: Column, name: str, text: Column) -> Column:
+    """A text field as its JSON object spells it, also when the field ``name`` of ``text`` is a number.
 
-    Spark passes a non-string JSON value to a text field by re-serialising
-    it, and doubles come out as Java's ``3.6E-4``.  This turns such text back
-    into the shortest-repr form most JSON writers use: plain decimals for
-    exponents -4 to 15 (``0.00036``), otherwise ``3.6e-05`` style.  Other
-    text passes through unchanged.
+    Spark passes a number to a text field by writing it again, so ``0.00001``
+    arrives as ``1.0E-5``.  Values that look like such numbers are read from
+    the JSON text, unless they are quoted there.
     """
-    sign = F.regexp_extract(text, _JAVA_EXP, 1)
-    lead = F.regexp_extract(text, _JAVA_EXP, 2)
-    frac = F.regexp_replace(F.regexp_extract(text, _JAVA_EXP, 3), "0+$", "")
-    exp = F.regexp_extract(text, _JAVA_EXP, 4).cast("int")
-    digits = F.concat(lead, frac)
-    n_frac = F.length(frac)
-    exp_form = F.concat(sign, lead, F.when(n_frac > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-                        F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                        F.lpad(F.abs(exp).cast("string"), 2, "0"))
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    large = F.when(exp >= n_frac,
-                   F.concat(sign, digits, F.repeat(F.lit("0"), exp - n_frac), F.lit(".0"))) \
-        .otherwise(F.concat(sign, F.substr(digits, F.lit(1), exp + 1), F.lit("."),
-                            F.substr(digits, exp + 2)))
-    plain = F.when(exp < 0, small).otherwise(large)
-    converted = F.when((exp >= -4) & (exp < 16), plain).otherwise(exp_form)
-    return F.when(text.rlike(_JAVA_EXP), converted).otherwise(text)
+    written = F.regexp_extract(text, f'"{name}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][-+0-9.eE]*)', 1)
+    return F.when(value.rlike(_NUMBER) & (written != ""), written).otherwise(value)

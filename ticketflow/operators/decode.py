@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.json_text import parse_object_into, utf8_text
-from ticketflow.schemas import EVENT_SCHEMA, REQUIRED_EVENT_FIELDS
+from ticketflow.functions.json_text import number_as_written, parse_object_into, utf8_text
+from ticketflow.schemas import CONTACT_FIELDS, EVENT_SCHEMA, ISSUE_FIELDS, REQUIRED_EVENT_FIELDS
 
 EVENT_COLUMNS = ["event_name", "ticket_id", "submitted_at", "subject", "description",
                  "first_name", "last_name", "full_name", "email", "company",
@@ -22,24 +22,14 @@ DECODE_ERROR = "payload is not valid UTF-8 JSON object"
 MISSING_ERROR_PREFIX = "missing required fields: "
 
 
-def event_fields(event: Column) -> list[Column]:
+def event_fields(event: Column, text: Column) -> list[Column]:
+    """The event's fields as columns; ``text`` is its JSON text, from which numbers take their spelling."""
     data = event["data"]
-    contact = data["customer_contact_information"]
-    issue = data["product_issue_information"]
-    return [
-        event["eventName"].alias("event_name"),
-        event["ticketId"].alias("ticket_id"),
-        event["submittedAt"].alias("submitted_at"),
-        data["subject"].alias("subject"),
-        data["description"].alias("description"),
-        contact["first_name"].alias("first_name"),
-        contact["last_name"].alias("last_name"),
-        contact["full_name"].alias("full_name"),
-        contact["email"].alias("email"),
-        contact["company"].alias("company"),
-        issue["product"].alias("product"),
-        issue["issue_type"].alias("issue_type"),
-    ]
+    places = [(event, "eventName", "event_name"), (event, "ticketId", "ticket_id"), (event, "submittedAt", "submitted_at"),
+              (data, "subject", "subject"), (data, "description", "description")]
+    places += [(data["customer_contact_information"], f, f) for f in CONTACT_FIELDS]
+    places += [(data["product_issue_information"], f, f) for f in ISSUE_FIELDS]
+    return [number_as_written(where[name], name, text).alias(column) for where, name, column in places]
 
 
 def decode_records(records: DataFrame, value_col: str = "value",
@@ -58,7 +48,7 @@ def decode_records(records: DataFrame, value_col: str = "value",
         payload = F.try_to_binary(payload.cast("string"), F.lit("base64"))
     parsed = parse_object_into(records.select(*keep_cols, value_col), utf8_text(payload),
                                EVENT_SCHEMA, "decoded", "_event")
-    return parsed.select(*keep_cols, "decoded", *event_fields(F.col("_event")))
+    return parsed.select(*keep_cols, "decoded", *event_fields(F.col("_event"), utf8_text(payload)))
 
 
 def submitted_only(decoded: DataFrame) -> DataFrame:

@@ -126,35 +126,3 @@ def complete(df: DataFrame, client_factory: Callable[[], object], prompt_col: st
             yield out
 
     return df.select(*cols).mapInPandas(run, out_schema)
-
-
-class ReplayClient:
-    """Answers from recorded attempts, for back-testing the pipeline offline.
-
-    The row context carries ``recorded``: the statuses and raw answers of a
-    recorded call in attempt order.  Attempt ``k`` replays the ``k``-th
-    record: ``ok`` returns the raw answer, a transient status raises a
-    retryable error, anything else a permanent one.  No record means the
-    model was never asked, a permanent error.
-    """
-
-    def __init__(self, transient: tuple[str, ...] = ("throttled", "timeout", "service_error",
-                                                     "model_not_ready")):
-        self.transient = transient
-
-    def invoke(self, prompt: str, context: dict) -> str:
-        recorded = context.get("recorded")
-        k = context.get("attempt", 1)
-        if recorded is None or len(recorded) < k:
-            err = ModelError("no recorded answer")
-            err.kind = "no recorded answer"
-            raise err
-        rec = recorded[k - 1]
-        status = rec["status"]
-        if status == "ok":
-            return rec["raw_output"]
-        if status in self.transient:
-            raise TransientModelError(status)
-        err = ModelError(status)
-        err.kind = status
-        raise err

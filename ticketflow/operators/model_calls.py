@@ -167,6 +167,23 @@ def retried_calls(calls: DataFrame, with_log: bool = False, with_output: bool =
             .drop("_start", "_oks"))
 
 
+def call_outcome(attempts: str, most: int = MAX_ATTEMPTS) -> Column:
+    """``struct(text, error, attempts)`` of a call from the column with its attempts ``(status, raw_output)`` in order.
+
+    An attempt that is missing where a call needs it ends the call, as the
+    model was not asked again.
+    """
+    log = F.slice(attempts, 1, most)
+    final = F.get(F.filter(log, lambda a: ~a["status"].isin(*TRANSIENT_STATUSES)), F.lit(0))
+    used = F.coalesce(F.greatest(F.size(log), F.lit(0)), F.lit(0))
+    place = F.when(final.isNotNull(), F.array_position(F.transform(log, lambda a: ~a["status"].isin(*TRANSIENT_STATUSES)), True))
+    text = F.when(final["status"] == "ok", final["raw_output"])
+    error = (F.when(final["status"] == "ok", F.when(text.isNull(), "empty answer")).when(final.isNotNull(), final["status"])
+             .when(used >= most, F.element_at(log, -1)["status"]).otherwise("no recorded answer"))
+    return F.struct(text.alias("text"), error.alias("error"),
+                    F.coalesce(place, F.least(used + 1, F.lit(most))).cast("int").alias("attempts"))
+
+
 def latest_answers_by_ticket(calls: DataFrame, steps: tuple[str, ...] = ("sentiment", "reply")) -> DataFrame:
     """One row per ticket with the latest usable answer of each step as a struct column.
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.functions.json_text import json_number_text, parse_object_into
-from ticketflow.schemas import ARCHIVE_TEXT_FIELDS, SCORE_COLUMNS
+from ticketflow.functions.json_text import number_as_written, parse_object_into
+from ticketflow.schemas import ARCHIVE_TEXT_FIELDS
 
 ARCHIVE_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ARCHIVE_TEXT_FIELDS])
 
@@ -36,13 +36,8 @@ def parse_archive(objects: DataFrame, body_col: str = "body",
     keep_cols = [c for c in keep if c in objects.columns]
     cols = list(dict.fromkeys(keep_cols + [body_col]))
     parsed = parse_object_into(objects.select(*cols), F.col(body_col), ARCHIVE_TEXT_SCHEMA, "parsed", "_b")
-    return parsed.select(*keep_cols, "parsed", *[_field(f) for f in ARCHIVE_TEXT_FIELDS])
-
-
-def _field(name: str):
-    value = F.col("_b")[name]
-    # Scores are JSON numbers; keep their usual JSON spelling, not Java's.
-    return (json_number_text(value) if name in SCORE_COLUMNS else value).alias(name)
+    return parsed.select(*keep_cols, "parsed",
+                         *[number_as_written(F.col("_b")[f], f, F.col(body_col)).alias(f) for f in ARCHIVE_TEXT_FIELDS])
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
