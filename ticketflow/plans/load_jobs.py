@@ -205,10 +205,10 @@ def load_named_table(spark: SparkSession, tables_dir: str, run_dir: str | None =
 
 def archive_tickets(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write processed tickets as a dated JSON archive, one object per processing day and ticket."""
-    from ticketflow.sinks.archive import archive_rows, write_archive
+    from ticketflow.sinks.archive import archive_rows, day_slices, write_archive
     path = archive_dir or job_dir(spark, "archive")
-    rows = archive_rows(read_table(spark, tables_dir, TICKET_WAREHOUSE))
-    write_archive(rows, path)
+    processed = read_table(spark, tables_dir, TICKET_WAREHOUSE)
+    write_archive(archive_rows(processed), path, day_slices(processed))
     return (spark.read.schema(f"object_key string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in WAREHOUSE_SCHEMA.fields)}")
             .json(path).select("object_key", *WAREHOUSE_NAMES))
 

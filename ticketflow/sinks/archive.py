@@ -16,13 +16,25 @@ from pyspark.sql import functions as F
 from ticketflow.schemas import WAREHOUSE_NAMES
 
 
-def spread_by_day(df: DataFrame) -> DataFrame:
-    """Distribute rows for a write partitioned by year/month/day.
+#: Rows of a day that one task writes.
+TASK_ROWS = 500_000
 
-    Adaptive execution packs small days together and splits a busy day over
-    several tasks, so no day lands whole in one task.
+
+def spread_by_day(df: DataFrame, slices: int = 1) -> DataFrame:
+    """Deal the days, or ``slices`` parts of each, over a fixed number of tasks.
+
+    Opening a folder costs more than writing a quiet day, so the folders have
+    to be shared out; left to itself, adaptive execution packs small days into
+    few tasks that write one folder after another.
     """
-    return df.hint("rebalance", "year", "month", "day")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, "year", "month", "day", F.pmod(F.xxhash64("ticket_id"), F.lit(slices)))
+
+
+def day_slices(processed: DataFrame) -> int:
+    """In how many parts each day has to be written so that the busiest one fits the tasks; reads one column."""
+    busiest = processed.groupBy(F.to_date("processed_at")).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return 1 + (busiest or 0) // TASK_ROWS
 
 
 def archive_key(ticket_id, processed_at):
@@ -45,17 +57,15 @@ def archive_rows(processed: DataFrame) -> DataFrame:
                        *WAREHOUSE_NAMES)
 
 
-def write_archive(rows: DataFrame, path: str) -> None:
+def write_archive(rows: DataFrame, path: str, slices: int = 1) -> None:
     """Write archive rows as JSON partitioned by year/month/day, null fields kept.
 
-    Rows are spread over tasks by day (``spread_by_day``), so a busy day
-    never lands whole in one task and quiet days do not make one file per
-    task.
+    ``slices`` divides each day's rows among tasks (`day_slices`).
     """
     (rows.withColumn("year", F.year("processed_at"))
      .withColumn("month", F.month("processed_at"))
      .withColumn("day", F.dayofmonth("processed_at"))
-     .transform(spread_by_day)
+     .transform(spread_by_day, slices)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day")
      .option("ignoreNullFields", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

@@ -265,7 +265,8 @@ def with_client_replies(triaged: DataFrame, reply_client, **call_options) -> Dat
 
 
 def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=None,
-               call_options: dict | None = None, sentiment_client=None, **trigger) -> None:
+               call_options: dict | None = None, sentiment_client=None, buckets: int = 64, archive_slices: int = 1,
+               **trigger) -> None:
     """The triage workflow as one streaming query.
 
     Per micro-batch: enrich once and stage the result (model answers are
@@ -274,7 +275,8 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=No
     Sentiment, priority and reply come from the rule backends; with
     ``reply_client`` (a client factory) the reply, priority and reasoning
     come from a live model instead, with ``sentiment_client`` the sentiment.  Layout under ``out_dir``: staging,
-    items, archive, failures, outbox.
+    items, archive, failures, outbox.  ``buckets`` and ``archive_slices`` (parts of each day) keep what a merge
+    rewrites in one task small; they stay as they were when the tables were made.
     """
     base = out_dir.rstrip("/")
 
@@ -290,8 +292,8 @@ def run_triage(stream: DataFrame, out_dir: str, checkpoint: str, reply_client=No
             "issue_type", "subject", "description", "sentiment",
             score_map(*[F.col(c) for c in SCORE_COLUMNS]).alias("sentiment_score"), "response_text", "priority",
             "priority_reasoning", F.col("processed_at").cast("timestamp").alias("arrived_at"), "seq_no")
-        item_table(spark, f"{base}/items").merge(items)
-        archive_table(spark, f"{base}/archive").merge(archive_rows(valid.select(*WAREHOUSE_NAMES).withColumn(
+        item_table(spark, f"{base}/items", buckets).merge(items)
+        archive_table(spark, f"{base}/archive", archive_slices).merge(archive_rows(valid.select(*WAREHOUSE_NAMES).withColumn(
             "submitted_at", iso_to_ntz(F.col("submitted_at")))))
         write_batch(staged.filter(F.coalesce(F.col("failed"), F.lit(False)))
                     .select(F.col("partition_key").alias("key"), "stage", "error", "failed_at"),
