@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.operators import loads, table_load
 from ticketflow.operators.bookmark import advance, unseen
+from ticketflow.operators.compaction import compact, read_compacted
 from ticketflow.operators.warehouse import NullValuesError, all_present, latest_per_ticket
 from ticketflow.schemas import ITEM_NAMES, LEGACY_COLUMNS, WAREHOUSE_BYTE_WIDTHS, WAREHOUSE_NAMES, WAREHOUSE_SCHEMA
 from ticketflow.session import job_dir
@@ -203,6 +204,13 @@ def load_named_table(spark: SparkSession, tables_dir: str, run_dir: str | None =
     return read_warehouse(spark, f"{run}/table")
 
 
+def compact_archive(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The archive rewritten as few files per day; broken objects are set aside in the run folder."""
+    run = run_dir or job_dir(spark, "compacted")
+    compact(_objects(spark, tables_dir), run)
+    return read_compacted(spark, run)
+
+
 def archive_tickets(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write processed tickets as a dated JSON archive, one object per processing day and ticket."""
     from ticketflow.sinks.archive import archive_rows, day_slices, write_archive
@@ -251,6 +259,14 @@ SELECT try_strptime(regexp_extract(object_key, '^tickets/([0-9]{{4}}/[0-9]{{2}}/
 FROM casted GROUP BY 1
 """
 
+COMPACT_ARCHIVE_SQL = _PARSED_CTE + f"""
+, newest AS (SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY modified_at DESC) = 1)
+SELECT object_key,
+  try_strptime(regexp_extract(object_key, '^tickets/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1), '%Y/%m/%d')::DATE AS day,
+  {', '.join('coalesce(customer_full_name, customer_name)' if n == 'customer_full_name' else n for n in WAREHOUSE_NAMES)}
+FROM newest WHERE parsed
+"""
+
 LOAD_NAMED_TABLE_SQL = _CAST_CTE + f"""
 SELECT {_W} FROM ticket_warehouse
 UNION ALL SELECT {_W} FROM casted WHERE {_CLEAN} AND {' AND '.join(
