@@ -94,6 +94,19 @@ def verdicts_with_client(rows: DataFrame, client_factory: Callable[[], object],
     return verdicts.withColumn("response_appropriateness", overall), failures
 
 
+def question_verdicts_with_client(questions: DataFrame, client_factory: Callable[[], object],
+                                  **call_options) -> tuple[DataFrame, DataFrame]:
+    """Answers of a live judge to ``(question, subject, description, response_text)``, one call each.
+
+    Returns ``(answers, failures)``, both keyed by question; a verdict that is not a JSON boolean counts as false.
+    """
+    prompts = questions.select("question", evaluation_prompt(F.col("subject"), F.col("description"), F.col("response_text"))
+                               .alias("prompt"))
+    answers, failures = _split(_answers(prompts, client_factory, "judge", ("question",), **call_options),
+                               "evaluate_response", "question", CRITERIA)
+    return answers.select("question", *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in CRITERIA]), failures
+
+
 def sentiment_with_client(rows: DataFrame, client_factory: Callable[[], object], text: str = "description",
                           key: str = "ticket_id", **call_options) -> tuple[DataFrame, DataFrame]:
     """Sentiment from a live sentiment service, one call per row on ``text`` alone.

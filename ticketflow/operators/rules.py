@@ -162,6 +162,13 @@ def relevance(reply: Column, product: Column, issue_type: Column,
     return F.coalesce(ok, F.lit(False))
 
 
+def on_topic(reply: Column, *texts: Column, letters: int = 5) -> Column:
+    """The reply takes up a word of the ticket's texts with at least ``letters`` letters, ignoring case."""
+    def words(text: Column) -> Column:
+        return F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}]+"), lambda w: F.length(w) >= letters)
+    return F.coalesce(F.arrays_overlap(words(reply), words(F.concat_ws(" ", *texts))), F.lit(False))
+
+
 def technical_terms_found(reply: Column, terms: list[str] = DEFAULT_TECH_TERMS) -> Column:
     return F.coalesce(cues_found(reply, terms), F.lit(0)).cast("int")
 

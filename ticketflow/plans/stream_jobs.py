@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.operators.model_calls import latest_answers_by_ticket
-from ticketflow.schemas import ITEM_NAMES
+from ticketflow.schemas import ITEM_NAMES, WAREHOUSE_SCHEMA
 from ticketflow.session import job_dir
 from ticketflow.sinks.outbox import folder_exists
 from ticketflow.sinks.stored_table import item_table
 from ticketflow.sources.tables import (FAILURE_LOG, FAILURE_LOG_SCHEMA, MODEL_CALLS, STREAM_SCHEMA, TICKET_ITEMS, TICKET_STREAM,
-                                       read_table, stream_table)
+                                       TICKET_WAREHOUSE, read_table, stream_table)
 from ticketflow.streaming import jobs
+from ticketflow.streaming.publisher import event_log, run_publisher
 
 
 def stream_event_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -75,6 +76,15 @@ def triage_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     return jobs.triage_output(spark.read.parquet(f"{run}/out/staging"))
 
 
+def publish_processed_tickets(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every processed ticket of the warehouse as an event, published once however often its row was loaded."""
+    run = run_dir or job_dir(spark, "publisher")
+    stream = stream_table(spark, tables_dir, TICKET_WAREHOUSE, WAREHOUSE_SCHEMA, max_files_per_trigger)
+    run_publisher(stream, f"{run}/events", f"{run}/checkpoint")
+    return event_log(spark, f"{run}/events").select(F.col("key").alias("ticket_id"), "processed_at", "value")
+
+
 def _decoded_cte() -> str:
     from ticketflow.plans.stream_reports import DECODED_STREAM_CTE
     return DECODED_STREAM_CTE
