@@ -126,6 +126,20 @@ def test_exact_copies_and_a_second_batch(spark, docs, rows):
     assert index.read().count() == len(groups) + 1
 
 
+def test_the_digest_index_is_read_in_place_and_outlives_its_catalog_entry(spark):
+    path = job_dir(spark, "index")
+    docs = spark.createDataFrame([(1, "a"), (2, "A"), (3, "b")], "doc_id long, text string")
+    index = exact_dedup.DigestIndex(spark, path, buckets=4)
+    exact_dedup.deduplicate(docs, index)
+    groups = spark.range(9).selectExpr("unhex(sha2(string(id), 256)) AS digest", "id AS keep_id", "1L AS group_size")
+    plan = index.held(groups)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" in plan  # only the batch is shuffled
+    index.close()
+    assert not spark.catalog.tableExists(index.name)
+    later = exact_dedup.deduplicate(docs, exact_dedup.DigestIndex(spark, path, buckets=4)).collect()
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in later) == [(1, 2, False), (2, 2, True), (3, 3, True)]
+
+
 def test_shards_are_gapless_and_keep_equal_texts_together(docs, rows):
     found = sharding.shard_documents(docs, shards=3)
     assert found.columns == ["doc_id", "text", "source", "row", "shard", "slot"]

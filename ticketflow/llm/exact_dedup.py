@@ -7,7 +7,7 @@ anti-join that reads the index without a shuffle, and appended.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +30,13 @@ class DigestIndex:
     """Digests of all texts seen so far and the document kept for each, in ``path``.
 
     ``buckets`` is fixed when the index is made; pass the same number when
-    opening it again.
+    opening it again.  The session's catalog holds an entry for each path until
+    `close`, which leaves the data where it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.name = spark, path, f"digest_index_{uuid.uuid4().hex}"
-        spark.sql(f"""CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT) USING parquet
+        self.spark, self.name = spark, f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+        spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT) USING parquet
             CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'""")
         self.buckets = buckets
 
@@ -49,6 +50,13 @@ class DigestIndex:
         (fresh.repartition(self.buckets, "digest").write.format("parquet").mode("append")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name))
 
+    def held(self, groups: DataFrame) -> DataFrame:
+        """``(digest, keep_id, group_size)``: the document that the index keeps for each of ``groups``."""
+        return groups.drop("keep_id").join(self.read().hint("merge"), "digest")
+
+    def close(self) -> None:
+        self.spark.sql(f"DROP TABLE {self.name}")
+
 
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, digest)`` for every row of ``docs (doc_id, text)``; updates ``index``.
@@ -63,9 +71,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     rows = saved(docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.unhex(F.sha2(low, 256)).alias("digest")))
     groups = saved(rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     index.append_new(groups)
-    # Read by path: both sides of this join are shuffled, so that a text with very many copies can be split.
-    held = index.spark.read.schema(index.read().schema).parquet(index.path)
-    kept = groups.drop("keep_id").join(held, "digest")
+    # Stored, so that both sides of the next join are shuffled and a text with very many copies can be split.
+    kept = saved(index.held(groups))
     return (rows.join(kept, "digest")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "digest"))
@@ -75,4 +82,5 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the copy that is kept, the number of copies and the digest of the text."""
     index = DigestIndex(spark, job_dir(spark, "digests"))
     found = deduplicate(table(spark, tables_dir, "documents"), index)
+    index.close()
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
