@@ -36,7 +36,7 @@ def failure_alarm(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     run = run_dir or job_dir(spark, "failure_alarm")
     stream = stream_table(spark, tables_dir, FAILURE_LOG, FAILURE_LOG_SCHEMA, max_files_per_trigger)
     jobs.run_failure_alarm(stream, f"{run}/minutes", f"{run}/outbox", f"{run}/checkpoint", threshold)
-    return jobs.alarm_table(spark.read.parquet(f"{run}/minutes"), threshold)
+    return jobs.alarm_table(spark.read.schema(jobs.FAILURE_MINUTES_SCHEMA).parquet(f"{run}/minutes"), threshold)
 
 
 def current_items_from_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,

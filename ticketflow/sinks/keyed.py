@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ticketflow.sinks.outbox import folder_exists
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, base: str, batch_id: int, *partitions: str) -> str:
     path = f"{base.rstrip('/')}/batch_id={batch_id}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
     return path
 

@@ -81,6 +81,9 @@ def current_counts(log: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------- failure alarm
+FAILURE_MINUTES_SCHEMA = "failure_id long, failed_at timestamp_ntz, minute_start timestamp_ntz, month int"
+
+
 def failures_by_minute(log: DataFrame) -> DataFrame:
     """Distinct failures per minute of ``failed_at``; a re-logged failure counts once."""
     return (log.select("failure_id", "failed_at", "minute_start").distinct()
@@ -91,17 +94,21 @@ def run_failure_alarm(failures: DataFrame, log_dir: str, outbox_dir: str, checkp
                       threshold: int = 0, **trigger) -> None:
     """Alarm on every minute whose failures exceed ``threshold``.
 
-    Each batch logs its failures and counts again the minutes that it
+    Each batch logs its failures by month and counts again the minutes that it
     touches, over all batches, so a failure logged days late still raises its
-    alarm.  The outbox receives one alarm per minute (anti join on its key),
+    alarm; only the months of these minutes are read.  The outbox receives one alarm per minute (anti join on its key),
     also after a restart.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         minute = F.date_trunc("minute", F.col("failed_at")).cast("timestamp_ntz")
-        rows = batch.where("failed_at is not null").select("failure_id", "failed_at", minute.alias("minute_start"))
-        touched = spark.read.parquet(write_batch(rows.distinct(), log_dir, batch_id)).select("minute_start").distinct()
-        counts = failures_by_minute(spark.read.parquet(log_dir).join(touched, "minute_start", "left_semi"))
+        rows = (batch.where("failed_at is not null").select("failure_id", "failed_at", minute.alias("minute_start"))
+                .withColumn("month", F.date_format("minute_start", "yyyyMM").cast("int")))
+        new = spark.read.schema(FAILURE_MINUTES_SCHEMA).parquet(write_batch(rows.distinct(), log_dir, batch_id, "month"))
+        months = [r["month"] for r in new.select("month").distinct().collect()]
+        touched = new.select("minute_start").distinct()
+        log = spark.read.schema(FAILURE_MINUTES_SCHEMA).parquet(log_dir).where(F.col("month").isin(months))
+        counts = failures_by_minute(log.join(touched, "minute_start", "left_semi"))
         alarms = (counts.filter(F.col("failures") > threshold)
                   .select(F.lit("failure_alarm").alias("kind"),
                           F.date_format("minute_start", "yyyy-MM-dd'T'HH:mm:ss").alias("key"),
