@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ticketflow.llm import (decontamination, exact_dedup, html_text, jaccard_join, language_id, line_dedup, quality, sharding,
                             source_mixing, toxicity)
 from ticketflow.llm.components import merged_components
+from ticketflow.llm.storage import bucketed
 from ticketflow.session import job_dir
 
 SCHEMA = "doc_id long, text string, source string, shard string, row string"
@@ -74,6 +75,17 @@ def test_similarity_groups_match_all_pairs(docs, rows, k, percent):
     assert order(map(tuple, found)) == order(components(rows, k, percent))
 
 
+def test_texts_in_buckets_are_found_without_moving_them(spark):
+    texts = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, None), (3, "c"), (None, "d")], "key long, text string")
+    stored = bucketed(texts, "key", 3)
+    assert stored.count() == 5 and not [t for t in spark.catalog.listTables() if t.name.startswith("buckets_")]
+    wanted = spark.createDataFrame([(10, 1), (20, 2)], "node long, key long").hint("merge")
+    found = jaccard_join._one_of_each_set(stored, wanted)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan  # the wanted keys alone are moved
+    assert sorted(str(r.text) for r in found.collect()) == ["None", "a b"]
+
+
 def test_short_texts_that_share_a_passage_still_link(spark):
     texts = []
     for p in (22, 23, 33, 54):  # passages whose shingles leave a subspace empty and crowd another
